@@ -8,7 +8,8 @@ JSON kind.  All functions return ``Column`` expressions; nothing leaves the
 JVM and the work stays inside whole-stage code generation.
 
 JSON kinds used throughout: ``null``, ``boolean``, ``long`` (an integer with
-no fraction or exponent), ``double`` (any other number), ``string``,
+no fraction or exponent that fits 64 bits), ``double`` (any other number,
+``20.0`` included), ``string``,
 ``struct`` (an object) and ``array``.  A missing field has no kind (SQL null).
 """
 
@@ -81,7 +82,6 @@ def kind(value: Column) -> Column:
         .when(schema == "VOID", "null")
         .when(schema == "BOOLEAN", "boolean")
         .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "long")
-        .when(schema.rlike(r"^DECIMAL\(\d+,0\)$"), "long")
         .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), "double")
         .when(schema == "STRING", "string")
         .when(schema.startswith("OBJECT"), "struct")
