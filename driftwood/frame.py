@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 ERROR_SCHEMA = StructType([
+    StructField("key", StringType()),
     StructField("step", StringType()),
     StructField("info", StringType()),
     StructField("message", StringType()),
@@ -28,11 +29,16 @@ class ErrorThresholdExceeded(RuntimeError):
 
 
 def error_rows(df: DataFrame, step: str, message: Column, info: str = "",
-               record: Column | None = None) -> DataFrame:
-    """Error records for the rows of ``df`` (already known to be bad)."""
+               record: Column | None = None, key: str | None = None) -> DataFrame:
+    """Error records for the rows of ``df`` (already known to be bad).
+
+    ``key`` names a column identifying the record; ``record`` defaults to
+    the row as JSON text.
+    """
     if record is None:
         record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
-    return df.select(F.lit(step).alias("step"), F.lit(info).alias("info"),
+    key_col = F.col(f"`{key}`").cast("string") if key else F.lit(None).cast("string")
+    return df.select(key_col.alias("key"), F.lit(step).alias("step"), F.lit(info).alias("info"),
                      message.cast("string").alias("message"), record.alias("record"))
 
 
@@ -43,10 +49,11 @@ class Frame:
     df: DataFrame
     name: str = "frame"
     steps: tuple[tuple[str, DataFrame | None], ...] = field(default_factory=tuple)
+    key: str | None = None
 
     def with_df(self, df: DataFrame, step: str | None = None) -> "Frame":
         steps = self.steps + ((step, None),) if step else self.steps
-        return Frame(df, self.name, steps)
+        return Frame(df, self.name, steps, self.key)
 
     def transform(self, step: str, fn: Callable[[DataFrame], DataFrame]) -> "Frame":
         """An infallible step."""
@@ -62,13 +69,12 @@ class Frame:
         tagged = self.df.withColumn("_error_message", message)
         good = tagged.where(F.col("_error_message").isNull()).drop("_error_message")
         bad_rows = tagged.where(F.col("_error_message").isNotNull())
-        bad = error_rows(bad_rows.drop("_error_message"), step, F.col("_error_message"),
-                         info, record)
-        return Frame(good, self.name, self.steps + ((step, bad),))
+        bad = error_rows(bad_rows, step, F.col("_error_message"), info, record, self.key)
+        return Frame(good, self.name, self.steps + ((step, bad),), self.key)
 
     def with_errors(self, step: str, df: DataFrame, errors: DataFrame) -> "Frame":
         """Attach a step computed elsewhere (e.g. by a Python callback)."""
-        return Frame(df, self.name, self.steps + ((step, errors),))
+        return Frame(df, self.name, self.steps + ((step, errors),), self.key)
 
     @property
     def step_names(self) -> list[str]:

@@ -71,7 +71,7 @@ def field_ci(value: Column, key: str) -> Column:
     exact = field(value, key)
     as_map = F.try_variant_get(value, "$", "map<string,variant>")
     matches = F.map_filter(as_map, lambda k, v: F.lower(k) == key.lower())
-    return F.coalesce(exact, F.element_at(F.map_values(matches), 1))
+    return F.coalesce(exact, F.try_element_at(F.map_values(matches), F.lit(1)))
 
 
 def kind(value: Column) -> Column:

@@ -20,8 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.session import ship_code_with_tasks
+
 STATUS_SCHEMA = "id bigint, status string, bytes bigint, error string"
 
+ship_code_with_tasks()
+
 
 def _fs(root: str):
     from pyarrow import fs

@@ -20,9 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from driftwood.session import ship_code_with_tasks
+
 # Exceptions a filter function may raise to drop a record silently.
 SILENT_FILTER_ERRORS = (KeyError, ValueError, TypeError)
 
+ship_code_with_tasks()
+
 
 def _records(batch: pa.RecordBatch, json_column: str | None) -> list[tuple[dict | None, str | None]]:
     """(record, problem) pairs for a batch; problem is set when JSON does not parse."""

@@ -76,3 +76,16 @@ def cut_lineage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_code_with_tasks() -> None:
+    """Send this library's functions to Python workers by value.
+
+    Python callbacks (``mapInArrow`` steps) refer to functions of this
+    package; pickling them by value means executors do not need the package
+    installed, only the driver does.
+    """
+    import driftwood
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(driftwood)
