@@ -253,6 +253,21 @@ def unbox_csv_field(spark: SparkSession, tables: str) -> DataFrame:
         F.when(ok & (F.col("loc.zone") != ""), F.col("loc.zone")).alias("zone"))
 
 
+UNBOX_CSV_FIELD_SQL = f"""
+{_RECS},
+t AS (SELECT line_id, {C.sql_string(C.sql_field('j', 'loc'))} AS loc FROM recs),
+s AS (SELECT line_id, list_transform(regexp_extract_all(loc || ';', '("(?:[^"]|"")*"|[^;"]*);', 1),
+        lambda p: CASE WHEN length(p) >= 2 AND starts_with(p, '"') AND ends_with(p, '"')
+                       THEN replace(p[2:length(p) - 1], '""', '"') ELSE p END) AS f
+      FROM t WHERE loc IS NOT NULL)
+SELECT line_id, len(f) = 3 AS ok,
+  CASE WHEN len(f) = 3 AND regexp_full_match(trim(f[1]), {C.SQL_NUMERIC}) THEN trim(f[1])::DOUBLE END AS lat,
+  CASE WHEN len(f) = 3 AND regexp_full_match(trim(f[2]), {C.SQL_NUMERIC}) THEN trim(f[2])::DOUBLE END AS lon,
+  CASE WHEN len(f) = 3 AND f[3] <> '' THEN f[3] END AS zone
+FROM s
+"""
+
+
 def infer_and_unnest(spark: SparkSession, tables: str) -> DataFrame:
     """Feed records read with a typed schema, every nested struct field lifted to
     a top-level column named by its dotted path (``device.id``, ``attrs.site``)."""
@@ -330,7 +345,7 @@ def _kind_sql(x: str) -> str:
             f"WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'struct' WHEN 'ARRAY' THEN 'array' END")
 
 
-INFER_FEED_SCHEMA_SQL = f"""
+_INFER_CTES = f"""
 {_RECS},
 l1 AS (SELECT line_id, k AS path, json_extract(j, '$."' || k || '"') AS v
        FROM recs, (SELECT unnest(json_keys(j)) AS k)),
@@ -345,6 +360,13 @@ l3a AS (SELECT line_id, path || '[]' AS path, unnest(json_extract(v, '$[*]')) AS
         FROM l2 WHERE json_type(v) = 'ARRAY'),
 nodes AS (SELECT * FROM l1 UNION ALL SELECT * FROM l2 UNION ALL SELECT * FROM l3o
           UNION ALL SELECT * FROM l3a),
-kinds AS (SELECT DISTINCT line_id, path, {_kind_sql('v')} AS type FROM nodes)
+kinds AS (SELECT DISTINCT line_id, path, {_kind_sql('v')} AS type FROM nodes)"""
+
+INFER_FEED_SCHEMA_SQL = f"""{_INFER_CTES}
 SELECT path, type, count(*) AS records FROM kinds GROUP BY path, type
 """
+
+DROP_NULL_FIELDS_SQL = f"""{_INFER_CTES}
+SELECT path FROM kinds GROUP BY path
+HAVING bool_and(type = 'null') AND NOT ends_with(path, '[]')
+"""
