@@ -32,6 +32,11 @@ def _records(batch: pa.RecordBatch, json_column: str | None) -> list[tuple[dict
     """(record, problem) pairs for a batch; problem is set when JSON does not parse."""
     rows = batch.to_pylist()
     if json_column is None:
+        maps = [f.name for f in batch.schema if pa.types.is_map(f.type)]
+        for row in rows:
+            for name in maps:
+                if row[name] is not None:
+                    row[name] = dict(row[name])
         return [(row, None) for row in rows]
     out = []
     for row in rows:
@@ -62,7 +67,7 @@ def tag_filter(df: DataFrame, fn: Callable[[dict], object], keep: list[str],
     ``TypeError`` drop it silently; any other exception makes an error record.
     """
     schema = _status_schema(df, keep)
-    cols = list(dict.fromkeys(keep + ([json_column] if json_column else [])))
+    cols = list(dict.fromkeys(keep + [json_column])) if json_column else df.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +122,7 @@ def tag_map(df: DataFrame, fn: Callable[[dict], dict | None], result_schema: Str
     out_schema = StructType([df.schema[c] for c in keep] + list(result_schema.fields) + [
         StructField("_is_error", BooleanType()),
         StructField("_message", StringType())])
-    cols = list(dict.fromkeys(keep + ([json_column] if json_column else [])))
+    cols = list(dict.fromkeys(keep + [json_column])) if json_column else df.columns
     arrow_fields = [(f.name, f.dataType) for f in result_schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
