@@ -48,6 +48,16 @@ def parse_object(text: Column | str) -> Column:
     return F.when(looks_like_object, F.try_parse_json(text))
 
 
+def with_parsed_object(df, text: str, into: str = "rec"):
+    """Add ``into``: the text column parsed by :func:`parse_object`, computed once.
+
+    The parsed value comes out of a one-element generator, so the optimizer
+    cannot copy the parse into every filter or projection that reads it;
+    each line is parsed exactly once however many fields are taken from it.
+    """
+    return df.select("*", F.explode(F.array(parse_object(F.col(text)))).alias(into))
+
+
 def json_path(*keys: str) -> str:
     """A variant path for nested object keys, quoting every key."""
     parts = ["$"]
@@ -74,20 +84,23 @@ def field_ci(value: Column, key: str) -> Column:
     return F.coalesce(exact, F.try_element_at(F.map_values(matches), F.lit(1)))
 
 
+# Leading word of ``schema_of_variant`` for each JSON kind.
+_KIND_OF_SCHEMA = {
+    "VOID": "null", "BOOLEAN": "boolean", "BIGINT": "long", "INT": "long",
+    "SMALLINT": "long", "TINYINT": "long", "DECIMAL": "double", "DOUBLE": "double",
+    "FLOAT": "double", "STRING": "string", "OBJECT": "struct", "ARRAY": "array",
+}
+
+
 def kind(value: Column) -> Column:
-    """The JSON kind of a variant value, or null when the value is missing."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema == "VOID", "null")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "long")
-        .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), "double")
-        .when(schema == "STRING", "string")
-        .when(schema.startswith("OBJECT"), "struct")
-        .when(schema.startswith("ARRAY"), "array")
-        .otherwise(F.lower(schema))
-    )
+    """The JSON kind of a variant value, or null when the value is missing.
+
+    The variant's schema is computed once and its leading word looked up,
+    so the value is referenced a single time.
+    """
+    lookup = F.create_map(*[F.lit(x) for pair in _KIND_OF_SCHEMA.items() for x in pair])
+    word = F.regexp_extract(F.schema_of_variant(value), r"^[A-Z]+", 0)
+    return F.element_at(lookup, word)
 
 
 def as_string(value: Column) -> Column:

@@ -62,16 +62,17 @@ def path_kinds(df: DataFrame, record_id: str, value: str) -> tuple[DataFrame, li
 def infer_paths(df: DataFrame, record_id: str, value: str) -> DataFrame:
     """``(path, type, records)``: how many records hold each path with each type.
 
-    Returns the result already computed (it is small: one row per path and
-    type), with the intermediate levels released.
+    The result is written once to shared storage, then the intermediate
+    levels are released.
     """
+    from driftwood.session import cut_lineage
+
     nodes, persisted = path_kinds(df, record_id, value)
     counted = nodes.groupBy("path", "type").agg(F.count(F.lit(1)).alias("records"))
-    rows = counted.collect()
+    written = cut_lineage(counted, df.sparkSession, "inferred-paths")
     for p in persisted:
         p.unpersist()
-    spark = df.sparkSession
-    return spark.createDataFrame(rows, "path string, type string, records bigint")
+    return written
 
 
 def null_only_paths(inferred: DataFrame) -> DataFrame:

@@ -43,8 +43,11 @@ def once_per_line(df: DataFrame) -> DataFrame:
 
 
 def with_record(df: DataFrame, body: str = "body", into: str = "rec") -> DataFrame:
-    """Add the body parsed as a variant when it is exactly one JSON object, else null."""
-    return df.withColumn(into, J.parse_object(F.col(body)))
+    """Add the body parsed as a variant when it is exactly one JSON object, else null.
+
+    The parse runs once per row (see :func:`J.with_parsed_object`).
+    """
+    return J.with_parsed_object(df, body, into)
 
 
 def json_records(spark: SparkSession, tables: str) -> DataFrame:

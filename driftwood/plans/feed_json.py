@@ -217,7 +217,7 @@ def unbox_json_field(spark: SparkSession, tables: str) -> DataFrame:
     recs = _records(spark, tables)
     text = J.as_string(J.field(F.col("rec"), "payload"))
     with_text = recs.select("line_id", text.alias("payload")).where(F.col("payload").isNotNull())
-    unboxed = with_text.withColumn("p", J.parse_object(F.col("payload")))
+    unboxed = J.with_parsed_object(with_text, "payload", "p")
     p = F.col("p")
     return unboxed.select(
         "line_id", p.isNotNull().alias("ok"),

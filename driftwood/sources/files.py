@@ -28,8 +28,7 @@ def read_json_lines(spark: SparkSession, paths: list[str] | str, schema: StructT
         df = spark.read.schema(schema).json(paths)
     else:
         text = spark.read.text(paths)
-        df = text.select("value", J.parse_object(F.col("value")).alias("rec")) \
-            .withColumn("is_error", F.col("rec").isNull())
+        df = J.with_parsed_object(text, "value", "rec").withColumn("is_error", F.col("rec").isNull())
     return df.where(F.expr(predicate)) if predicate else df
 
 
