@@ -59,6 +59,14 @@ def path_kinds(df: DataFrame, record_id: str, value: str) -> tuple[DataFrame, li
     return result, persisted
 
 
+def top_level_kinds(df: DataFrame, record_id: str, value: str) -> DataFrame:
+    """``(record_id, path, type)`` for the top-level fields of every record (one pass)."""
+    exploded = df.sparkSession.tvf.variant_explode(F.col("_v").outer())
+    fields = df.select(F.col(record_id).alias("_rid"), F.col(value).alias("_v")).lateralJoin(exploded)
+    return fields.select(F.col("_rid").alias(record_id), F.col("key").alias("path"),
+                         J.kind(F.col("value")).alias("type")).distinct()
+
+
 def infer_paths(df: DataFrame, record_id: str, value: str) -> DataFrame:
     """``(path, type, records)``: how many records hold each path with each type.
 

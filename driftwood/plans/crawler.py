@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from driftwood.operators import schema
 from driftwood.plans import feed_common as C
 from driftwood.plans.catalog_history import current_versions
-from driftwood.session import cut_lineage, read_table
+from driftwood.session import read_table
 
 UPDATE_BEHAVIORS = ("LOG", "UPDATE_IN_DATABASE")
 DELETE_BEHAVIORS = ("LOG", "DELETE_FROM_DATABASE", "DEPRECATE_IN_DATABASE")
@@ -40,14 +40,10 @@ def table_folders(lines: DataFrame, target: str = TARGET) -> DataFrame:
         F.regexp_extract(F.col("file_path"), r"/dt=([^/]+)/", 1).alias("dt"))
 
 
-def discovered_columns(located: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """(table_name, column, type) from the records; multi-type columns are choices.
-
-    Also returns the persisted levels of the record walk, for release.
-    """
+def discovered_columns(located: DataFrame) -> DataFrame:
+    """(table_name, column, type) from the records; multi-type columns are choices."""
     recs = C.with_record(C.once_per_line(located)).where(F.col("rec").isNotNull())
-    nodes, persisted = schema.path_kinds(recs.select("line_id", "rec"), "line_id", "rec")
-    top = nodes.where(~F.col("path").contains(".") & ~F.col("path").contains("["))
+    top = schema.top_level_kinds(recs.select("line_id", "rec"), "line_id", "rec")
     tables = recs.select("line_id", "table_name")
     mapping = F.create_map(*[F.lit(x) for kv in CATALOG_TYPES.items() for x in kv])
     typed = top.join(tables, "line_id").select(
@@ -61,21 +57,25 @@ def discovered_columns(located: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
               F.element_at(F.array_remove("types", "null"), 1))
         .otherwise(F.concat(F.lit("choice<"), F.array_join(F.array_remove("types", "null"), ","),
                             F.lit(">"))).alias("type"))
-    return json_cols.unionByName(header_columns(located)), persisted
+    return json_cols.unionByName(header_columns(located))
 
 
 SEPARATORS = [";", ",", "\t", "|"]
+HEADER_MIN_REPEATS = 3
 
 
 def header_columns(located: DataFrame) -> DataFrame:
-    """(table_name, column, 'string') of delimited files, from their first line.
+    """(table_name, column, 'string') of delimited files, from their header line.
 
-    The most frequent first line of a table's files is taken as its header;
-    its separator is the first of ';', ',', tab and '|' it contains.
+    Data lines are unique (apart from a redelivered copy) while a header is
+    repeated across a table's files, so the table's most frequent line seen
+    at least ``HEADER_MIN_REPEATS`` times is taken as its header; its
+    separator is the first of ';', ',', tab and '|' it contains.
     """
-    firsts = located.where(F.col("file_path").endswith(".csv") & (F.col("line_no") == 1)
-                           & F.col("body").isNotNull())
-    counted = firsts.groupBy("table_name", "body").agg(F.count(F.lit(1)).alias("n"))
+    lines = located.where(F.col("file_path").endswith(".csv") & F.col("body").isNotNull()
+                          & (F.col("body") != ""))
+    counted = lines.groupBy("table_name", "body").agg(F.count(F.lit(1)).alias("n")) \
+        .where(F.col("n") >= HEADER_MIN_REPEATS)
     header = counted.groupBy("table_name").agg(
         F.max_by("body", F.struct("n", "body")).alias("header"))
     sep = F.coalesce(*[F.when(F.col("header").contains(s), F.lit(s)) for s in SEPARATORS])
@@ -91,7 +91,7 @@ def crawl(spark: SparkSession, lines: DataFrame, versions: DataFrame, target: st
     if update_behavior not in UPDATE_BEHAVIORS or delete_behavior not in DELETE_BEHAVIORS:
         raise ValueError("unknown schema change policy")
     located = table_folders(lines, target)
-    columns, persisted = discovered_columns(located)
+    columns = discovered_columns(located)
     found = located.groupBy("table_name", "location").agg(
         F.count_distinct("dt").alias("partitions"))
     schemas = columns.groupBy("table_name").agg(
@@ -114,10 +114,7 @@ def crawl(spark: SparkSession, lines: DataFrame, versions: DataFrame, target: st
         "table_name", action.alias("action"), F.coalesce("columns", "_old_columns").alias("columns"),
         F.coalesce("partitions", F.lit(0)).cast("bigint").alias("partitions"),
         F.coalesce("location", "_old_location").alias("location"))
-    written = cut_lineage(result, spark, "crawl-result")
-    for p in persisted:
-        p.unpersist()
-    return written
+    return result
 
 
 def crawl_feed_catalog(spark: SparkSession, tables: str) -> DataFrame:

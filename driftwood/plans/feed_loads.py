@@ -243,7 +243,7 @@ def spigot_sample(spark: SparkSession, tables: str, prob: float = SAMPLE_PROBABI
     lines = C.lines(spark, tables)
     path = work_path(spark, "spigot")
     files.spigot(lines, path, prob=prob, seed=seed)
-    return spark.read.schema(lines.schema).json(path)
+    return files.read_json_files(spark, path, lines.schema)
 
 
 def write_partitioned_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -181,7 +181,8 @@ def upsert_snapshot(spark: SparkSession, source: DataFrame, table: str, keys: li
 def sync_range_scan(spark: SparkSession, tables: str, lower: int = RANGE_LOWER,
                     upper: int = RANGE_UPPER, count: int = RANGE_COUNT) -> DataFrame:
     """record_source read in ``count`` key ranges; bounds split work and never filter rows."""
-    return ranges.read_ranges(_source(spark, tables), KEY, lower, upper, count)
+    source = _source(spark, tables)
+    return ranges.read_ranges(source, KEY, lower, upper, count).select(*source.columns)
 
 
 RANGE_SCAN_RECORDS_SQL = "SELECT * FROM record_source"

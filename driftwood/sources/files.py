@@ -14,6 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from driftwood.functions import json_values as J
 
+# Timestamps in JSON files keep microseconds, so a write and read-back is exact.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_json_lines(spark: SparkSession, paths: list[str] | str, schema: StructType | None = None,
                     predicate: str | None = None) -> DataFrame:
@@ -110,10 +113,15 @@ def spigot(df: DataFrame, path: str, prob: float | None = 0.01, topk: int | None
     """
     sample = df.limit(topk) if topk is not None else df.sample(withReplacement=False,
                                                                fraction=prob, seed=seed)
-    sample.write.mode("errorifexists").json(path)
+    sample.write.mode("errorifexists").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
     return df
 
 
+def read_json_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """JSON files written by this module, read back with their declared schema."""
+    return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+
+
 def write_with_rejects(df: DataFrame, path: str, target_schema: StructType,
                        name: str = "sink", fmt: str = "parquet") -> DataFrame:
     """Write rows that fit ``target_schema`` and return the others.

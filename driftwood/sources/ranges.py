@@ -31,17 +31,26 @@ def range_predicates(column: str, lower: int, upper: int, count: int) -> list[st
     return preds
 
 
-def read_ranges(df: DataFrame, column: str, lower: int, upper: int, count: int) -> DataFrame:
-    """Every row of ``df`` once, read as one filtered scan per key range.
+def range_index(column: str, lower: int, upper: int, count: int):
+    """A column expression giving each row the index of its key range (from 0)."""
+    from pyspark.sql import functions as F
 
-    For a columnar file source each range scan prunes row groups by the
-    key's statistics; for databases use :func:`read_jdbc_ranges`.
+    index = None
+    for i, pred in enumerate(range_predicates(column, lower, upper, count)):
+        index = F.when(F.expr(pred), i) if index is None else index.when(F.expr(pred), i)
+    return index
+
+
+def read_ranges(df: DataFrame, column: str, lower: int, upper: int, count: int,
+                tag: str = "key_range") -> DataFrame:
+    """Every row of ``df`` exactly once, labelled with its key range in ``tag``.
+
+    A file source is already read in parallel splits, so the ranges only
+    label rows in a single scan; nothing is filtered, shuffled or read twice
+    (a label nobody selects is never computed).  Databases are read one
+    query per range with :func:`read_jdbc_ranges`.
     """
-    parts = [df.where(p) for p in range_predicates(column, lower, upper, count)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return df.withColumn(tag, range_index(column, lower, upper, count))
 
 
 def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, lower: int,
