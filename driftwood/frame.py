@@ -137,6 +137,42 @@ class Frame:
         """Number of records, error records excluded."""
         return self.df.count()
 
+    def head(self, n: int = 20) -> DataFrame:
+        """The first ``n`` records, in no particular order."""
+        return self.df.limit(n)
+
+    def num_partitions(self) -> int:
+        return self.df.rdd.getNumPartitions()
+
+    def repartition(self, n: int) -> "Frame":
+        """Spread the records over ``n`` partitions (a shuffle)."""
+        return self.with_df(self.df.repartition(n))
+
+    def coalesce(self, n: int, shuffle: bool = False) -> "Frame":
+        """Merge into at most ``n`` partitions; with ``shuffle`` rebalance them evenly."""
+        return self.with_df(self.df.repartition(n) if shuffle else self.df.coalesce(n))
+
+    def to_df(self, resolutions: dict[str, str] | None = None) -> DataFrame:
+        """The plain DataFrame, resolving choice columns by action first.
+
+        ``resolutions`` maps a top-level column holding a choice struct to an
+        action (``cast:<type>``, ``project:<type>`` or ``make_struct``).
+        """
+        from driftwood.operators.choice import resolve_choice_column
+        if not resolutions:
+            return self.df
+        cols = []
+        for f in self.df.schema.fields:
+            col = F.col(f"`{f.name}`")
+            if f.name in resolutions:
+                col = resolve_choice_column(col, f.dataType, resolutions[f.name])
+            cols.append(col.alias(f.name))
+        return self.df.select(*cols)
+
+    @staticmethod
+    def from_df(df: DataFrame, name: str = "frame", key: str | None = None) -> "Frame":
+        return Frame(df, name, (), key)
+
 
 class FrameCollection(Mapping):
     """Frames by name, as produced by splitting or relationalizing."""

@@ -48,14 +48,19 @@ def parse_object(text: Column | str) -> Column:
     return F.when(looks_like_object, F.try_parse_json(text))
 
 
-def with_parsed_object(df, text: str, into: str = "rec"):
-    """Add ``into``: the text column parsed by :func:`parse_object`, computed once.
+def with_fenced(df, into: str, value: Column):
+    """Add column ``into`` holding ``value``, computed exactly once per row.
 
-    The parsed value comes out of a one-element generator, so the optimizer
-    cannot copy the parse into every filter or projection that reads it;
-    each line is parsed exactly once however many fields are taken from it.
+    The value comes out of a one-element generator, so the optimizer cannot
+    copy an expensive expression (a parse, a split) into every filter or
+    projection that reads the column.
     """
-    return df.select("*", F.explode(F.array(parse_object(F.col(text)))).alias(into))
+    return df.select("*", F.explode(F.array(value)).alias(into))
+
+
+def with_parsed_object(df, text: str, into: str = "rec"):
+    """Add ``into``: the text column parsed by :func:`parse_object`, parsed once."""
+    return with_fenced(df, into, parse_object(F.col(text)))
 
 
 def json_path(*keys: str) -> str:

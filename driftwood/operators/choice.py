@@ -125,3 +125,37 @@ def resolve_all(df: DataFrame, value: str, choices: list[str], action: str,
     v = F.col(value)
     return df.select(*(keep or []), *[resolve(J.field(v, name), action).alias(name)
                                       for name in choices])
+
+
+CHOICE_PREFIX = "__choice_"
+
+
+def choice_members(dtype: DataType) -> dict[str, DataType] | None:
+    """Member types of a choice struct (``__choice_<type>`` fields), or None."""
+    if isinstance(dtype, StructType) and dtype.fields and all(
+            f.name.startswith(CHOICE_PREFIX) for f in dtype.fields):
+        return {f.name[len(CHOICE_PREFIX):]: f.dataType for f in dtype.fields}
+    return None
+
+
+def resolve_choice_column(col: Column, dtype: DataType, action: str) -> Column:
+    """Resolve a typed choice column (a struct of ``__choice_<type>`` members).
+
+    ``cast:<type>`` converts every member and keeps the first non-null;
+    ``project:<type>`` keeps one member (others become null);
+    ``make_struct`` keeps all members under their type names.
+    """
+    members = choice_members(dtype)
+    if members is None:
+        return col.try_cast(action[5:]) if action.startswith("cast:") else col
+    if action.startswith("cast:"):
+        target = action[5:]
+        return F.coalesce(*[col.getField(CHOICE_PREFIX + m).try_cast(target) for m in members])
+    if action.startswith("project:"):
+        member = action[8:]
+        if member not in members:
+            return F.lit(None)
+        return col.getField(CHOICE_PREFIX + member)
+    if action == "make_struct":
+        return F.struct(*[col.getField(CHOICE_PREFIX + m).alias(m) for m in members])
+    raise ValueError(f"unknown action {action!r}")

@@ -118,3 +118,39 @@ def rows_at_max(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct rows of ``left`` that do not occur in ``right``."""
     return left.subtract(right)
+
+
+def union_conformed(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Union-all by name where a column's types may differ between the sides.
+
+    Columns whose types agree are unioned as they are; a column with two
+    different types becomes a choice struct with one ``__choice_<type>``
+    member per side's type, the other member null.  Columns missing on one
+    side are null there.
+    """
+    from driftwood.operators.schema import merge_types
+
+    lt = {f.name: f.dataType for f in left.schema.fields}
+    rt = {f.name: f.dataType for f in right.schema.fields}
+    names = list(lt) + [n for n in rt if n not in lt]
+
+    def side(df: DataFrame, types: dict) -> DataFrame:
+        cols = []
+        for name in names:
+            merged = merge_types(lt.get(name, rt.get(name)), rt.get(name, lt.get(name)))
+            own = types.get(name)
+            value = F.col(P.quote(name)) if own is not None else F.lit(None)
+            if own is not None and own == merged:
+                cols.append(value.alias(name))
+            elif own is None:
+                cols.append(value.cast(merged).alias(name))
+            else:
+                from driftwood.operators.schema import CHOICE_PREFIX, _type_name
+                members = [(f.name, f.dataType) for f in merged.fields]
+                mine = CHOICE_PREFIX + _type_name(own)
+                cols.append(F.struct(*[
+                    (value.cast(t) if m == mine else F.lit(None).cast(t)).alias(m)
+                    for m, t in members]).alias(name))
+        return df.select(*cols)
+
+    return side(left, lt).unionByName(side(right, rt))

@@ -494,3 +494,43 @@ SELECT tableName,
        creationTime, location
 FROM catalog_partitions
 """
+
+
+def apply_rollback(versions: DataFrame, partitions: DataFrame, writer: str,
+                   at_ms: int) -> tuple[DataFrame, DataFrame]:
+    """The catalog tables after undoing ``writer``'s changes made after ``at_ms``.
+
+    The writer's later versions go (so each restored name's newest version is
+    the one current at ``at_ms``), names it only wrote later go entirely, and
+    partitions of its tables created later go.  Other writers' rows stay.
+    """
+    flat = _flat_versions(versions)
+    plan = rollback_plan(versions, partitions, writer, at_ms)
+    later = flat.where((F.col("writer") == writer) & (F.col("update_time") > at_ms)).select("version_id")
+    deleted = plan.where(F.col("action") == "delete_table").select("name")
+    kept = relational.anti_join(versions, later, ["version_id"])
+    kept = kept.join(deleted, kept["table.name"] == deleted["name"], "left_anti")
+    dropped = plan.where(F.col("action") == "delete_partition").select(
+        F.col("name").alias("tableName"), "values", F.col("creation_time").alias("creationTime"))
+    parts = partitions.join(dropped, ["tableName", "values", "creationTime"], "left_anti")
+    return kept, parts
+
+
+def apply_restore(versions: DataFrame, partitions: DataFrame, table_bundles: DataFrame,
+                  part_bundles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replay a backup onto catalog tables: tables, table deletes, partitions,
+    partition deletes, in that order.
+
+    Backed-up versions are written back (replacing rows with the same
+    version_id); partitions of restored tables are replaced by the backed-up
+    ones, repeats included.  Empty bundles change nothing.
+    """
+    restored = table_bundles.select(F.explode("items").alias("i")).select(
+        F.col("i.version_id").alias("version_id"), F.col("i.table").alias("table"))
+    kept = relational.anti_join(versions, restored.select("version_id"), ["version_id"])
+    versions_after = kept.unionByName(restored.select(*versions.columns))
+    backed = part_bundles.select(F.explode("items").alias("i")).select("i.*")
+    touched = backed.select("tableName").distinct()
+    parts_after = relational.anti_join(partitions, touched, ["tableName"]).unionByName(
+        backed.select(*partitions.columns))
+    return versions_after, parts_after

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from driftwood.functions import json_values as J
 from driftwood.operators.relational import bounded_broadcast
-from driftwood.session import read_table
+from driftwood.session import read_table, spread_small_input
 
 # A source registry larger than this is joined with a shuffle instead of a broadcast.
 SOURCE_BROADCAST_ROWS = 100_000
 
 
 def lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "feed_lines")
+    """The feed, spread over the cluster's cores when it arrives in few splits."""
+    return spread_small_input(read_table(spark, tables, "feed_lines"))
 
 
 def sources(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,14 +46,19 @@ def once_per_line(df: DataFrame) -> DataFrame:
 def with_record(df: DataFrame, body: str = "body", into: str = "rec") -> DataFrame:
     """Add the body parsed as a variant when it is exactly one JSON object, else null.
 
-    The parse runs once per row (see :func:`J.with_parsed_object`).
+    For plain projections; the projection computes the parse once however
+    many fields read it.
     """
-    return J.with_parsed_object(df, body, into)
+    return df.withColumn(into, J.parse_object(F.col(body)))
 
 
 def json_records(spark: SparkSession, tables: str) -> DataFrame:
-    """JSON-source lines whose body is one JSON object, each line_id once, with ``rec``."""
-    parsed = with_record(once_per_line(lines_of_format(spark, tables, "json")))
+    """JSON-source lines whose body is one JSON object, each line_id once, with ``rec``.
+
+    Callers filter on fields of ``rec``, so the parse is fenced off
+    (:func:`J.with_parsed_object`) to keep those filters from parsing again.
+    """
+    parsed = J.with_parsed_object(once_per_line(lines_of_format(spark, tables, "json")), "body", "rec")
     return parsed.where(F.col("rec").isNotNull())
 
 

@@ -89,3 +89,17 @@ def ship_code_with_tasks() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(driftwood)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    CPU-heavy steps (parsing text, splitting lines) run in the scan's tasks;
+    a table stored as one large row group would otherwise be parsed by a
+    single task.  Large inputs already have many splits and pass through
+    unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -88,3 +88,26 @@ def match_table_types(df: DataFrame, table_schema) -> DataFrame:
         (F.col(f"`{present[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in present
          else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in table_schema.fields])
+
+
+def _partition_spec(values: dict) -> str:
+    inner = ", ".join(f"`{k}` = '{str(v).replace(chr(39), chr(39) * 2)}'" for k, v in values.items())
+    return f"PARTITION ({inner})"
+
+
+def drop_partitions(spark: SparkSession, table: str, partitions: DataFrame, chunk: int = 500) -> int:
+    """Drop the listed partitions (one column per partition key) from a table's catalog entry.
+
+    Partition specs are catalog metadata, so they are read to the driver and
+    dropped in statements of ``chunk`` partitions each.  Returns the number
+    of partitions named.
+    """
+    specs = [_partition_spec(r.asDict()) for r in partitions.distinct().toLocalIterator()]
+    for i in range(0, len(specs), chunk):
+        spark.sql(f"ALTER TABLE {quote_name(table)} DROP IF EXISTS {', '.join(specs[i:i + chunk])}")
+    return len(specs)
+
+
+def set_partition_location(spark: SparkSession, table: str, values: dict, location: str) -> None:
+    """Point one partition of a table at a new folder."""
+    spark.sql(f"ALTER TABLE {quote_name(table)} {_partition_spec(values)} SET LOCATION '{location}'")

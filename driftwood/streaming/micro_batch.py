@@ -32,6 +32,11 @@ def read_stream(spark: SparkSession, path: str, fmt: str, schema, options: dict
     return reader.load(path)
 
 
+def read_stream_table(spark: SparkSession, table: str) -> DataFrame:
+    """A streaming frame over a catalog table's new data."""
+    return spark.readStream.table(table)
+
+
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                    trigger_interval: str | None = "10 seconds", persist: bool = True,
                    available_now: bool = False):

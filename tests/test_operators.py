@@ -263,3 +263,101 @@ def test_replace_array_element_and_keys(spark):
                                   (None,)], "p string")
     got = [r["k"] for r in keys.select(key_from_marker(F.col("p"), "data-collection").alias("k")).collect()]
     assert got == ["data-collection/a/data-collection/b", None, None]
+
+
+def test_union_conformed_makes_choices(spark):
+    a = spark.createDataFrame([(1, 10)], "id int, v int")
+    b = spark.createDataFrame([(2, "x")], "id int, v string")
+    out = relational.union_conformed(a, b)
+    members = sorted(out.schema["v"].dataType.fieldNames())
+    assert members == ["__choice_integer", "__choice_string"]
+    frame = Frame.from_df(out)
+    got = rows(frame.to_df({"v": "cast:string"}), "id", "v")
+    assert got == [(1, "10"), (2, "x")]
+    assert rows(frame.to_df({"v": "project:integer"}), "id", "v") == [(1, 10), (2, None)]
+
+
+def test_frame_partitions(spark):
+    frame = Frame.from_df(spark.range(100))
+    assert frame.repartition(4).num_partitions() == 4
+    assert frame.repartition(4).coalesce(2).num_partitions() == 2
+    assert frame.coalesce(3, shuffle=True).num_partitions() == 3
+    assert frame.head(5).count() == 5
+
+
+def test_backup_then_restore_gives_back_current_tables(spark, data_root):
+    import os
+    tables = os.path.join(data_root, "odd")
+    versions = spark.read.parquet(f"{tables}/catalog_versions.parquet")
+    parts = spark.read.parquet(f"{tables}/catalog_partitions.parquet")
+    writer = catalog_history.WRITER
+    _, (table_bundles, part_bundles) = catalog_history.write_backup(
+        spark, versions, parts, writer, "db")
+    restored = catalog_history.restore_rows(table_bundles, part_bundles)
+    current = catalog_history.current_versions(versions).where(
+        F.col("table.parameters.UPDATED_BY_CRAWLER") == writer)
+    assert sorted(r["table_name"] for r in restored.where("type = 'table'").collect()) == \
+        sorted(r["name"] for r in current.collect())
+    mine = parts.join(current.select(F.col("name").alias("tableName")), "tableName", "left_semi")
+    assert restored.where("type = 'partition'").count() == mine.count()
+    v_after, p_after = catalog_history.apply_restore(versions, parts, table_bundles, part_bundles)
+    assert v_after.count() == versions.count()
+    assert p_after.exceptAll(parts).count() == 0 and parts.exceptAll(p_after).count() == 0
+
+
+def test_apply_rollback_removes_later_changes(spark):
+    sch = ("version_id long, table struct<name:string, updateTime:long, "
+           "parameters:struct<UPDATED_BY_CRAWLER:string>>")
+    versions = spark.createDataFrame(
+        [(1, ("A", 10, ("w",))), (2, ("A", 30, ("w",))), (3, ("B", 25, ("w",))),
+         (4, ("A", 40, ("other",)))], sch)
+    parts = spark.createDataFrame([("A", ["d1"], 15, "l"), ("A", ["d2"], 21, "l"), ("A", ["d2"], 21, "l")],
+                                  "tableName string, values array<string>, creationTime long, location string")
+    v_after, p_after = catalog_history.apply_rollback(versions, parts, "w", 20)
+    assert sorted(r["version_id"] for r in v_after.collect()) == [1, 4]
+    assert rows(p_after, "creationTime") == [(15,)]
+
+
+def test_drop_partitions_from_table(spark):
+    from driftwood.session import work_path
+    from driftwood.sources import catalog
+    df = spark.createDataFrame([(1, "2025-01-01"), (2, "2025-01-02")], "id int, dt string")
+    name = catalog.unique_name("parted")
+    catalog.write_and_register(spark, df, name, work_path(spark, name), partition_by=["dt"])
+    dropped = catalog.drop_partitions(spark, name, spark.createDataFrame([("2025-01-01",)], "dt string"))
+    assert dropped == 1
+    assert [r["id"] for r in spark.read.table(name).collect()] == [2]
+
+
+def test_split_rows_partitions_input_property(spark):
+    from hypothesis import given, settings, strategies as st
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.integers(-50, 80)), max_size=30),
+           st.integers(-10, 40), st.integers(0, 60))
+    def check(values, lo, hi):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, score int")
+        first, second = fields.split_rows(df, {"score": {">": lo, "<": hi}})
+        ids = sorted(r["id"] for r in first.union(second).collect())
+        assert ids == list(range(len(values)))
+        assert all(lo < r["score"] < hi for r in first.collect())
+
+    check()
+
+
+def test_relationalize_rebuilds_arrays_property(spark):
+    from hypothesis import given, settings, strategies as st
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.lists(st.integers(-5, 5), max_size=4)), max_size=8))
+    def check(arrays):
+        df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "k long, xs array<int>")
+        child = nested.relationalize(df, "root", key="k")["root_xs"]
+        rebuilt = {}
+        for r in child.collect():
+            rebuilt.setdefault(r["id"], []).append((r["index"], r["val"]))
+        for k, a in enumerate(arrays):
+            got = [v for _, v in sorted(rebuilt.get(k, []))]
+            assert got == (a or [])
+
+    check()
