@@ -144,3 +144,10 @@ def write_with_rejects(df: DataFrame, path: str, target_schema: StructType,
         F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("record"),
         F.lit("type").alias("reason"))
     return rejects.alias(f"{name}_errors")
+
+
+def from_records(spark: SparkSession, records, schema: StructType | str | None = None,
+                 sample_ratio: float | None = None) -> DataFrame:
+    """A frame from records (dicts, rows or tuples) held by the driver; the
+    schema is inferred from a sample when not given."""
+    return spark.createDataFrame(records, schema=schema, samplingRatio=sample_ratio)

@@ -170,3 +170,44 @@ def test_spigot_passes_frame_through(spark):
     path = work_path(spark, "spigot")
     assert files.spigot(df, path, topk=5) is df
     assert spark.read.json(path).count() == 5
+
+
+def _partitioned_table(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(1, "2025-01-01"), (2, "2025-01-01"), (3, "2025-01-02")],
+                               "id int, dt string")
+    name = catalog.unique_name("parted")
+    root = work_path(spark, "store")
+    location = f"{root}/{name}"
+    catalog.write_and_register(spark, df, name, location, partition_by=["dt"])
+    listing = objects.list_files(spark, root).select(
+        "path", "size_bytes", "modified_at", F.lit("hot").alias("storage_class"),
+        F.lit(name).alias("table_name"), F.regexp_extract("path", r"dt=([^/]+)/", 1).alias("dt"))
+    parts = spark.createDataFrame([(name, ["2025-01-01"], 1, ""), (name, ["2025-01-02"], 1, "")],
+                                  "tableName string, values array<string>, creationTime long, location string")
+    later = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    return name, root, listing, parts, later
+
+
+def test_purge_table_deletes_files_and_drops_partitions(spark):
+    from driftwood.plans import storage
+    name, root, listing, parts, later = _partitioned_table(spark)
+    planned = storage.purge_table(spark, listing, parts, name, root, "dt = '2025-01-01'", later)
+    assert {r["status"] for r in planned.collect()} == {"planned"}
+    assert spark.read.table(name).count() == 3
+    storage.purge_table(spark, listing, parts, name, root, "dt = '2025-01-01'", later,
+                        dry_run=False, catalog_table=name).collect()
+    spark.catalog.refreshTable(name)
+    assert [r["id"] for r in spark.read.table(name).collect()] == [3]
+
+
+def test_transition_table_moves_whole_partitions(spark):
+    from driftwood.plans import storage
+    name, root, listing, parts, later = _partitioned_table(spark)
+    tier = work_path(spark, "cold")
+    results = storage.transition_table(spark, listing, parts, name, name, root, tier,
+                                       "dt = '2025-01-02'", "cold", later, dry_run=False)
+    assert {r["status"] for r in results.collect()} == {"moved"}
+    spark.catalog.refreshTable(name)
+    assert sorted(r["id"] for r in spark.read.table(name).collect()) == [1, 2, 3]
+    assert any(p.startswith("dt=2025-01-02") for p in os.listdir(f"{tier}/{name}"))
