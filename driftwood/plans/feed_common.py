@@ -22,25 +22,32 @@ from driftwood.session import read_table, spread_small_input
 SOURCE_BROADCAST_ROWS = 100_000
 
 
-def lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The feed, spread over the cluster's cores when it arrives in few splits."""
-    return spread_small_input(read_table(spark, tables, "feed_lines"))
+def lines(spark: SparkSession, tables: str, spread: bool = False) -> DataFrame:
+    """The feed.  With ``spread``, an input arriving in fewer splits than
+    cores is spread first (for jobs that parse every row without a shuffle)."""
+    df = read_table(spark, tables, "feed_lines")
+    return spread_small_input(df) if spread else df
 
 
 def sources(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "feed_sources")
 
 
-def lines_of_format(spark: SparkSession, tables: str, fmt: str) -> DataFrame:
+def lines_of_format(spark: SparkSession, tables: str, fmt: str, spread: bool = False) -> DataFrame:
     """Feed rows of sources with the given format, repeats kept."""
     ids = sources(spark, tables).where(F.col("format") == fmt).select("source_id")
-    return lines(spark, tables).join(bounded_broadcast(ids, SOURCE_BROADCAST_ROWS),
-                                     "source_id", "left_semi")
+    return lines(spark, tables, spread).join(bounded_broadcast(ids, SOURCE_BROADCAST_ROWS),
+                                             "source_id", "left_semi")
 
 
 def once_per_line(df: DataFrame) -> DataFrame:
-    """One row per line_id; redelivered copies are identical, so any copy will do."""
-    return df.dropDuplicates(["line_id"])
+    """One row per line_id.
+
+    Rows sharing a line_id are exact copies (a redelivery), so removing
+    duplicate rows is removing duplicate line_ids; as a hash aggregation on
+    the whole row it needs no sort, and copies meet in one partition.
+    """
+    return df.distinct()
 
 
 def with_record(df: DataFrame, body: str = "body", into: str = "rec") -> DataFrame:

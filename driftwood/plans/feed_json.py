@@ -23,7 +23,7 @@ _RECS = f"WITH {C.SQL_JSON_LINES}"
 
 def read_feed_json(spark: SparkSession, tables: str) -> DataFrame:
     """JSON-source rows with their top-level keys; lines that are not one object are errors."""
-    parsed = C.with_record(C.lines_of_format(spark, tables, "json"))
+    parsed = C.with_record(C.lines_of_format(spark, tables, "json", spread=True))
     return parsed.select(
         "line_id", "source_id", F.col("rec").isNull().alias("is_error"),
         F.when(F.col("rec").isNotNull(), J.top_level_keys(F.col("rec"))).alias("keys"))
@@ -49,7 +49,7 @@ def json_errors(spark: SparkSession, tables: str) -> DataFrame:
 
 def count_valid_records(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, error rows and valid rows of the JSON feed, repeats counted."""
-    parsed = C.with_record(C.lines_of_format(spark, tables, "json"))
+    parsed = C.with_record(C.lines_of_format(spark, tables, "json", spread=True))
     return parsed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("rec").isNull()).alias("errors"),
@@ -80,7 +80,7 @@ def declared_schema_read(spark: SparkSession, tables: str) -> DataFrame:
     A value whose JSON type differs from the declared one is null; a body
     that is not one object is marked corrupt with every field null.
     """
-    parsed = C.with_record(C.lines_of_format(spark, tables, "json")).withColumn(
+    parsed = C.with_record(C.lines_of_format(spark, tables, "json", spread=True)).withColumn(
         "corrupt", F.col("rec").isNull())
     typed = choice.read_declared(parsed, "rec", declared_schema(), keep=["line_id", "corrupt"])
     return typed.select(

@@ -191,12 +191,12 @@ RANGE_SCAN_RECORDS_SQL = "SELECT * FROM record_source"
 def compact_changes(changes: DataFrame, key: str = KEY, seq: str = "change_seq") -> DataFrame:
     """The last change per key by sequence, with the number of distinct changes.
 
-    Copies of a delivery share their sequence number, so distinct sequences
-    are counted after one shuffle that drops copies; the per-key pick is a
+    Rows sharing a sequence number are identical copies of one delivery, so
+    one hash aggregation over whole rows drops them; the per-key pick is a
     ``max_by`` that pre-aggregates on the map side, so a key with many
     changes costs one row per task.
     """
-    once = changes.dropDuplicates([seq])
+    once = changes.distinct()
     payload = [c for c in changes.columns if c != key]
     picked = once.groupBy(key).agg(
         F.max_by(F.struct(*payload), F.col(seq)).alias("_last"),
