@@ -59,13 +59,19 @@ def with_record(df: DataFrame, body: str = "body", into: str = "rec") -> DataFra
     return df.withColumn(into, J.parse_object(F.col(body)))
 
 
+def with_parsed_record(df: DataFrame, body: str = "body", into: str = "rec") -> DataFrame:
+    """Like :func:`with_record`, for jobs that filter on fields of the record:
+    the parse is fenced off so those filters do not parse again."""
+    return J.with_parsed_object(df, body, into)
+
+
 def json_records(spark: SparkSession, tables: str) -> DataFrame:
     """JSON-source lines whose body is one JSON object, each line_id once, with ``rec``.
 
     Callers filter on fields of ``rec``, so the parse is fenced off
     (:func:`J.with_parsed_object`) to keep those filters from parsing again.
     """
-    parsed = J.with_parsed_object(once_per_line(lines_of_format(spark, tables, "json")), "body", "rec")
+    parsed = with_parsed_record(once_per_line(lines_of_format(spark, tables, "json")))
     return parsed.where(F.col("rec").isNotNull())
 
 

@@ -40,7 +40,7 @@ def feed_frame(spark: SparkSession, tables: str) -> Frame:
     A line fails 'parse' when its body is not one JSON object and
     'event_time' when its ts is neither ISO-8601 text nor a JSON integer.
     """
-    lines = C.with_record(C.once_per_line(C.lines_of_format(spark, tables, "json")))
+    lines = C.with_parsed_record(C.once_per_line(C.lines_of_format(spark, tables, "json")))
     frame = Frame(lines, "feed", key="line_id")
     frame = frame.check("parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")),
                         record=F.col("body"))
@@ -97,7 +97,7 @@ def mapped_readings(spark: SparkSession, tables: str) -> Frame:
 
     Lines that do not parse or have no event time are rejected.
     """
-    lines = C.with_record(C.once_per_line(C.lines_of_format(spark, tables, "json")))
+    lines = C.with_parsed_record(C.once_per_line(C.lines_of_format(spark, tables, "json")))
     frame = Frame(lines, "readings", key="line_id").check(
         "parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")), record=F.col("body"))
     cols = C.event_columns(F.col("rec"), case_insensitive=True)
@@ -120,8 +120,7 @@ def feed_mapped_table_load(spark: SparkSession, tables: str, table: str | None =
     frame.assert_error_threshold(stage_threshold, total_threshold)
     name = table or catalog.unique_name("readings")
     location = work_path(spark, name)
-    staged = cut_lineage(frame.df, spark, "readings-staged")
-    catalog.write_and_register(spark, staged, name, location)
+    catalog.write_and_register(spark, frame.df, name, location)
     frame.errors().write.mode("append").parquet(f"{location}_quarantine")
     return spark.read.table(name)
 
@@ -175,7 +174,7 @@ def feed_relationalize_load(spark: SparkSession, tables: str, stage_threshold: i
     Unparsable lines are quarantined with their reason; every table of the
     collection is written under its own name; the root table is returned.
     """
-    lines = C.with_record(C.once_per_line(C.lines_of_format(spark, tables, "json")))
+    lines = C.with_parsed_record(C.once_per_line(C.lines_of_format(spark, tables, "json")))
     frame = Frame(lines, "feed", key="line_id").check(
         "parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")), record=F.col("body"))
     frame.assert_error_threshold(stage_threshold, total_threshold)
@@ -357,7 +356,7 @@ def feed_stream_load(spark: SparkSession, tables: str, retries: int = micro_batc
     json_ids = relational.bounded_broadcast(json_ids, C.SOURCE_BROADCAST_ROWS)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = C.with_record(C.once_per_line(batch.join(json_ids, "source_id", "left_semi")))
+        parsed = C.with_parsed_record(C.once_per_line(batch.join(json_ids, "source_id", "left_semi")))
         bad = parsed.where(F.col("rec").isNull()).select("line_id", F.col("body").alias("record"))
         micro_batch.write_batch(bad, quarantine, batch_id)
         good = parsed.where(F.col("rec").isNotNull()).select(
