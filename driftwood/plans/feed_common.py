@@ -6,7 +6,7 @@ sources (a few dozen rows that do not grow with the feed) naming each
 source's format and, for delimited sources, separator and column list.
 
 The DuckDB fragments at the bottom state the same value rules in SQL; the
-jobs' reference queries are assembled from them.
+SQL statements of the jobs' results are assembled from them.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ def event_columns(rec: Column, case_insensitive: bool = False) -> dict[str, Colu
 
 
 # ---------------------------------------------------------------------------
-# DuckDB fragments for reference queries (tables registered as views).
+# DuckDB fragments for SQL statements of the results (tables registered as views).
 
 SQL_JSON_LINES = """
 json_lines AS (

@@ -334,11 +334,6 @@ FROM recs
 """
 
 
-def infer_feed_schema_sql() -> str:
-    """DuckDB reference for schema discovery (paths two levels deep, as in the feed)."""
-    return INFER_FEED_SCHEMA_SQL
-
-
 def _kind_sql(x: str) -> str:
     return (f"CASE json_type({x}) WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' "
             f"WHEN 'BIGINT' THEN 'long' WHEN 'UBIGINT' THEN 'long' WHEN 'DOUBLE' THEN 'double' "

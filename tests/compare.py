@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with a DuckDB query over the same tables."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same(df, sql: str, tables: str) -> int:
-    """Assert the Spark frame and the reference query hold the same multiset of rows."""
+    """Assert the Spark frame and the DuckDB query hold the same multiset of rows."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, tables)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
@@ -66,5 +66,5 @@ def assert_same(df, sql: str, tables: str) -> int:
         only_d = list((right - left).elements())[:5]
         raise AssertionError(
             f"{sum((left - right).values())} rows only in Spark, e.g. {only_s}\n"
-            f"{sum((right - left).values())} rows only in reference, e.g. {only_d}")
+            f"{sum((right - left).values())} rows only in DuckDB, e.g. {only_d}")
     return len(s_rows)
