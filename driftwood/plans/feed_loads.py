@@ -345,33 +345,31 @@ STREAM_COLUMNS = ["line_id", "source_id", "received_at", "event_id", "event_time
 def feed_stream_load(spark: SparkSession, tables: str, retries: int = micro_batch.DEFAULT_RETRIES) -> DataFrame:
     """Stream the feed into a table, one row per distinct parsed JSON line.
 
-    Each batch keeps JSON-source lines, parses them, quarantines bad ones,
-    drops lines already in the table and writes under its batch id; a
-    re-run of the batch replaces its own earlier output.  Failures restart
-    the stream from its checkpoint.
+    Redeliveries are dropped by the stream itself (``dropDuplicates`` on
+    line_id, whose seen keys live in the checkpointed state store, so no
+    batch re-reads the table).  Each batch parses its lines, quarantines bad
+    ones and writes under its batch id, so a re-run batch replaces its own
+    earlier output.  Failures restart the stream from its checkpoint.
     """
     root = work_path(spark, "feed-stream")
     target, quarantine = f"{root}/table", f"{root}/quarantine"
     json_ids = C.sources(spark, tables).where(F.col("format") == "json").select("source_id")
     json_ids = relational.bounded_broadcast(json_ids, C.SOURCE_BROADCAST_ROWS)
+    stream = _feed_stream(spark, tables).join(json_ids, "source_id", "left_semi") \
+        .dropDuplicates(["line_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = C.with_parsed_record(C.once_per_line(batch.join(json_ids, "source_id", "left_semi")))
+        parsed = C.with_parsed_record(batch)
         bad = parsed.where(F.col("rec").isNull()).select("line_id", F.col("body").alias("record"))
         micro_batch.write_batch(bad, quarantine, batch_id)
         good = parsed.where(F.col("rec").isNotNull()).select(
             "line_id", "source_id", "received_at",
             J.as_string(J.field(F.col("rec"), "event_id")).alias("event_id"),
             J.iso_or_epoch_millis(J.field(F.col("rec"), "ts")).alias("event_time"))
-        earlier = files.read_if_exists(spark, target)
-        if earlier is not None:
-            earlier = earlier.where(F.col("batch_id") != batch_id).select("line_id")
-            good = good.join(earlier, "line_id", "left_anti")
         micro_batch.write_batch(good, target, batch_id)
 
     micro_batch.run_with_retries(lambda: micro_batch.for_each_batch(
-        _feed_stream(spark, tables), per_batch, f"{root}/checkpoint", available_now=True),
-        retries=retries)
+        stream, per_batch, f"{root}/checkpoint", available_now=True), retries=retries)
     table = files.read_if_exists(spark, target)
     if table is None:
         return spark.createDataFrame([], "line_id bigint, source_id bigint, received_at timestamp, "
