@@ -147,23 +147,26 @@ def select_paths(df: DataFrame, paths: list[str] | str) -> DataFrame:
     return df.select(*cols)
 
 
-def drop_paths(df: DataFrame, paths: list[str] | str) -> DataFrame:
-    """Remove the given paths, also inside arrays of structs (not inside maps).
-
-    A struct that loses its last field is dropped with it.
-    """
+def drop_columns(df: DataFrame, paths: list[str] | str) -> list[tuple[str, Column]]:
+    """(name, column) pairs of ``df`` with the given paths removed."""
     if isinstance(paths, str):
         paths = [paths]
     tree = _tree(paths)
     cols = []
     for f in df.schema.fields:
         if f.name not in tree:
-            cols.append(F.col(quote(f.name)))
-            continue
-        if _drops_all(f.dataType, tree[f.name]):
-            continue
-        cols.append(_drop(F.col(quote(f.name)), f.dataType, tree[f.name]).alias(f.name))
-    return df.select(*cols)
+            cols.append((f.name, F.col(quote(f.name))))
+        elif not _drops_all(f.dataType, tree[f.name]):
+            cols.append((f.name, _drop(F.col(quote(f.name)), f.dataType, tree[f.name])))
+    return cols
+
+
+def drop_paths(df: DataFrame, paths: list[str] | str) -> DataFrame:
+    """Remove the given paths, also inside arrays of structs (not inside maps).
+
+    A struct that loses its last field is dropped with it.
+    """
+    return df.select(*[col.alias(name) for name, col in drop_columns(df, paths)])
 
 
 def resolve_path(schema: StructType, path: str, case_sensitive: bool = True) -> list[str] | None:

@@ -54,24 +54,24 @@ def split_fields(df: DataFrame, paths: list[str] | str) -> tuple[DataFrame, Data
 
 
 def rename_field(df: DataFrame, old: str, new: str) -> DataFrame:
-    """Move the node at path ``old`` to path ``new`` (both full paths)."""
+    """Move the node at path ``old`` to path ``new`` (both full paths), in one projection."""
     names = P.resolve_path(df.schema, old)
     if names is None:
         return df
     value = P.path_column(names)
     new_parts = P.parse_path(new)
-    rest = P.drop_paths(df, [old])
+    rest = P.drop_columns(df, [old])
+    top = new_parts[0]
     if len(new_parts) == 1:
-        return rest.withColumn(new_parts[0], value)
-    if P.resolve_path(rest.schema, P.quote(new_parts[0])) is None:
-        # No such top-level struct yet: build the parents around the value.
-        nested = value
-        for name in reversed(new_parts[1:]):
-            nested = F.struct(nested.alias(name))
-        return rest.withColumn(new_parts[0], nested)
-    top = F.col(P.quote(new_parts[0]))
-    field_path = ".".join(new_parts[1:])
-    return rest.withColumn(new_parts[0], top.withField(field_path, value))
+        return df.select(*[c.alias(n) for n, c in rest if n != top], value.alias(top))
+    existing = dict(rest)
+    if top in existing:
+        placed = existing[top].withField(".".join(new_parts[1:]), value)
+        return df.select(*[(placed if n == top else c).alias(n) for n, c in rest])
+    nested = value
+    for name in reversed(new_parts[1:]):
+        nested = F.struct(nested.alias(name))
+    return df.select(*[c.alias(n) for n, c in rest], nested.alias(top))
 
 
 def apply_mapping(df: DataFrame, mappings: list[tuple], case_sensitive: bool = False) -> DataFrame:

@@ -361,3 +361,50 @@ def test_relationalize_rebuilds_arrays_property(spark):
             assert got == (a or [])
 
     check()
+
+
+def test_rename_field_moves_nested_node(spark):
+    df = spark.createDataFrame([(1, (2, 3))], "id int, a struct<b:int,c:int>")
+    moved = fields.rename_field(df, "a.b", "x.y")
+    assert moved.schema.simpleString() == "struct<id:int,a:struct<c:int>,x:struct<y:int>>"
+    assert moved.first()["x"]["y"] == 2
+    renamed = fields.rename_field(df, "id", "key")
+    assert renamed.columns == ["a", "key"]
+
+
+def test_map_partitions_with_index(spark):
+    from pyspark.sql.types import LongType, StructField, StructType
+    df = spark.range(10).repartition(3)
+    out_schema = StructType([StructField("part", LongType()), StructField("n", LongType())])
+
+    def per_partition(index, recs):
+        yield {"part": index, "n": sum(1 for _ in recs)}
+
+    out = records.map_partitions(df, per_partition, out_schema, with_index=True).collect()
+    assert sorted(r["part"] for r in out) == [0, 1, 2]
+    assert sum(r["n"] for r in out) == 10
+
+
+def test_unbox_json_with_and_without_schema(spark):
+    df = spark.createDataFrame([(1, '{"a": 1, "b": [1, 2]}'), (2, "not json")], "id int, s string")
+    typed = nested.unbox_json(df, "s", "a long, b array<long>").orderBy("id").collect()
+    assert typed[0]["s"]["a"] == 1 and typed[0]["s"]["b"] == [1, 2]
+    loose = nested.unbox_json(df, "s", into="v").orderBy("id").collect()
+    assert loose[1]["v"] is None
+
+
+def test_unnest_lifts_struct_fields(spark):
+    df = spark.createDataFrame([(1, (2, (3,)), [4])], "id int, a struct<b:int, c:struct<d:int>>, xs array<int>")
+    flat = nested.unnest(df)
+    assert flat.columns == ["id", "a.b", "a.c.d", "xs"]
+
+
+def test_write_with_rejects_returns_what_does_not_fit(spark):
+    from driftwood.session import work_path
+    from driftwood.sources import files
+    target = StructType([StructField("id", LongType()), StructField("n", IntegerType())])
+    df = spark.createDataFrame([("1", "5"), ("2", "x"), ("y", None)], "id string, n string")
+    path = work_path(spark, "rejects")
+    rejects = files.write_with_rejects(df, path, target, name="counts")
+    assert rejects.count() == 2
+    assert [(r["id"], r["n"]) for r in spark.read.parquet(path).collect()] == [(1, 5)]
