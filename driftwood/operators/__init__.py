@@ -1,0 +1 @@
+"""Frame operators: fields, choices, schema discovery, nesting, joins, callbacks, objects."""

@@ -1,0 +1 @@
+"""Micro-batch streaming with restarts."""
