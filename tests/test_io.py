@@ -211,3 +211,16 @@ def test_transition_table_moves_whole_partitions(spark):
     spark.catalog.refreshTable(name)
     assert sorted(r["id"] for r in spark.read.table(name).collect()) == [1, 2, 3]
     assert any(p.startswith("dt=2025-01-02") for p in os.listdir(f"{tier}/{name}"))
+
+
+def test_jdbc_statements():
+    import datetime as dt
+    from driftwood.sources import jdbc
+    stmt = jdbc.merge_statement("t", "s", ["id"], ["id", "title", "score"])
+    assert stmt == ("MERGE INTO t t USING s s ON (t.id = s.id) WHEN MATCHED THEN UPDATE SET "
+                    "title = s.title, score = s.score WHEN NOT MATCHED THEN INSERT (id, title, score) "
+                    "VALUES (s.id, s.title, s.score)")
+    assert "WHEN NOT MATCHED" not in jdbc.merge_statement("t", "s", ["id"], ["id", "url"], update_only=True)
+    query = jdbc.pending_window_query("assets", dt.date(2025, 3, 30))
+    assert "t.dest_url IS NULL" in query
+    assert "TIMESTAMP '2025-03-29 00:00:00'" in query and "TIMESTAMP '2025-03-31 00:00:00'" in query
