@@ -121,10 +121,21 @@ def resolve_match_catalog(df: DataFrame, value: str, table_schema: StructType,
 
 def resolve_all(df: DataFrame, value: str, choices: list[str], action: str,
                 keep: list[str] | None = None) -> DataFrame:
-    """Apply one action to every multi-type top-level field named in ``choices``."""
+    """Apply one action to every multi-type top-level field named in ``choices``.
+
+    Output columns take the field names; a name equal to an earlier one
+    ignoring case (``Reading`` after ``reading``) gets a ``_<n>`` suffix so
+    that columns stay unambiguous.
+    """
     v = F.col(value)
-    return df.select(*(keep or []), *[resolve(J.field(v, name), action).alias(name)
-                                      for name in choices])
+    seen: dict[str, int] = {c.lower(): 1 for c in (keep or [])}
+    cols = []
+    for name in choices:
+        n = seen.get(name.lower(), 0)
+        seen[name.lower()] = n + 1
+        alias = name if n == 0 else f"{name}_{n + 1}"
+        cols.append(resolve(J.field(v, name), action).alias(alias))
+    return df.select(*(keep or []), *cols)
 
 
 CHOICE_PREFIX = "__choice_"

@@ -203,10 +203,9 @@ def resolve_all_choices(spark: SparkSession, tables: str, action: str = "cast:st
     keeps the text of string members (other kinds become null).
     """
     recs = _records(spark, tables)
-    found = schema.infer_paths(recs, "line_id", "rec")
-    multi = (found.where(~F.col("path").contains(".") & ~F.col("path").contains("[")
-                         & (F.col("type") != "null"))
-             .groupBy("path").agg(F.count(F.lit(1)).alias("kinds"))
+    found = schema.top_level_kinds(recs.select("line_id", "rec"), "line_id", "rec")
+    multi = (found.where(F.col("type") != "null").groupBy("path")
+             .agg(F.count_distinct("type").alias("kinds"))
              .where(F.col("kinds") > 1).orderBy("path"))
     names = [r["path"] for r in multi.collect()]
     return choice.resolve_all(recs, "rec", names, action, keep=["line_id"])
