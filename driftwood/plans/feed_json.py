@@ -207,7 +207,7 @@ def resolve_all_choices(spark: SparkSession, tables: str, action: str = "cast:st
     multi = (found.where(F.col("type") != "null").groupBy("path")
              .agg(F.count_distinct("type").alias("kinds"))
              .where(F.col("kinds") > 1).orderBy("path"))
-    names = [r["path"] for r in multi.collect()]
+    names = sorted((r["path"] for r in multi.collect()), key=lambda n: (n.lower(), n != n.lower(), n))
     return choice.resolve_all(recs, "rec", names, action, keep=["line_id"])
 
 
