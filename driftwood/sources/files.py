@@ -151,3 +151,15 @@ def from_records(spark: SparkSession, records, schema: StructType | str | None =
     """A frame from records (dicts, rows or tuples) held by the driver; the
     schema is inferred from a sample when not given."""
     return spark.createDataFrame(records, schema=schema, samplingRatio=sample_ratio)
+
+
+def read_json_frame(spark: SparkSession, paths: list[str] | str, name: str = "json",
+                    predicate: str | None = None):
+    """JSON lines as a :class:`~driftwood.frame.Frame`: records parsed into
+    ``rec`` and lines that are not one JSON object set aside as error
+    records of step 'parse' (with their text)."""
+    from driftwood.frame import Frame
+
+    df = read_json_lines(spark, paths, predicate=predicate).drop("is_error")
+    return Frame(df, name).check("parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")),
+                                 record=F.col("value"))

@@ -224,3 +224,16 @@ def test_jdbc_statements():
     query = jdbc.pending_window_query("assets", dt.date(2025, 3, 30))
     assert "t.dest_url IS NULL" in query
     assert "TIMESTAMP '2025-03-29 00:00:00'" in query and "TIMESTAMP '2025-03-31 00:00:00'" in query
+
+
+def test_read_json_frame_sets_bad_lines_aside(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up landing lines for the test, including broken ones.
+    lines = ['{"a": 1, "b": "x"}', '{"a": "2"}', '{"a": ', "[1, 2]", "", '{"c": {"d": null}}']
+    with open(f"{folder}/part-0.json", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    frame = files.read_json_frame(spark, folder)
+    assert frame.count() == 3
+    errors = frame.errors().collect()
+    assert len(errors) == 3 and {e["step"] for e in errors} == {"parse"}
+    assert sorted(e["record"] for e in errors) == ["", "[1, 2]", '{"a": ']
