@@ -1,12 +1,12 @@
 """Executor-side file operations driven by a manifest frame.
 
-Copying, deleting and moving objects happen inside tasks (``mapInArrow``),
-one Arrow batch at a time, with ``pyarrow.fs`` so any store pyarrow can open
-(local, HDFS, S3, GCS) works.  Every manifest row yields one status row and
-a failure never stops the other rows.  All operations are safe to retry:
-a copy whose destination already holds the same number of bytes is done, a
-delete of a missing object is done, and writes go to a temporary name that
-is moved into place only when complete.
+Copies happen inside tasks (``mapInArrow``), one Arrow batch at a time,
+with ``pyarrow.fs`` so any store pyarrow can open (local, HDFS, S3, GCS)
+works.  Every manifest row yields one status row and a failure never stops
+the other rows.  Copies are safe to retry: a destination already holding
+the same number of bytes is done, and data goes to a temporary name that is
+renamed into place only when complete.  Objects the library did not write
+are never removed: selections for deletion become manifests.
 
 Results should be written once (see :func:`driftwood.session.cut_lineage`)
 before they are used twice, because Spark may run a task again.
@@ -39,6 +39,22 @@ def _size(filesystem, path: str) -> int | None:
     return info.size if info.type == fs.FileType.File else None
 
 
+def _copy(src_fs, src: str, dst_fs, dst: str) -> None:
+    """Stream one object to a temporary name beside the destination, then
+    rename that temporary file (written by this call) into place."""
+    import uuid
+
+    dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+    tmp = f"{dst}.part-{uuid.uuid4().hex[:12]}"
+    with src_fs.open_input_stream(src) as r, dst_fs.open_output_stream(tmp) as w:
+        while True:
+            chunk = r.read(8 << 20)
+            if not chunk:
+                break
+            w.write(chunk)
+    dst_fs.move(tmp, dst)
+
+
 def copy_objects(manifest: DataFrame, source_root: str, dest_root: str) -> DataFrame:
     """Copy ``src_key`` under ``source_root`` to ``dest_key`` under ``dest_root``.
 
@@ -61,15 +77,7 @@ def copy_objects(manifest: DataFrame, source_root: str, dest_root: str) -> DataF
                         statuses.append("missing"); sizes.append(None); errors.append(None)
                         continue
                     if _size(dst_fs, dst) != size:
-                        dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-                        tmp = f"{dst}.part-{abs(hash((src, dst))) % 10**8}"
-                        with src_fs.open_input_stream(src) as r, dst_fs.open_output_stream(tmp) as w:
-                            while True:
-                                chunk = r.read(8 << 20)
-                                if not chunk:
-                                    break
-                                w.write(chunk)
-                        dst_fs.move(tmp, dst)
+                        _copy(src_fs, src, dst_fs, dst)
                     statuses.append("copied"); sizes.append(size); errors.append(None)
                 except Exception as exc:
                     statuses.append("failed"); sizes.append(None)
@@ -82,68 +90,46 @@ def copy_objects(manifest: DataFrame, source_root: str, dest_root: str) -> DataF
     return manifest.select("id", "src_key", "dest_key").mapInArrow(run, STATUS_SCHEMA)
 
 
-def delete_objects(manifest: DataFrame, root: str, dry_run: bool = True) -> DataFrame:
-    """Delete ``path`` under ``root`` for every manifest row.
+def deletion_manifest(manifest: DataFrame, root: str) -> DataFrame:
+    """The objects selected for deletion, as a manifest: ``path``, ``uri``, ``status``.
 
-    Output: ``path``, ``status`` ('deleted', 'planned' in a dry run, or
-    'failed') and ``error``.  Deleting an object that is already gone counts
-    as deleted, so a retried task does no harm.
+    The library never removes objects it did not write itself; a selection
+    of expired objects becomes a manifest ('planned') that the store's own
+    lifecycle tooling executes.  Re-running the selection gives the same
+    manifest, so a retried task does no harm.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-        filesystem, base = _fs(root)
-        for batch in batches:
-            paths, statuses, errors = [], [], []
-            for row in batch.to_pylist():
-                paths.append(row["path"])
-                if dry_run:
-                    statuses.append("planned"); errors.append(None)
-                    continue
-                try:
-                    target = f"{base}/{row['path']}"
-                    if filesystem.get_file_info(target).type != fs.FileType.NotFound:
-                        filesystem.delete_file(target)
-                    statuses.append("deleted"); errors.append(None)
-                except Exception as exc:
-                    statuses.append("failed"); errors.append(f"{type(exc).__name__}: {exc}")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(paths, pa.string()), pa.array(statuses, pa.string()),
-                 pa.array(errors, pa.string())], names=["path", "status", "error"])
-
-    return manifest.select("path").mapInArrow(run, "path string, status string, error string")
+    base = root.rstrip("/")
+    return manifest.select("path", F.concat(F.lit(base + "/"), F.col("path")).alias("uri"),
+                           F.lit("planned").alias("status"), F.lit(None).cast("string").alias("error"))
 
 
-def move_objects(manifest: DataFrame, root: str, dest_root: str, dry_run: bool = True) -> DataFrame:
-    """Move ``path`` from under ``root`` to the same relative path under ``dest_root``.
+def copy_to_tier(manifest: DataFrame, root: str, dest_root: str) -> DataFrame:
+    """Copy ``path`` from under ``root`` to the same relative path under ``dest_root``.
 
-    Used for storage-class transitions: each class is a folder tree.  A move
-    whose source is gone but whose destination exists counts as done.
+    Used for storage-class transitions, where each class is a folder tree.
+    The copy goes to a temporary name first and is renamed into place when
+    complete; a destination already holding the same number of bytes counts
+    as done, so retries are harmless.  The originals are left in place and
+    listed for the lifecycle tooling with :func:`deletion_manifest`.
+    Output: ``path``, ``status`` ('copied', 'missing' or 'failed'), ``error``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
         src_fs, src_base = _fs(root)
         dst_fs, dst_base = _fs(dest_root)
         for batch in batches:
             paths, statuses, errors = [], [], []
             for row in batch.to_pylist():
                 paths.append(row["path"])
-                if dry_run:
-                    statuses.append("planned"); errors.append(None)
-                    continue
                 src = f"{src_base}/{row['path']}"
                 dst = f"{dst_base}/{row['path']}"
                 try:
-                    if src_fs.get_file_info(src).type == fs.FileType.NotFound:
-                        ok = dst_fs.get_file_info(dst).type != fs.FileType.NotFound
-                        statuses.append("moved" if ok else "missing"); errors.append(None)
+                    size = _size(src_fs, src)
+                    if size is None:
+                        statuses.append("missing"); errors.append(None)
                         continue
-                    dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-                    if src_fs is dst_fs or type(src_fs) is type(dst_fs):
-                        src_fs.move(src, dst)
-                    else:
-                        fs.copy_files(src, dst, source_filesystem=src_fs, destination_filesystem=dst_fs)
-                        src_fs.delete_file(src)
-                    statuses.append("moved"); errors.append(None)
+                    if _size(dst_fs, dst) != size:
+                        _copy(src_fs, src, dst_fs, dst)
+                    statuses.append("copied"); errors.append(None)
                 except Exception as exc:
                     statuses.append("failed"); errors.append(f"{type(exc).__name__}: {exc}")
             yield pa.RecordBatch.from_arrays(

@@ -39,33 +39,31 @@ def test_copy_objects_statuses_and_retry(spark):
     assert sorted(os.listdir(f"{dst}/p/automate/data-collection")) == ["a.mp4", "b.mp4"]
 
 
-def test_delete_objects_dry_run_and_retry(spark):
+def test_deletion_manifest_never_removes_files(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(f"{root}/t/dt=1/_SUCCESS", b"")
     _write(f"{root}/t/dt=1/part-0.parquet", b"abc")
     manifest = spark.createDataFrame([("t/dt=1/_SUCCESS",), ("t/dt=1/part-0.parquet",)], "path string")
-    planned = objects.delete_objects(manifest, root, dry_run=True).collect()
+    planned = objects.deletion_manifest(manifest, root).collect()
     assert {r["status"] for r in planned} == {"planned"}
+    assert sorted(r["uri"] for r in planned) == [f"{root}/t/dt=1/_SUCCESS", f"{root}/t/dt=1/part-0.parquet"]
     assert os.path.exists(f"{root}/t/dt=1/part-0.parquet")
-    done = objects.delete_objects(manifest, root, dry_run=False).collect()
-    assert {r["status"] for r in done} == {"deleted"}
-    assert not os.path.exists(f"{root}/t/dt=1/part-0.parquet")
-    retried = objects.delete_objects(manifest, root, dry_run=False).collect()
-    assert {r["status"] for r in retried} == {"deleted"}
     manifests = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    objects.write_manifests(objects.delete_objects(manifest, root, dry_run=False), manifests,
-                            ("deleted",))
+    objects.write_manifests(objects.deletion_manifest(manifest, root), manifests, ("planned",))
     assert spark.read.option("header", True).csv(f"{manifests}/Success").count() == 2
 
 
-def test_move_objects_between_tiers(spark):
+def test_copy_to_tier_is_retry_safe(spark):
     hot = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     cold = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(f"{hot}/w/t/dt=1/part-0.parquet", b"abc")
-    manifest = spark.createDataFrame([("w/t/dt=1/part-0.parquet",)], "path string")
-    assert objects.move_objects(manifest, hot, cold, dry_run=False).first()["status"] == "moved"
-    assert os.path.exists(f"{cold}/w/t/dt=1/part-0.parquet")
-    assert objects.move_objects(manifest, hot, cold, dry_run=False).first()["status"] == "moved"
+    manifest = spark.createDataFrame([("w/t/dt=1/part-0.parquet",), ("w/t/dt=1/gone.parquet",)], "path string")
+    first = {r["path"]: r["status"] for r in objects.copy_to_tier(manifest, hot, cold).collect()}
+    assert first == {"w/t/dt=1/part-0.parquet": "copied", "w/t/dt=1/gone.parquet": "missing"}
+    again = {r["path"]: r["status"] for r in objects.copy_to_tier(manifest, hot, cold).collect()}
+    assert again == first
+    assert os.listdir(f"{cold}/w/t/dt=1") == ["part-0.parquet"]
+    assert os.path.exists(f"{hot}/w/t/dt=1/part-0.parquet")
 
 
 def test_write_and_register_adds_columns(spark):
@@ -189,14 +187,16 @@ def _partitioned_table(spark):
     return name, root, listing, parts, later
 
 
-def test_purge_table_deletes_files_and_drops_partitions(spark):
+def test_purge_table_lists_files_and_drops_partitions(spark):
     from driftwood.plans import storage
     name, root, listing, parts, later = _partitioned_table(spark)
     planned = storage.purge_table(spark, listing, parts, name, root, "dt = '2025-01-01'", later)
     assert {r["status"] for r in planned.collect()} == {"planned"}
     assert spark.read.table(name).count() == 3
-    storage.purge_table(spark, listing, parts, name, root, "dt = '2025-01-01'", later,
-                        dry_run=False, catalog_table=name).collect()
+    manifest = storage.purge_table(spark, listing, parts, name, root, "dt = '2025-01-01'", later,
+                                   dry_run=False, catalog_table=name).collect()
+    assert manifest and all("dt=2025-01-01" in r["path"] for r in manifest)
+    assert all(os.path.exists(r["uri"]) for r in manifest)
     spark.catalog.refreshTable(name)
     assert [r["id"] for r in spark.read.table(name).collect()] == [3]
 
@@ -207,7 +207,7 @@ def test_transition_table_moves_whole_partitions(spark):
     tier = work_path(spark, "cold")
     results = storage.transition_table(spark, listing, parts, name, name, root, tier,
                                        "dt = '2025-01-02'", "cold", later, dry_run=False)
-    assert {r["status"] for r in results.collect()} == {"moved"}
+    assert {r["status"] for r in results.collect()} == {"copied"}
     spark.catalog.refreshTable(name)
     assert sorted(r["id"] for r in spark.read.table(name).collect()) == [1, 2, 3]
     assert any(p.startswith("dt=2025-01-02") for p in os.listdir(f"{tier}/{name}"))
