@@ -96,6 +96,16 @@ def run_with_retries(start: Callable[[], object], retries: int = DEFAULT_RETRIES
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one batch's rows under ``path/batch_id=<id>``, replacing an earlier
-    attempt of the same batch, so a re-run batch is not written twice."""
-    batch.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
+    """Write one batch's rows under ``path/batch_id=<id>`` exactly once.
+
+    A batch whose folder was already committed (``_SUCCESS`` present) by an
+    earlier attempt is skipped, so a re-run batch is not written twice; an
+    attempt that failed before committing left only hidden temporary files,
+    which readers ignore.
+    """
+    from driftwood.sources.files import path_exists
+
+    target = f"{path.rstrip('/')}/batch_id={batch_id}"
+    if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+        return
+    batch.write.mode("append").format(fmt).save(target)
