@@ -140,10 +140,13 @@ def copy_to_tier(manifest: DataFrame, root: str, dest_root: str) -> DataFrame:
 
 
 def write_manifests(results: DataFrame, manifest_path: str, ok_statuses: tuple[str, ...]) -> None:
-    """Write ``Success`` and ``Failed`` CSV manifests of an operation's results."""
+    """Write ``Success`` and ``Failed`` CSV manifests of an operation's results.
+
+    The manifest folder must be new; an existing one is never replaced.
+    """
     ok = F.col("status").isin(*ok_statuses)
-    results.where(ok).write.mode("overwrite").option("header", True).csv(f"{manifest_path}/Success")
-    results.where(~ok).write.mode("overwrite").option("header", True).csv(f"{manifest_path}/Failed")
+    results.where(ok).write.mode("errorifexists").option("header", True).csv(f"{manifest_path}/Success")
+    results.where(~ok).write.mode("errorifexists").option("header", True).csv(f"{manifest_path}/Failed")
 
 
 def list_files(spark, root: str) -> DataFrame:
