@@ -11,6 +11,7 @@ from the caller; nothing here logs them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,15 +88,14 @@ def upsert_table(spark: SparkSession, source: DataFrame, url: str, target: str,
     target_columns = spark.read.jdbc(url, f"(SELECT * FROM {target} WHERE 1 = 0) t",
                                      properties=properties).columns
     wanted = [c for c in target_columns if c.lower() in {x.lower() for x in source.columns}]
-    import uuid
-
+    own_staging = staging is None
     staging = staging or f"{target}_staging_{uuid.uuid4().hex[:10]}"
     write_table(source.select(*wanted), url, staging, properties, mode="errorifexists")
     try:
         _execute(spark, url, properties, merge_statement(target, staging, keys, wanted, update_only))
     finally:
-        # The staging table was created by this call.
-        _execute(spark, url, properties, f"DROP TABLE {staging}")
+        if own_staging:
+            _execute(spark, url, properties, f"DROP TABLE {staging}")
 
 
 def _execute(spark: SparkSession, url: str, properties: dict, statement: str) -> None:
