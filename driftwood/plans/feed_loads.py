@@ -368,8 +368,10 @@ def feed_stream_load(spark: SparkSession, tables: str, retries: int = micro_batc
             J.iso_or_epoch_millis(J.field(F.col("rec"), "ts")).alias("event_time"))
         micro_batch.write_batch(good, target, batch_id)
 
+    state_partitions = spark.sparkContext.defaultParallelism
     micro_batch.run_with_retries(lambda: micro_batch.for_each_batch(
-        stream, per_batch, f"{root}/checkpoint", available_now=True), retries=retries)
+        stream, per_batch, f"{root}/checkpoint", available_now=True,
+        state_partitions=state_partitions), retries=retries)
     table = files.read_if_exists(spark, target)
     if table is None:
         return spark.createDataFrame([], "line_id bigint, source_id bigint, received_at timestamp, "

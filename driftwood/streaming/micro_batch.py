@@ -39,7 +39,7 @@ def read_stream_table(spark: SparkSession, table: str) -> DataFrame:
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                    trigger_interval: str | None = "10 seconds", persist: bool = True,
-                   available_now: bool = False):
+                   available_now: bool = False, state_partitions: int | None = None):
     """Start the stream, calling ``fn`` on each non-empty micro-batch.
 
     The batch is persisted (memory and disk) while ``fn`` runs, since most
@@ -62,7 +62,17 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
         writer = writer.trigger(availableNow=True)
     elif trigger_interval:
         writer = writer.trigger(processingTime=trigger_interval)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The number of state partitions is fixed in the checkpoint when the
+    # query first starts; the session setting is restored right after.
+    spark = stream.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_with_retries(start: Callable[[], object], retries: int = DEFAULT_RETRIES,
