@@ -408,3 +408,62 @@ def test_write_with_rejects_returns_what_does_not_fit(spark):
     rejects = files.write_with_rejects(df, path, target, name="counts")
     assert rejects.count() == 2
     assert [(r["id"], r["n"]) for r in spark.read.parquet(path).collect()] == [(1, 5)]
+
+
+def test_infer_paths_keeps_conflicting_types(spark):
+    df = spark.createDataFrame([(1, '{"a":1}'), (2, '{"a":"2"}'), (3, '{"a":"x"}'), (4, '{"a":null}'),
+                                (5, '{"m":[{"v":1},{"v":2.5}],"e":[]}')], "id long, body string")
+    recs = df.select("id", J.parse_object(F.col("body")).alias("rec"))
+    got = {(r["path"], r["type"]): r["records"] for r in schema.infer_paths(recs, "id", "rec").collect()}
+    assert got == {("a", "long"): 1, ("a", "string"): 2, ("a", "null"): 1, ("m", "array"): 1,
+                   ("m[]", "struct"): 1, ("m[].v", "long"): 1, ("m[].v", "double"): 1,
+                   ("e", "array"): 1}
+
+
+def test_map_callback_empty_result_is_an_error(spark):
+    texts = spark.createDataFrame([(1, '{"k": "record"}'), (2, '{"k": "none"}'), (3, '{"k": "empty"}'),
+                                   (4, '{"k": "raise"}')], "id long, body string")
+    out_schema = StructType([StructField("k", StringType())])
+
+    def fn(r):
+        if r["k"] == "none":
+            return None
+        if r["k"] == "empty":
+            return {}
+        if r["k"] == "raise":
+            raise RuntimeError("boom")
+        return {"k": r["k"]}
+
+    mapped = records.tag_map(texts, fn, out_schema, keep=["id"], json_column="body")
+    assert rows(mapped, "id", "_is_error") == [(1, False), (2, True), (3, True), (4, True)]
+
+
+def test_merge_types_is_associative_up_to_field_order():
+    from hypothesis import given, settings, strategies as st
+    from pyspark.sql.types import BooleanType, DoubleType
+
+    leaves = st.sampled_from([LongType(), StringType(), DoubleType(), BooleanType(), NullType()])
+    types = st.recursive(
+        leaves,
+        lambda children: st.one_of(
+            st.builds(ArrayType, children),
+            st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), children), min_size=1, max_size=3,
+                     unique_by=lambda t: t[0]).map(
+                lambda fs: StructType([StructField(n, t) for n, t in fs]))),
+        max_leaves=6)
+
+    def canonical(t):
+        if isinstance(t, StructType):
+            return ("struct", tuple(sorted((f.name, canonical(f.dataType)) for f in t.fields)))
+        if isinstance(t, ArrayType):
+            return ("array", canonical(t.elementType))
+        return t.simpleString()
+
+    @settings(max_examples=200, deadline=None)
+    @given(types, types, types)
+    def check(x, y, z):
+        left = schema.merge_types(schema.merge_types(x, y), z)
+        right = schema.merge_types(x, schema.merge_types(y, z))
+        assert canonical(left) == canonical(right)
+
+    check()
