@@ -42,9 +42,9 @@ def table_folders(lines: DataFrame, target: str = TARGET) -> DataFrame:
 
 def discovered_columns(located: DataFrame) -> DataFrame:
     """(table_name, column, type) from the records; multi-type columns are choices."""
-    recs = C.with_parsed_record(C.once_per_line(located)).where(F.col("rec").isNotNull())
+    recs = C.with_parsed_record(located).where(F.col("rec").isNotNull())
     top = schema.top_level_kinds(recs.select("line_id", "rec"), "line_id", "rec")
-    tables = recs.select("line_id", "table_name")
+    tables = recs.select("line_id", "table_name").distinct()
     mapping = F.create_map(*[F.lit(x) for kv in CATALOG_TYPES.items() for x in kv])
     typed = top.join(tables, "line_id").select(
         "table_name", F.col("path").alias("column"),

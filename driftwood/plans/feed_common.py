@@ -43,9 +43,11 @@ def lines_of_format(spark: SparkSession, tables: str, fmt: str, spread: bool = F
 def once_per_line(df: DataFrame) -> DataFrame:
     """One row per line_id.
 
-    Rows sharing a line_id are exact copies (a redelivery), so removing
-    duplicate rows is removing duplicate line_ids; as a hash aggregation on
-    the whole row it needs no sort, and copies meet in one partition.
+    Rows sharing a line_id are exact copies (a redelivery), and so are any
+    values derived from them; removing duplicate rows that carry line_id is
+    therefore removing duplicate lines.  It is a hash aggregation on the
+    whole row (no sort), best applied after projecting to the columns a job
+    needs.
     """
     return df.distinct()
 
@@ -66,12 +68,15 @@ def with_parsed_record(df: DataFrame, body: str = "body", into: str = "rec") ->
 
 
 def json_records(spark: SparkSession, tables: str) -> DataFrame:
-    """JSON-source lines whose body is one JSON object, each line_id once, with ``rec``.
+    """JSON-source lines whose body is one JSON object, with the parsed ``rec``.
 
-    Callers filter on fields of ``rec``, so the parse is fenced off
-    (:func:`J.with_parsed_object`) to keep those filters from parsing again.
+    Redelivered copies are still present: callers take the fields they need
+    and then remove copies with :func:`once_per_line` on those narrow rows,
+    so the shuffle that removes copies moves a few columns instead of whole
+    line bodies.  The parse is fenced off (:func:`J.with_parsed_object`) to
+    keep filters on ``rec`` from parsing again.
     """
-    parsed = with_parsed_record(once_per_line(lines_of_format(spark, tables, "json")))
+    parsed = with_parsed_record(lines_of_format(spark, tables, "json"))
     return parsed.where(F.col("rec").isNotNull())
 
 

@@ -121,8 +121,8 @@ def drop_null_fields(spark: SparkSession, tables: str) -> DataFrame:
 def resolve_choice_cast(spark: SparkSession, tables: str) -> DataFrame:
     """``reading`` (exact name) resolved by casting every member to double."""
     recs = _records(spark, tables)
-    return recs.select("line_id", choice.resolve_cast(J.field(F.col("rec"), "reading"),
-                                                      "double").alias("reading"))
+    return C.once_per_line(recs.select("line_id", choice.resolve_cast(
+        J.field(F.col("rec"), "reading"), "double").alias("reading")))
 
 
 RESOLVE_CHOICE_CAST_SQL = f"""
@@ -134,8 +134,8 @@ SELECT line_id, {C.sql_number_or_text(C.sql_field('j', 'reading'))} AS reading F
 def resolve_choice_project(spark: SparkSession, tables: str) -> DataFrame:
     """``device.id`` resolved by keeping only JSON integers."""
     recs = _records(spark, tables)
-    return recs.select("line_id", choice.resolve_project(
-        J.field(F.col("rec"), "device", "id"), "long").alias("device_id"))
+    return C.once_per_line(recs.select("line_id", choice.resolve_project(
+        J.field(F.col("rec"), "device", "id"), "long").alias("device_id")))
 
 
 RESOLVE_CHOICE_PROJECT_SQL = f"""
@@ -150,8 +150,8 @@ def resolve_choice_struct(spark: SparkSession, tables: str) -> DataFrame:
     recs = _records(spark, tables)
     resolved = choice.resolve_struct(J.field(F.col("rec"), "device", "id"), ["long", "string"],
                                      prefix="id_")
-    return recs.select("line_id", resolved.alias("id")).select(
-        "line_id", "id.id_long", "id.id_string")
+    return C.once_per_line(recs.select("line_id", resolved.alias("id")).select(
+        "line_id", "id.id_long", "id.id_string"))
 
 
 RESOLVE_CHOICE_STRUCT_SQL = f"""
@@ -178,9 +178,9 @@ def resolve_choice_match_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Every multi-type field resolved to the type of the catalog table's column."""
     recs = _records(spark, tables)
     typed = choice.resolve_match_catalog(recs, "rec", catalog_table_schema(), keep=["line_id"])
-    return typed.select("line_id", "event_id", "ts", "reading",
-                        F.col("device.id").alias("device_id"),
-                        F.col("device.model").alias("device_model"), "unit")
+    return C.once_per_line(typed.select("line_id", "event_id", "ts", "reading",
+                                        F.col("device.id").alias("device_id"),
+                                        F.col("device.model").alias("device_model"), "unit"))
 
 
 RESOLVE_CHOICE_MATCH_CATALOG_SQL = f"""
@@ -208,14 +208,15 @@ def resolve_all_choices(spark: SparkSession, tables: str, action: str = "cast:st
              .agg(F.count_distinct("type").alias("kinds"))
              .where(F.col("kinds") > 1).orderBy("path"))
     names = sorted((r["path"] for r in multi.collect()), key=lambda n: (n.lower(), n != n.lower(), n))
-    return choice.resolve_all(recs, "rec", names, action, keep=["line_id"])
+    return C.once_per_line(choice.resolve_all(recs, "rec", names, action, keep=["line_id"]))
 
 
 def unbox_json_field(spark: SparkSession, tables: str) -> DataFrame:
     """The ``payload`` text of each record parsed as JSON: fault, retry and message."""
     recs = _records(spark, tables)
     text = J.as_string(J.field(F.col("rec"), "payload"))
-    with_text = recs.select("line_id", text.alias("payload")).where(F.col("payload").isNotNull())
+    with_text = C.once_per_line(recs.select("line_id", text.alias("payload"))
+                                .where(F.col("payload").isNotNull()))
     unboxed = J.with_parsed_object(with_text, "payload", "p")
     p = F.col("p")
     return unboxed.select(
@@ -242,7 +243,8 @@ def unbox_csv_field(spark: SparkSession, tables: str) -> DataFrame:
     """The ``loc`` text of each record split on ';' into latitude, longitude and zone."""
     recs = _records(spark, tables)
     text = J.as_string(J.field(F.col("rec"), "loc"))
-    with_text = recs.select("line_id", text.alias("loc")).where(F.col("loc").isNotNull())
+    with_text = C.once_per_line(recs.select("line_id", text.alias("loc"))
+                                .where(F.col("loc").isNotNull()))
     unboxed = nested.unbox_csv(with_text, "loc", ["lat", "lon", "zone"], separator=";")
     ok = F.col("loc._fields") == 3
     return unboxed.select(
@@ -284,12 +286,12 @@ def infer_and_unnest(spark: SparkSession, tables: str) -> DataFrame:
         StructField("loc", StringType()), StructField("note", StringType()),
     ])
     typed = choice.resolve_match_catalog(recs, "rec", typed_schema, keep=["line_id", "source_id"])
-    return nested.unnest(typed)
+    return C.once_per_line(nested.unnest(typed))
 
 
 def relationalize_feed(spark: SparkSession, tables: str) -> DataFrame:
     """The metrics child table of the relationalized feed: one row per array element."""
-    return relationalized_tables(_records(spark, tables))["metrics"]
+    return C.once_per_line(relationalized_tables(_records(spark, tables))["metrics"])
 
 
 def relationalized_tables(recs: DataFrame) -> dict[str, DataFrame]:

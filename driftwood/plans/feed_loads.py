@@ -40,14 +40,16 @@ def feed_frame(spark: SparkSession, tables: str) -> Frame:
     A line fails 'parse' when its body is not one JSON object and
     'event_time' when its ts is neither ISO-8601 text nor a JSON integer.
     """
-    lines = C.with_parsed_record(C.once_per_line(C.lines_of_format(spark, tables, "json")))
+    lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json"))
     frame = Frame(lines, "feed", key="line_id")
     frame = frame.check("parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")),
                         record=F.col("body"))
     event_time = J.iso_or_epoch_millis(J.field(F.col("rec"), "ts"))
-    return frame.check("event_time", F.when(event_time.isNull(),
-                                            F.lit("ts is neither ISO-8601 text nor epoch milliseconds")),
-                       record=F.col("body"))
+    frame = frame.check("event_time", F.when(event_time.isNull(),
+                                             F.lit("ts is neither ISO-8601 text nor epoch milliseconds")),
+                        record=F.col("body"))
+    # Redelivered copies fail alike; their error records are removed as copies.
+    return frame.distinct_errors()
 
 
 def collect_error_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,7 +99,7 @@ def mapped_readings(spark: SparkSession, tables: str) -> Frame:
 
     Lines that do not parse or have no event time are rejected.
     """
-    lines = C.with_parsed_record(C.once_per_line(C.lines_of_format(spark, tables, "json")))
+    lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json"))
     frame = Frame(lines, "readings", key="line_id").check(
         "parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")), record=F.col("body"))
     cols = C.event_columns(F.col("rec"), case_insensitive=True)
@@ -106,7 +108,8 @@ def mapped_readings(spark: SparkSession, tables: str) -> Frame:
     frame = frame.with_df(mapped, "map")
     frame = frame.check("event_time", F.when(F.col("event_time").isNull(), F.lit("no event time")),
                         record=F.col("body"))
-    return frame.with_df(frame.df.select(*READING_COLUMNS))
+    # Copies are removed from the narrow mapped rows, not from whole line bodies.
+    return frame.with_df(C.once_per_line(frame.df.select(*READING_COLUMNS))).distinct_errors()
 
 
 def feed_mapped_table_load(spark: SparkSession, tables: str, table: str | None = None,
@@ -174,15 +177,17 @@ def feed_relationalize_load(spark: SparkSession, tables: str, stage_threshold: i
     Unparsable lines are quarantined with their reason; every table of the
     collection is written under its own name; the root table is returned.
     """
-    lines = C.with_parsed_record(C.once_per_line(C.lines_of_format(spark, tables, "json")))
+    lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json"))
     frame = Frame(lines, "feed", key="line_id").check(
-        "parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")), record=F.col("body"))
+        "parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")),
+        record=F.col("body")).distinct_errors()
     frame.assert_error_threshold(stage_threshold, total_threshold)
     parsed = cut_lineage(frame.df.select("line_id", "source_id", "rec"), spark, "feed-parsed")
     out = work_path(spark, "feed-tables")
     tables_out = relationalized_tables(parsed)
     for name, table in tables_out.items():
-        table.write.parquet(f"{out}/{name}")
+        # Copies of a line give identical rows in every table.
+        C.once_per_line(table).write.parquet(f"{out}/{name}")
     frame.errors().select(F.col("key").cast("bigint").alias("line_id"),
                           F.col("message").alias("reason"), "record") \
         .write.parquet(f"{out}/quarantine")
@@ -205,7 +210,7 @@ def filter_records_callback(spark: SparkSession, tables: str) -> DataFrame:
 
     Key, value and type errors drop a record silently.
     """
-    recs = C.json_records(spark, tables).select("line_id", "body")
+    recs = C.once_per_line(C.json_records(spark, tables).select("line_id", "body"))
     kept, _ = records.filter_records(recs, _reading_above_20, keep=["line_id", "body"],
                                      json_column="body")
     parsed = C.with_record(kept)
@@ -230,7 +235,7 @@ MAP_RESULT_SCHEMA = StructType([StructField("event_id", StringType()),
 
 def map_records_callback(spark: SparkSession, tables: str) -> DataFrame:
     """Each record replaced by ``{event_id, float(reading)}``; failures become error records."""
-    recs = C.json_records(spark, tables).select("line_id", "body")
+    recs = C.once_per_line(C.json_records(spark, tables).select("line_id", "body"))
     tagged = records.tag_map(recs, _event_and_value, MAP_RESULT_SCHEMA, keep=["line_id"],
                              json_column="body")
     return tagged.select("line_id", "event_id", "value", F.col("_is_error").alias("is_error"))
@@ -302,8 +307,8 @@ FROM feed_lines GROUP BY file_path
 
 def _feed_stream(spark: SparkSession, tables: str) -> DataFrame:
     lines = C.lines(spark, tables)
-    return micro_batch.read_stream(spark, tables, "parquet", lines.schema,
-                                   {"pathGlobFilter": "feed_lines.parquet"})
+    return micro_batch.read_stream_files(spark, f"{tables.rstrip('/')}/feed_lines.parquet", "parquet",
+                                         lines.schema)
 
 
 def stream_ingest_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -413,8 +418,8 @@ def apply_mapping_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The declarative record_changes mapping applied to a stream, drained to a table."""
     from driftwood.plans.sync import MAPPINGS
     changes = read_table(spark, tables, "record_changes")
-    stream = micro_batch.read_stream(spark, tables, "parquet", changes.schema,
-                                     {"pathGlobFilter": "record_changes.parquet"})
+    stream = micro_batch.read_stream_files(spark, f"{tables.rstrip('/')}/record_changes.parquet",
+                                           "parquet", changes.schema)
     mapped = fields.apply_mapping(stream, MAPPINGS)
     root = work_path(spark, "mapping-stream")
     query = (mapped.writeStream.format("parquet").option("path", f"{root}/out")

@@ -32,6 +32,18 @@ def read_stream(spark: SparkSession, path: str, fmt: str, schema, options: dict
     return reader.load(path)
 
 
+def read_stream_files(spark: SparkSession, path: str, fmt: str, schema,
+                      options: dict | None = None) -> DataFrame:
+    """A streaming frame over a table stored at ``path``: a folder of files,
+    or a single file (then its folder is watched for that name only)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return read_stream(spark, path, fmt, schema, options)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return read_stream(spark, folder, fmt, schema, {**(options or {}), "pathGlobFilter": name})
+
+
 def read_stream_table(spark: SparkSession, table: str) -> DataFrame:
     """A streaming frame over a catalog table's new data."""
     return spark.readStream.table(table)
