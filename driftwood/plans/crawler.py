@@ -119,4 +119,4 @@ def crawl(spark: SparkSession, lines: DataFrame, versions: DataFrame, target: st
 
 def crawl_feed_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Crawl the landing folders of the feed against the catalog's tables."""
-    return crawl(spark, C.lines(spark, tables), read_table(spark, tables, "catalog_versions"))
+    return crawl(spark, C.lines(spark, tables, spread=True), read_table(spark, tables, "catalog_versions"))

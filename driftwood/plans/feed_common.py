@@ -76,7 +76,7 @@ def json_records(spark: SparkSession, tables: str) -> DataFrame:
     line bodies.  The parse is fenced off (:func:`J.with_parsed_object`) to
     keep filters on ``rec`` from parsing again.
     """
-    parsed = with_parsed_record(lines_of_format(spark, tables, "json"))
+    parsed = with_parsed_record(lines_of_format(spark, tables, "json", spread=True))
     return parsed.where(F.col("rec").isNotNull())
 
 

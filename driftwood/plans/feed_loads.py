@@ -40,7 +40,7 @@ def feed_frame(spark: SparkSession, tables: str) -> Frame:
     A line fails 'parse' when its body is not one JSON object and
     'event_time' when its ts is neither ISO-8601 text nor a JSON integer.
     """
-    lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json"))
+    lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json", spread=True))
     frame = Frame(lines, "feed", key="line_id")
     frame = frame.check("parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")),
                         record=F.col("body"))
@@ -99,7 +99,7 @@ def mapped_readings(spark: SparkSession, tables: str) -> Frame:
 
     Lines that do not parse or have no event time are rejected.
     """
-    lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json"))
+    lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json", spread=True))
     frame = Frame(lines, "readings", key="line_id").check(
         "parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")), record=F.col("body"))
     cols = C.event_columns(F.col("rec"), case_insensitive=True)
@@ -177,7 +177,7 @@ def feed_relationalize_load(spark: SparkSession, tables: str, stage_threshold: i
     Unparsable lines are quarantined with their reason; every table of the
     collection is written under its own name; the root table is returned.
     """
-    lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json"))
+    lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json", spread=True))
     frame = Frame(lines, "feed", key="line_id").check(
         "parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")),
         record=F.col("body")).distinct_errors()
