@@ -16,6 +16,7 @@ def spark():
     session = build_session(
         app="driftwood-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoint,
+              "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp"),
               "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
