@@ -198,6 +198,16 @@ def resolve_path(schema: StructType, path: str, case_sensitive: bool = True) ->
     return resolved
 
 
+def path_type(schema: StructType, names: list[str]) -> DataType:
+    """The data type at a resolved path of struct field names."""
+    dtype: DataType = schema
+    for name in names:
+        while isinstance(dtype, ArrayType):
+            dtype = dtype.elementType
+        dtype = dtype[name].dataType
+    return dtype
+
+
 def path_column(names: list[str]) -> Column:
     """A column for a resolved path of struct field names."""
     col = F.col(quote(names[0]))

@@ -82,30 +82,70 @@ def apply_mapping(df: DataFrame, mappings: list[tuple], case_sensitive: bool = F
     structs; columns come out in mapping order and unmapped fields are
     dropped.  A missing source gives null, and a value that does not convert
     gives null (``try_cast``).  Source names match case-insensitively unless
-    asked otherwise.
+    asked otherwise.  On a choice column (a struct of ``__choice_<type>``
+    members) a 4-item mapping's source type picks the member.
     """
+    from pyspark.sql.types import _parse_datatype_string
+
+    from driftwood.operators.choice import CHOICE_PREFIX, choice_members
+
     targets: list[tuple[str, Column]] = []
     for mapping in mappings:
-        if len(mapping) == 2:
-            source, target = mapping
-            target_type = None
-        elif len(mapping) == 3:
-            source, target, target_type = mapping
-        elif len(mapping) == 4:
-            source, _, target, target_type = mapping
-        else:
-            raise ValueError(f"a mapping has 2, 3 or 4 items, got {mapping!r}")
+        source, target, target_type = _mapping_parts(mapping)
         names = P.resolve_path(df.schema, source, case_sensitive=case_sensitive)
         if names is None:
             value = F.lit(None).cast(spark_type(target_type) if target_type else "string")
         else:
             value = P.path_column(names)
+            members = choice_members(P.path_type(df.schema, names))
+            if members is not None and len(mapping) == 4:
+                # On a choice column the declared source type picks the member.
+                member = _parse_datatype_string(spark_type(mapping[1])).typeName()
+                value = value.getField(CHOICE_PREFIX + member) if member in members else F.lit(None)
             if target_type:
                 value = value.try_cast(spark_type(target_type))
         targets.append((target, value))
     return df.select(*P.nest_columns(targets))
 
 
+def _mapping_parts(mapping: tuple) -> tuple[str, str, str | None]:
+    if len(mapping) == 2:
+        return mapping[0], mapping[1], None
+    if len(mapping) == 3:
+        return mapping[0], mapping[1], mapping[2]
+    if len(mapping) == 4:
+        return mapping[0], mapping[2], mapping[3]
+    raise ValueError(f"a mapping has 2, 3 or 4 items, got {mapping!r}")
+
+
+def cast_failures(df: DataFrame, mappings: list[tuple], case_sensitive: bool = False) -> Column:
+    """Why a row does not fit the mappings' target types, or null when it does.
+
+    A row fails when a present, non-null source value does not convert to
+    its target type; a missing source never fails.
+    """
+    failed = []
+    for mapping in mappings:
+        source, target, target_type = _mapping_parts(mapping)
+        names = P.resolve_path(df.schema, source, case_sensitive=case_sensitive)
+        if names is None or target_type is None:
+            continue
+        value = P.path_column(names)
+        bad = value.isNotNull() & value.try_cast(spark_type(target_type)).isNull()
+        failed.append(F.when(bad, F.lit(f"{source} is not {target_type}")))
+    if not failed:
+        return F.lit(None).cast("string")
+    return F.nullif(F.concat_ws("; ", *failed), F.lit(""))
+
+
+def apply_mapping_strict(frame, mappings: list[tuple], case_sensitive: bool = False,
+                         info: str = ""):
+    """:func:`apply_mapping` on a :class:`~driftwood.frame.Frame`, sending rows
+    whose values do not convert to the error records of step 'apply_mapping'."""
+    checked = frame.check("apply_mapping", cast_failures(frame.df, mappings, case_sensitive), info)
+    return checked.with_df(apply_mapping(checked.df, mappings, case_sensitive))
+
+
 COMPARATORS = {
     ">": lambda c, v: c > v,
     "<": lambda c, v: c < v,

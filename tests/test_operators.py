@@ -467,3 +467,20 @@ def test_merge_types_is_associative_up_to_field_order():
         assert canonical(left) == canonical(right)
 
     check()
+
+
+def test_apply_mapping_strict_sets_unconvertible_rows_aside(spark):
+    df = spark.createDataFrame([(1, "10"), (2, "x"), (3, None)], "id long, n string")
+    mappings = [("id", "long", "id", "long"), ("n", "string", "n", "int")]
+    frame = fields.apply_mapping_strict(Frame(df, "f", key="id"), mappings)
+    assert rows(frame.df, "id", "n") == [(1, 10), (3, None)]
+    errors = frame.errors().collect()
+    assert [(e["key"], e["step"]) for e in errors] == [("2", "apply_mapping")]
+
+
+def test_apply_mapping_picks_choice_member_by_source_type(spark):
+    a = spark.createDataFrame([(1, 10)], "id long, v long")
+    b = spark.createDataFrame([(2, "x")], "id long, v string")
+    both = relational.union_conformed(a, b)
+    out = fields.apply_mapping(both, [("id", "long", "id", "long"), ("v", "string", "v", "string")])
+    assert rows(out, "id", "v") == [(1, None), (2, "x")]
