@@ -484,3 +484,13 @@ def test_apply_mapping_picks_choice_member_by_source_type(spark):
     both = relational.union_conformed(a, b)
     out = fields.apply_mapping(both, [("id", "long", "id", "long"), ("v", "string", "v", "string")])
     assert rows(out, "id", "v") == [(1, None), (2, "x")]
+
+
+def test_global_bundle_is_split_into_buckets(spark):
+    df = spark.range(250).selectExpr("id AS creationTime", "cast(id AS string) AS location")
+    packed = nested.nest_rows(df, None, ["creationTime", "location"], ["creationTime"],
+                              entity_type="partition", max_items=100)
+    sizes = sorted(r["n_items"] for r in packed.collect())
+    assert sum(sizes) == 250 and len(sizes) == 3
+    item_schema = StructType([StructField("creationTime", LongType()), StructField("location", StringType())])
+    assert nested.unpack_by_type(packed, "partition", item_schema).count() == 250
