@@ -174,18 +174,21 @@ def feed_relationalize_load(spark: SparkSession, tables: str, stage_threshold: i
                             total_threshold: int = 0) -> DataFrame:
     """Load the JSON feed as a root table plus tags and metrics child tables.
 
-    Unparsable lines are quarantined with their reason; every table of the
-    collection is written under its own name; the root table is returned.
+    Lines are parsed once and that result is written to the checkpoint
+    folder; the thresholds, the quarantine of unparsable lines (with their
+    reason) and every table of the collection (each under its own name) are
+    all taken from it.  The root table is returned.
     """
     lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json", spread=True))
-    frame = Frame(lines, "feed", key="line_id").check(
+    staged = cut_lineage(lines.select(
+        "line_id", "source_id", "rec",
+        F.when(F.col("rec").isNull(), F.col("body")).alias("bad_body")), spark, "feed-parsed")
+    frame = Frame(staged, "feed", key="line_id").check(
         "parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")),
-        record=F.col("body")).distinct_errors()
+        record=F.col("bad_body")).distinct_errors()
     frame.assert_error_threshold(stage_threshold, total_threshold)
-    parsed = cut_lineage(frame.df.select("line_id", "source_id", "rec"), spark, "feed-parsed")
     out = work_path(spark, "feed-tables")
-    tables_out = relationalized_tables(parsed)
-    for name, table in tables_out.items():
+    for name, table in relationalized_tables(frame.df).items():
         # Copies of a line give identical rows in every table.
         C.once_per_line(table).write.parquet(f"{out}/{name}")
     frame.errors().select(F.col("key").cast("bigint").alias("line_id"),
