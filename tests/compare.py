@@ -26,7 +26,12 @@ def duckdb_rows(sql: str, tables: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(value):
+def _norm(value, naive_is_local: bool = False):
+    """A comparable form of a value; timestamps become naive UTC text.
+
+    Spark hands out naive datetimes in the Python process's local time zone,
+    DuckDB hands out zone-aware ones (or naive UTC ones).
+    """
     if value is None:
         return None
     if isinstance(value, float):
@@ -36,17 +41,17 @@ def _norm(value):
     if isinstance(value, decimal.Decimal):
         return round(float(value), 6)
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
+        if value.tzinfo is not None or naive_is_local:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
     if hasattr(value, "asDict"):
-        return tuple((k, _norm(v)) for k, v in value.asDict(recursive=False).items())
+        return tuple((k, _norm(v, naive_is_local)) for k, v in value.asDict(recursive=False).items())
     if isinstance(value, dict):
-        return tuple((k, _norm(v)) for k, v in value.items())
+        return tuple((k, _norm(v, naive_is_local)) for k, v in value.items())
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
+        return tuple(_norm(v, naive_is_local) for v in value)
     return value
 
 
@@ -59,7 +64,7 @@ def assert_same(df, sql: str, tables: str) -> int:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, tables)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
-    left = Counter(tuple(_norm(v) for v in r) for r in s_rows)
+    left = Counter(tuple(_norm(v, naive_is_local=True) for v in r) for r in s_rows)
     right = Counter(tuple(_norm(v) for v in r) for r in d_rows)
     if left != right:
         only_s = list((left - right).elements())[:5]
