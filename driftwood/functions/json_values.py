@@ -160,11 +160,13 @@ def iso_or_epoch_millis(value: Column) -> Column:
 def iso_timestamp(text: Column) -> Column:
     """ISO-8601 date-time text as a timestamp; null for any other text.
 
-    Text without a zone is read as UTC (the session zone).
+    Text without a zone is read as UTC, whatever the session's zone.
     """
+    has_zone = text.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(
         text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"),
-        text.try_cast("timestamp"),
+        zoned.try_cast("timestamp"),
     )
 
 

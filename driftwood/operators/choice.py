@@ -24,6 +24,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType,
                                StructType, TimestampType)
 
 from driftwood.functions import json_values as J
+from driftwood.functions.times import utc_date
 
 KINDS = ["null", "boolean", "long", "double", "string", "struct", "array"]
 
@@ -40,7 +41,7 @@ def resolve_cast(value: Column, dtype: DataType | str) -> Column:
     if isinstance(dtype, TimestampType):
         return J.iso_or_epoch_millis(value)
     if isinstance(dtype, DateType):
-        return F.to_date(J.iso_or_epoch_millis(value))
+        return utc_date(J.iso_or_epoch_millis(value))
     if isinstance(dtype, BooleanType):
         text = F.lower(F.trim(J.as_string(value)))
         return F.coalesce(J.as_boolean(value),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions import paths as P
+from driftwood.functions.times import utc_format
 
 # Type names accepted in mappings, as written by users, and their Spark SQL spelling.
 TYPE_ALIASES = {
@@ -205,4 +206,4 @@ def add_ingestion_time_columns(df: DataFrame, time_column: str | Column | None =
     ts = F.current_timestamp() if time_column is None else (
         F.col(time_column) if isinstance(time_column, str) else time_column)
     parts = GRANULARITY_PARTS[: order.index(granularity) + 1]
-    return df.withColumns({name: F.date_format(ts, pattern) for name, pattern in parts})
+    return df.withColumns({name: utc_format(ts, pattern) for name, pattern in parts})

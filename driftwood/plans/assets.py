@@ -20,6 +20,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.functions import times as T
 from driftwood.functions.object_keys import (destination_key, download_url,
                                              epoch_seconds, key_from_marker)
 from driftwood.operators import objects
@@ -61,7 +62,7 @@ def pending_assets_window(spark: SparkSession, tables: str, run_day: dt.date = R
     """Pending assets of the two-day window with creation day and epoch seconds."""
     window = pending_window(_assets(spark, tables), run_day)
     return window.select("id", "video_file", "created_date",
-                         F.to_date("created_date").alias("created_day"),
+                         T.utc_date(F.col("created_date")).alias("created_day"),
                          epoch_seconds(F.col("created_date")).alias("int_date"))
 
 
@@ -222,7 +223,7 @@ def asset_copy_backlog(spark: SparkSession, tables: str, marker: str = MARKER) -
     found = _listing(spark, tables).select(F.col("path").alias("src_key"),
                                            F.lit(True).alias("_exists"))
     joined = keyed.join(found, "src_key", "left")
-    return joined.groupBy(F.to_date("created_date").alias("created_day")).agg(
+    return joined.groupBy(T.utc_date(F.col("created_date")).alias("created_day")).agg(
         F.count(F.lit(1)).alias("pending"),
         F.count_if(F.col("src_key").isNull()).alias("bad_key"),
         F.count_if(F.col("_exists").isNotNull()).alias("with_object"))

@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from driftwood.frame import Frame
 from driftwood.functions import json_values as J
+from driftwood.functions import times as T
 from driftwood.operators import fields, records, relational
 from driftwood.plans import feed_common as C
 from driftwood.plans.feed_json import relationalized_tables
@@ -139,7 +140,7 @@ WHERE event_time IS NOT NULL
 def hourly_readings_per_source(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly count, mean, minimum and maximum of readings per source by event time."""
     rows = mapped_readings(spark, tables).df.where(F.col("reading").isNotNull())
-    return rows.groupBy("source_id", F.date_trunc("hour", "event_time").alias("event_hour")).agg(
+    return rows.groupBy("source_id", T.utc_trunc("hour", F.col("event_time")).alias("event_hour")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("avg_reading"),
         F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading"))
 
@@ -255,7 +256,7 @@ def spigot_sample(spark: SparkSession, tables: str, prob: float = SAMPLE_PROBABI
 
 def write_partitioned_files(spark: SparkSession, tables: str) -> DataFrame:
     """feed_lines written as Parquet partitioned by received day, read back."""
-    lines = C.lines(spark, tables).withColumn("received_day", F.date_format("received_at", "yyyy-MM-dd"))
+    lines = C.lines(spark, tables).withColumn("received_day", T.utc_format(F.col("received_at"), "yyyy-MM-dd"))
     path = work_path(spark, "feed-by-day")
     files.write_files(lines, path, "parquet", partition_by=["received_day"], mode="append")
     return files.read_partitioned(spark, path, lines.schema)

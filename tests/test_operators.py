@@ -494,3 +494,28 @@ def test_global_bundle_is_split_into_buckets(spark):
     assert sum(sizes) == 250 and len(sizes) == 3
     item_schema = StructType([StructField("creationTime", LongType()), StructField("location", StringType())])
     assert nested.unpack_by_type(packed, "partition", item_schema).count() == 250
+
+
+def test_utc_parts_do_not_depend_on_session_zone(spark):
+    import datetime as dt
+    from driftwood.functions import times
+    # Instants around a daylight-saving change in New York, given in UTC.
+    instants = [dt.datetime(2025, 3, 9, 2, 9, tzinfo=dt.timezone.utc),
+                dt.datetime(2025, 3, 9, 7, 30, tzinfo=dt.timezone.utc),
+                dt.datetime(2024, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(instants)], "id int, ts timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select("id", times.utc_date(F.col("ts")).alias("d"),
+                        times.utc_format(F.col("ts"), "HH").alias("h"),
+                        times.utc_format(F.col("ts"), "yyyy-MM-dd").alias("day"),
+                        F.unix_micros(times.utc_trunc("hour", F.col("ts"))).alias("hour_micros"),
+                        ).orderBy("id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [(str(r["d"]), r["h"], r["day"]) for r in got] == [
+        ("2025-03-09", "02", "2025-03-09"), ("2025-03-09", "07", "2025-03-09"),
+        ("2024-12-31", "23", "2024-12-31")]
+    expected = [int(t.replace(minute=0, second=0).timestamp()) * 1_000_000 for t in instants]
+    assert [r["hour_micros"] for r in got] == expected
