@@ -118,6 +118,7 @@ class Frame:
         joined = order.join(counts, "step", "left").select(
             "position", "step", F.coalesce("errors", F.lit(0)).alias("errors"))
         from pyspark.sql import Window
+        # One row per step, so an unpartitioned window costs nothing.
         running = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
         return joined.withColumn("total", F.sum("errors").over(running)).select(
             "step", "errors", "total")
