@@ -45,6 +45,9 @@ def path_kinds(df: DataFrame, record_id: str, value: str) -> tuple[DataFrame, li
             .otherwise(F.concat_ws(".", F.col("_path"), F.col("key"))).alias("_path"),
             F.col("value").alias("_v"),
         ).withColumn("_kind", J.kind(F.col("_v")))
+        # Only containers are walked further, so only they keep their value.
+        named = named.withColumn(
+            "_v", F.when(F.col("_kind").isin("struct", "array"), F.col("_v")))
         named = named.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(named)
         levels.append(named.select("_rid", "_path", "_kind"))
