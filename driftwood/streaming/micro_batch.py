@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 RETRY_WAITS = (1, 2, 5)
 DEFAULT_RETRIES = 3
 MAX_RETRIES = 100
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, path: str, fmt: str, schema, options: dict | None = None) -> DataFrame:
@@ -76,15 +77,23 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
         writer = writer.trigger(processingTime=trigger_interval)
     if state_partitions is None:
         return writer.start()
-    # The number of state partitions is fixed in the checkpoint when the
-    # query first starts; the session setting is restored right after.
+    # The number of state partitions and the state store are fixed in the
+    # checkpoint when the query first starts; session settings are restored
+    # right after.  RocksDB keeps large state on local disk, not in memory.
     spark = stream.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions),
+                "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_with_retries(start: Callable[[], object], retries: int = DEFAULT_RETRIES,
