@@ -366,3 +366,33 @@ DROP_NULL_FIELDS_SQL = f"""{_INFER_CTES}
 SELECT path FROM kinds GROUP BY path
 HAVING bool_and(type = 'null') AND NOT ends_with(path, '[]')
 """
+
+
+def schema_conflicts_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landing source, the top-level fields seen with more than one non-null
+    JSON type, with how many lines hold each type (null included).
+
+    Tells which resolving action each source needs; one pass over the
+    records' top-level fields, copies removed on the narrow rows.
+    """
+    recs = _records(spark, tables).select("line_id", "source_id", "rec")
+    exploded = spark.tvf.variant_explode(F.col("rec").outer())
+    fields = C.once_per_line(recs.lateralJoin(exploded).select(
+        "line_id", "source_id", F.col("key").alias("path"), J.kind(F.col("value")).alias("type")))
+    multi = (fields.where(F.col("type") != "null").groupBy("source_id", "path")
+             .agg(F.count_distinct("type").alias("kinds")).where(F.col("kinds") > 1))
+    return (fields.join(multi, ["source_id", "path"], "left_semi")
+            .groupBy("source_id", "path", "type").agg(F.count(F.lit(1)).alias("lines")))
+
+
+_FIELD_BY_KEY = "json_extract(j, '$.\"' || k || '\"')"
+
+SCHEMA_CONFLICTS_BY_SOURCE_SQL = f"""
+{_RECS},
+f AS (SELECT DISTINCT line_id, source_id, k AS path, {_kind_sql(_FIELD_BY_KEY)} AS type
+      FROM recs, (SELECT unnest(json_keys(j)) AS k)),
+m AS (SELECT source_id, path FROM f WHERE type <> 'null' GROUP BY ALL
+      HAVING count(DISTINCT type) > 1)
+SELECT f.source_id, f.path, f.type, count(*) AS lines
+FROM f JOIN m ON f.source_id = m.source_id AND f.path = m.path GROUP BY ALL
+"""
