@@ -64,7 +64,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
+def find_words(texts: pa.Array, lower: bool = False, separators: bytes = WHITE_SPACE) -> Words:
     """Find the words of every text; ``lower`` turns A-Z into a-z first."""
     data, offsets = text_bytes(texts)
     if lower:
@@ -72,7 +72,7 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
         fold[ord("A"):ord("Z") + 1] += 32
         data = fold[data]
     is_word = np.ones(256, bool)
-    is_word[list(WHITE_SPACE)] = False
+    is_word[list(separators)] = False
     inside = is_word[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
