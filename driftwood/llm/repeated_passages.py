@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.llm.packed_rows import pack_by_key, unpack
 from driftwood.llm.words import find_words, ngram_hashes, text_blocks, word_hashes
 from driftwood.session import read_table, ship_code_with_tasks
 
@@ -36,18 +37,6 @@ GROUPS_PER_PARTITION = 3
 PACKED = "windows binary, docs binary, firsts binary, groups binary"
 
 
-def _pack(keys: np.ndarray, name: str, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per distinct key with the columns' values as bytes; rows are sorted by key."""
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    ends = np.append(starts[1:], len(keys))
-    packed = [pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for values in columns.values()]
-    return pa.RecordBatch.from_arrays([pa.array(keys[starts], pa.int32()), *packed], [name, *columns])
-
-
-def _unpack(table: pa.Table, name: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-
 def _windows(shards: int):
     """Every distinct (window, document) of a block, with the block's first document that
     holds the window.  Windows already known to recur need not meet others by hash."""
@@ -65,15 +54,15 @@ def _windows(shards: int):
             windows, docs, firsts, groups = windows[kept], docs[kept], firsts[kept], groups[kept]
             shard = np.where(docs > firsts, groups, windows >> np.uint64(33)).astype(np.int64) % shards
             order = np.argsort(shard, kind="stable")
-            yield _pack(shard[order], "shard", {"windows": windows[order], "docs": docs[order],
+            yield pack_by_key(shard[order], "shard", {"windows": windows[order], "docs": docs[order],
                                                 "firsts": firsts[order], "groups": groups[order]})
     return find
 
 
 def _confirm(found: pa.Table) -> pa.Table:
     """Windows that a smaller document holds too, one carrier for each group of documents."""
-    windows, docs = _unpack(found, "windows", "<u8"), _unpack(found, "docs", "<i8")
-    firsts, groups = _unpack(found, "firsts", "<i8"), _unpack(found, "groups", "<i4")
+    windows, docs = unpack(found, "windows", "<u8"), unpack(found, "docs", "<i8")
+    firsts, groups = unpack(found, "firsts", "<i8"), unpack(found, "groups", "<i4")
     order = np.lexsort((firsts, windows))
     starts = np.diff(windows[order], prepend=~windows[order][:1]) != 0
     first = firsts[order][np.maximum.accumulate(np.where(starts, np.arange(len(order)), 0))]
@@ -84,7 +73,7 @@ def _confirm(found: pa.Table) -> pa.Table:
     once = (np.diff(windows[order], prepend=~windows[order][:1]) != 0) | (np.diff(groups[order], prepend=-1) != 0)
     order, first = order[once], first[once]
     order, first = (values[np.lexsort((docs[order], groups[order]))] for values in (order, first))
-    batch = _pack(groups[order], "group", {"windows": windows[order], "docs": docs[order], "firsts": first})
+    batch = pack_by_key(groups[order], "group", {"windows": windows[order], "docs": docs[order], "firsts": first})
     return pa.Table.from_batches([batch])
 
 
@@ -122,7 +111,7 @@ def _automata(texts: dict[int, list[str]], passages: pa.Table) -> Iterator[_Phra
     """Compile a group's passages, cut from the documents that carry them."""
     if not passages.num_rows:
         return
-    windows, docs, firsts = (_unpack(passages, name, kind) for name, kind in
+    windows, docs, firsts = (unpack(passages, name, kind) for name, kind in
                              (("windows", "<u8"), ("docs", "<i8"), ("firsts", "<i8")))
     order = np.lexsort((windows, docs))
     windows, docs, firsts = windows[order], docs[order], firsts[order]
