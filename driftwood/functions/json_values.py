@@ -8,8 +8,7 @@ JSON kind.  All functions return ``Column`` expressions; nothing leaves the
 JVM and the work stays inside whole-stage code generation.
 
 JSON kinds used throughout: ``null``, ``boolean``, ``long`` (an integer with
-no fraction or exponent that fits 64 bits), ``double`` (any other number,
-``20.0`` included), ``string``,
+no fraction or exponent), ``double`` (any other number, ``20.0`` included), ``string``,
 ``struct`` (an object) and ``array``.  A missing field has no kind (SQL null).
 """
 
@@ -21,6 +20,12 @@ from pyspark.sql import functions as F
 # Characters JSON allows around a value.
 JSON_SPACE = " \t\r\n"
 
+# Stands behind a parsed text to show that the text held one value only.
+END_MARK = "end of text"
+
+# Milliseconds of the years 1 to 9999, the range of timestamps.
+EPOCH_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+
 # A decimal number written as text, optionally signed, with optional exponent.
 NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -38,14 +43,15 @@ def _strip(text: Column) -> Column:
 def parse_object(text: Column | str) -> Column:
     """The text parsed as a variant when it is exactly one JSON object, else null.
 
-    Spark's parser stops after the first complete value, so text with
-    trailing content is rejected by requiring the stripped text to start with
-    ``{`` and end with ``}``; arrays, scalars, empty and truncated text give null.
+    Spark's parser stops after the first complete value and ignores what follows,
+    so the text is parsed as the first element of an array that a mark closes: a
+    second value or junk behind the object leaves the mark out of its place.
+    Arrays, scalars, empty and truncated text give null.
     """
     text = _c(text)
-    stripped = _strip(text)
-    looks_like_object = stripped.startswith("{") & stripped.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(text))
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    closed = F.try_variant_get(framed, "$[1]", "string") == END_MARK
+    return F.when(_strip(text).startswith("{") & closed, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def with_fenced(df, into: str, value: Column):
@@ -104,7 +110,9 @@ def kind(value: Column) -> Column:
     so the value is referenced a single time.
     """
     lookup = F.create_map(*[F.lit(x) for pair in _KIND_OF_SCHEMA.items() for x in pair])
-    word = F.regexp_extract(F.schema_of_variant(value), r"^[A-Z]+", 0)
+    # An integer beyond 64 bits is a decimal without a fraction.
+    word = F.regexp_extract(F.regexp_replace(F.schema_of_variant(value), r"^DECIMAL\((19|[23]\d),0\)", "BIGINT"),
+                            r"^[A-Z]+", 0)
     return F.element_at(lookup, word)
 
 
@@ -127,6 +135,12 @@ def as_boolean(value: Column) -> Column:
     return F.when(kind(value) == "boolean", F.try_variant_get(value, "$", "boolean"))
 
 
+def as_text(value: Column) -> Column:
+    """Any value as text: strings as they are, numbers and booleans as written,
+    objects and arrays as JSON; null for a JSON null."""
+    return F.try_variant_get(value, "$", "string")
+
+
 def numeric_text(text: Column) -> Column:
     """Decimal text (spaces around it allowed) as double, else null."""
     stripped = F.trim(text)
@@ -153,10 +167,15 @@ def iso_or_epoch_millis(value: Column) -> Column:
     text = as_string(value)
     return F.coalesce(
         iso_timestamp(text),
-        F.timestamp_millis(as_long(value)),
+        epoch_millis(as_long(value)),
     )
 
 
+def epoch_millis(millis: Column) -> Column:
+    """Epoch milliseconds as a timestamp; null beyond the range of timestamps."""
+    return F.when(millis.between(*EPOCH_MILLIS), F.timestamp_millis(millis))
+
+
 def iso_timestamp(text: Column) -> Column:
     """ISO-8601 date-time text as a timestamp; null for any other text.
 
@@ -172,7 +191,7 @@ def iso_timestamp(text: Column) -> Column:
 
 def text_timestamp(text: Column) -> Column:
     """Delimited-field time: ISO-8601 text, or digits read as epoch milliseconds."""
-    return F.coalesce(iso_timestamp(text), F.timestamp_millis(digit_text(text)))
+    return F.coalesce(iso_timestamp(text), epoch_millis(digit_text(text)))
 
 
 def top_level_keys(value: Column) -> Column:

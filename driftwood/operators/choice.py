@@ -29,8 +29,11 @@ from driftwood.functions.times import utc_date
 KINDS = ["null", "boolean", "long", "double", "string", "struct", "array"]
 
 
-def resolve_cast(value: Column, dtype: DataType | str) -> Column:
-    """Convert a variant value of any kind to ``dtype``; what cannot convert is null."""
+def resolve_cast(value: Column, dtype: DataType | str, only_text: bool = False) -> Column:
+    """Convert a variant value of any kind to ``dtype``; what cannot convert is null.
+
+    As a string, any value gives its text; with ``only_text`` only JSON strings do.
+    """
     if isinstance(dtype, str):
         from pyspark.sql.types import _parse_datatype_string
         dtype = _parse_datatype_string(dtype)
@@ -47,14 +50,14 @@ def resolve_cast(value: Column, dtype: DataType | str) -> Column:
         return F.coalesce(J.as_boolean(value),
                           F.when(text == "true", True).when(text == "false", False))
     if isinstance(dtype, StringType):
-        return J.as_string(value)
+        return J.as_string(value) if only_text else J.as_text(value)
     if isinstance(dtype, StructType):
         is_object = J.kind(value) == "struct"
         return F.when(is_object, F.struct(*[
-            resolve_cast(J.field(value, f.name), f.dataType).alias(f.name) for f in dtype.fields]))
+            resolve_cast(J.field(value, f.name), f.dataType, only_text).alias(f.name) for f in dtype.fields]))
     if isinstance(dtype, ArrayType):
         items = F.try_variant_get(value, "$", "array<variant>")
-        return F.transform(items, lambda x: resolve_cast(x, dtype.elementType))
+        return F.transform(items, lambda x: resolve_cast(x, dtype.elementType, only_text))
     raise ValueError(f"cannot resolve to {dtype.simpleString()}")
 
 
@@ -114,9 +117,12 @@ def resolve(value: Column, action: str) -> Column:
 
 def resolve_match_catalog(df: DataFrame, value: str, table_schema: StructType,
                           keep: list[str] | None = None) -> DataFrame:
-    """Cast every field of a variant record to the type of the catalog column."""
+    """Cast every field of a variant record to the type of the catalog column.
+
+    Text columns take JSON strings only.
+    """
     v = F.col(value)
-    return df.select(*(keep or []), *[resolve_cast(J.field(v, f.name), f.dataType).alias(f.name)
+    return df.select(*(keep or []), *[resolve_cast(J.field(v, f.name), f.dataType, True).alias(f.name)
                                       for f in table_schema.fields])
 
 

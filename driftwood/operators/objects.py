@@ -4,7 +4,7 @@ Copies happen inside tasks (``mapInArrow``), one Arrow batch at a time,
 with ``pyarrow.fs`` so any store pyarrow can open (local, HDFS, S3, GCS)
 works.  Every manifest row yields one status row and a failure never stops
 the other rows.  Copies are safe to retry: a destination already holding
-the same number of bytes is done, and data goes to a temporary name that is
+the same bytes is done, and data goes to a temporary name that is
 renamed into place only when complete.  Objects the library did not write
 are never removed: selections for deletion become manifests.
 
@@ -24,6 +24,9 @@ from driftwood.session import ship_code_with_tasks
 
 STATUS_SCHEMA = "id bigint, status string, bytes bigint, error string"
 
+# Tasks that share one list of copies; each handles its files one after another.
+COPY_TASKS = 64
+
 ship_code_with_tasks()
 
 
@@ -55,12 +58,24 @@ def _copy(src_fs, src: str, dst_fs, dst: str) -> None:
     dst_fs.move(tmp, dst)
 
 
-def copy_objects(manifest: DataFrame, source_root: str, dest_root: str) -> DataFrame:
+def _same(src_fs, src: str, dst_fs, dst: str) -> bool:
+    """Whether both files exist and hold the same bytes."""
+    if _size(src_fs, src) != _size(dst_fs, dst):
+        return False
+    with src_fs.open_input_stream(src) as a, dst_fs.open_input_stream(dst) as b:
+        while chunk := a.read(8 << 20):
+            if chunk != b.read(8 << 20):
+                return False
+    return True
+
+
+def copy_objects(manifest: DataFrame, source_root: str, dest_root: str, tasks: int = COPY_TASKS) -> DataFrame:
     """Copy ``src_key`` under ``source_root`` to ``dest_key`` under ``dest_root``.
 
     Manifest columns: ``id``, ``src_key``, ``dest_key``.  Output per row:
     ``id``, ``status`` ('copied', 'missing' or 'failed'), ``bytes`` copied
-    and ``error``.
+    and ``error``.  The list is dealt to ``tasks`` tasks, however few splits it
+    comes in.  A destination that already holds the same bytes is left as it is.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         src_fs, src_base = _fs(source_root)
@@ -76,7 +91,7 @@ def copy_objects(manifest: DataFrame, source_root: str, dest_root: str) -> DataF
                     if size is None:
                         statuses.append("missing"); sizes.append(None); errors.append(None)
                         continue
-                    if _size(dst_fs, dst) != size:
+                    if not _same(src_fs, src, dst_fs, dst):
                         _copy(src_fs, src, dst_fs, dst)
                     statuses.append("copied"); sizes.append(size); errors.append(None)
                 except Exception as exc:
@@ -87,7 +102,7 @@ def copy_objects(manifest: DataFrame, source_root: str, dest_root: str) -> DataF
                  pa.array(sizes, pa.int64()), pa.array(errors, pa.string())],
                 names=["id", "status", "bytes", "error"])
 
-    return manifest.select("id", "src_key", "dest_key").mapInArrow(run, STATUS_SCHEMA)
+    return manifest.select("id", "src_key", "dest_key").repartition(tasks).mapInArrow(run, STATUS_SCHEMA)
 
 
 def deletion_manifest(manifest: DataFrame, root: str) -> DataFrame:
@@ -103,12 +118,12 @@ def deletion_manifest(manifest: DataFrame, root: str) -> DataFrame:
                            F.lit("planned").alias("status"), F.lit(None).cast("string").alias("error"))
 
 
-def copy_to_tier(manifest: DataFrame, root: str, dest_root: str) -> DataFrame:
+def copy_to_tier(manifest: DataFrame, root: str, dest_root: str, tasks: int = COPY_TASKS) -> DataFrame:
     """Copy ``path`` from under ``root`` to the same relative path under ``dest_root``.
 
     Used for storage-class transitions, where each class is a folder tree.
     The copy goes to a temporary name first and is renamed into place when
-    complete; a destination already holding the same number of bytes counts
+    complete; a destination already holding the same bytes counts
     as done, so retries are harmless.  The originals are left in place and
     listed for the lifecycle tooling with :func:`deletion_manifest`.
     Output: ``path``, ``status`` ('copied', 'missing' or 'failed'), ``error``.
@@ -127,7 +142,7 @@ def copy_to_tier(manifest: DataFrame, root: str, dest_root: str) -> DataFrame:
                     if size is None:
                         statuses.append("missing"); errors.append(None)
                         continue
-                    if _size(dst_fs, dst) != size:
+                    if not _same(src_fs, src, dst_fs, dst):
                         _copy(src_fs, src, dst_fs, dst)
                     statuses.append("copied"); errors.append(None)
                 except Exception as exc:
@@ -136,7 +151,7 @@ def copy_to_tier(manifest: DataFrame, root: str, dest_root: str) -> DataFrame:
                 [pa.array(paths, pa.string()), pa.array(statuses, pa.string()),
                  pa.array(errors, pa.string())], names=["path", "status", "error"])
 
-    return manifest.select("path").mapInArrow(run, "path string, status string, error string")
+    return manifest.select("path").repartition(tasks).mapInArrow(run, "path string, status string, error string")
 
 
 def write_manifests(results: DataFrame, manifest_path: str, ok_statuses: tuple[str, ...]) -> None:

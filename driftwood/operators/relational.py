@@ -2,8 +2,8 @@
 
 Joins are equality joins written with the DataFrame API so that Catalyst and
 adaptive execution choose the strategy (broadcast, shuffled hash or sort
-merge) and split skewed partitions at run time.  A side is only broadcast
-explicitly after its size has been checked (:func:`bounded_broadcast`).
+merge) and split skewed partitions at run time.  Spark broadcasts a side only
+when its size in bytes is known to be small.
 """
 
 from __future__ import annotations
@@ -12,17 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions import paths as P
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned unchanged and the planner shuffles both sides instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+from driftwood.operators.choice import CHOICE_PREFIX
 
 
 def _key_condition(left: DataFrame, right: DataFrame, keys_left: list[str],
@@ -115,11 +105,6 @@ def rows_at_max(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return joined.where(F.col(value) == F.col("_best")).drop("_best")
 
 
-def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` that do not occur in ``right``."""
-    return left.subtract(right)
-
-
 def union_conformed(left: DataFrame, right: DataFrame) -> DataFrame:
     """Union-all by name where a column's types may differ between the sides.
 
@@ -128,29 +113,17 @@ def union_conformed(left: DataFrame, right: DataFrame) -> DataFrame:
     member per side's type, the other member null.  Columns missing on one
     side are null there.
     """
-    from driftwood.operators.schema import merge_types
-
-    lt = {f.name: f.dataType for f in left.schema.fields}
-    rt = {f.name: f.dataType for f in right.schema.fields}
-    names = list(lt) + [n for n in rt if n not in lt]
-
-    def side(df: DataFrame, types: dict) -> DataFrame:
-        cols = []
-        for name in names:
-            merged = merge_types(lt.get(name, rt.get(name)), rt.get(name, lt.get(name)))
-            own = types.get(name)
-            value = F.col(P.quote(name)) if own is not None else F.lit(None)
-            if own is not None and own == merged:
-                cols.append(value.alias(name))
-            elif own is None:
-                cols.append(value.cast(merged).alias(name))
-            else:
-                from driftwood.operators.schema import CHOICE_PREFIX, _type_name
-                members = [(f.name, f.dataType) for f in merged.fields]
-                mine = CHOICE_PREFIX + _type_name(own)
-                cols.append(F.struct(*[
-                    (value.cast(t) if m == mine else F.lit(None).cast(t)).alias(m)
-                    for m, t in members]).alias(name))
-        return df.select(*cols)
-
-    return side(left, lt).unionByName(side(right, rt))
+    sides = [{f.name: f.dataType for f in df.schema.fields} for df in (left, right)]
+    clashing = [name for name, dtype in sides[0].items() if sides[1].get(name, dtype) != dtype]
+
+    def member(types: dict, name: str) -> str:
+        kind = types[name].typeName()
+        both = {side[name].typeName() for side in sides}
+        return CHOICE_PREFIX + (kind if len(both) == 2 else types[name].simpleString())
+
+    def conformed(df: DataFrame, own: dict) -> DataFrame:
+        choices = {name: F.struct(*[(F.col(P.quote(name)) if side is own else F.lit(None)).cast(side[name])
+                                    .alias(member(side, name)) for side in sides]) for name in clashing}
+        return df.withColumns(choices) if choices else df
+
+    return conformed(left, sides[0]).unionByName(conformed(right, sides[1]), allowMissingColumns=True)

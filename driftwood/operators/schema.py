@@ -1,89 +1,83 @@
 """Discovering the union of record shapes.
 
-For variant records the discovery walks every record level by level with
-``variant_explode``: each step turns the containers of the previous level
-into their children, emitting one ``(record, path, kind)`` row per node.
-Object fields add ``.name`` to the path and array elements add ``[]``.  No
-types are widened: a field that is an integer in one record and a fraction
-in another is reported with both kinds.  The walk stops when no container
-is left, so its number of steps is the depth of the deepest record.
-
-For typed frames, :func:`merge_types` merges Spark types by the same rule
-(no widening; conflicts become a choice of members).
+Every record is walked to its last container, however deep, and reduced to the
+distinct (path, JSON type) pairs it holds.  Tasks add those up before anything is
+shuffled, so the shuffle moves one row per pair and task, not per record.  Object
+fields add ``.name`` to the path and array elements add ``[]``.  No types are
+widened: a field that is an integer in one record and a fraction in another is
+reported with both.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DataType, MapType, NullType,
-                               StructField, StructType)
+from pyspark.sql.types import ArrayType, NullType, StructType
 
 from driftwood.functions import json_values as J
+from driftwood.session import ship_code_with_tasks
+
+JSON_TYPES = {type(None): "null", bool: "boolean", int: "long", float: "double", str: "string",
+              dict: "struct", list: "array"}
+
+
+def record_paths(text: str) -> set[tuple[tuple[str, ...], str]]:
+    """The distinct (steps, JSON type) pairs of one record; ``[]`` is the step to an element."""
+    # Only the types of numbers matter, so their values are not read.
+    found, open_values = set(), [((), json.loads(text, parse_int=lambda _: 0, parse_float=lambda _: 0.0))]
+    while open_values:
+        steps, value = open_values.pop()
+        for key, child in value.items() if isinstance(value, dict) else (("[]", item) for item in value):
+            path = (*steps, key)
+            found.add((path, JSON_TYPES[type(child)]))
+            if isinstance(child, (dict, list)):
+                open_values.append((path, child))
+    return found
+
 
-MAX_DEPTH = 64
+def joined(steps: tuple[str, ...]) -> str:
+    """``("metrics", "[]", "value")`` as ``metrics[].value``."""
+    return ".".join(steps).replace(".[]", "[]")
 
 
-def path_kinds(df: DataFrame, record_id: str, value: str) -> tuple[DataFrame, list[DataFrame]]:
-    """``(record_id, path, type)`` for every node of every record, duplicates removed.
+def discover(records: DataFrame, text: str) -> DataFrame:
+    """``steps``, ``type`` and ``records`` (how many hold it) over a column of JSON objects.
 
-    Each level is persisted while the next is derived from it; the persisted
-    levels are returned too so the caller can release them.
+    The texts must parse; rows are counted as they come, copies included.
     """
-    frontier = df.select(F.col(record_id).alias("_rid"), F.lit("").alias("_path"),
-                         F.col(value).alias("_v"))
-    levels = []
-    persisted = []
-    for _ in range(MAX_DEPTH):
-        exploded = df.sparkSession.tvf.variant_explode_outer(F.col("_v").outer())
-        children = frontier.lateralJoin(exploded).where(F.col("value").isNotNull())
-        named = children.select(
-            "_rid",
-            F.when(F.col("key").isNull(), F.concat(F.col("_path"), F.lit("[]")))
-            .when(F.col("_path") == "", F.col("key"))
-            .otherwise(F.concat_ws(".", F.col("_path"), F.col("key"))).alias("_path"),
-            F.col("value").alias("_v"),
-        ).withColumn("_kind", J.kind(F.col("_v")))
-        # Only containers are walked further, so only they keep their value.
-        named = named.withColumn(
-            "_v", F.when(F.col("_kind").isin("struct", "array"), F.col("_v")))
-        named = named.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(named)
-        levels.append(named.select("_rid", "_path", "_kind"))
-        frontier = named.where(F.col("_kind").isin("struct", "array")).select("_rid", "_path", "_v")
-        if frontier.isEmpty():
-            break
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    result = out.distinct().select(F.col("_rid").alias(record_id), F.col("_path").alias("path"),
-                                   F.col("_kind").alias("type"))
-    return result, persisted
-
-
-def top_level_kinds(df: DataFrame, record_id: str, value: str) -> DataFrame:
-    """``(record_id, path, type)`` for the top-level fields of every record (one pass)."""
-    exploded = df.sparkSession.tvf.variant_explode(F.col("_v").outer())
-    fields = df.select(F.col(record_id).alias("_rid"), F.col(value).alias("_v")).lateralJoin(exploded)
-    return fields.select(F.col("_rid").alias(record_id), F.col("key").alias("path"),
-                         J.kind(F.col("value")).alias("type")).distinct()
+    ship_code_with_tasks()
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter = Counter()
+        for batch in batches:
+            for value in batch.column(0).to_pylist():
+                total.update(record_paths(value))
+        valid = lambda key: key.encode("utf-8", "replace").decode()       # keys may hold half a surrogate pair
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([[valid(key) for key in steps] for steps, _ in total], pa.list_(pa.string())),
+             pa.array([kind for _, kind in total], pa.string()), pa.array(list(total.values()), pa.int64())],
+            ["steps", "type", "n"])
 
-def infer_paths(df: DataFrame, record_id: str, value: str) -> DataFrame:
-    """``(path, type, records)``: how many records hold each path with each type.
+    return (records.select(text).mapInArrow(count, "steps array<string>, type string, n long")
+            .groupBy("steps", "type").agg(F.sum("n").alias("records")))
 
-    The result is written once to shared storage, then the intermediate
-    levels are released.
-    """
-    from driftwood.session import cut_lineage
 
-    nodes, persisted = path_kinds(df, record_id, value)
-    counted = nodes.groupBy("path", "type").agg(F.count(F.lit(1)).alias("records"))
-    written = cut_lineage(counted, df.sparkSession, "inferred-paths")
-    for p in persisted:
-        p.unpersist()
-    return written
+def top_level_kinds(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct ``(keys..., path, type)`` of the top-level fields of variant records."""
+    exploded = df.sparkSession.tvf.variant_explode(F.col("_v").outer())
+    fields = df.select(*keys, F.col(value).alias("_v")).lateralJoin(exploded)
+    return fields.select(*keys, F.col("key").alias("path"), J.kind(F.col("value")).alias("type")).distinct()
+
+
+def infer_paths(records: DataFrame, text: str) -> DataFrame:
+    """``(path, type, records)``: how many records hold each path with each type."""
+    path = F.regexp_replace(F.array_join("steps", "."), r"\.\[\]", "[]")
+    return (discover(records, text).groupBy(path.alias("path"), "type").agg(F.sum("records").alias("records")))
 
 
 def null_only_paths(inferred: DataFrame) -> DataFrame:
@@ -116,64 +110,3 @@ def drop_null_fields(df: DataFrame) -> DataFrame:
     """Drop fields whose type is null; rows are never dropped."""
     from driftwood.functions import paths as P
     return P.drop_paths(df, null_typed_paths(df.schema))
-
-
-CHOICE_PREFIX = "__choice_"
-
-
-def _type_name(dtype: DataType) -> str:
-    return dtype.typeName()
-
-
-def _members(dtype: DataType) -> dict[str, DataType]:
-    if isinstance(dtype, StructType) and dtype.fields and all(
-            f.name.startswith(CHOICE_PREFIX) for f in dtype.fields):
-        return {f.name[len(CHOICE_PREFIX):]: f.dataType for f in dtype.fields}
-    return {_type_name(dtype): dtype}
-
-
-def _choice(members: dict[str, DataType]) -> DataType:
-    if len(members) == 1:
-        return next(iter(members.values()))
-    return StructType([StructField(CHOICE_PREFIX + k, v) for k, v in members.items()])
-
-
-def merge_types(left: DataType, right: DataType) -> DataType:
-    """Merge two types without widening.
-
-    Null merges into anything; structs merge by exact field name (left fields
-    first, then right-only ones); arrays and maps merge their element types;
-    decimals widen to hold both; other differing types become a choice, a
-    struct of ``__choice_<type>`` members.
-    """
-    if isinstance(left, NullType):
-        return right
-    if isinstance(right, NullType):
-        return left
-    lm, rm = _members(left), _members(right)
-    if len(lm) > 1 or len(rm) > 1 or set(lm) != set(rm):
-        merged = dict(lm)
-        for name, dtype in rm.items():
-            merged[name] = merge_types(merged[name], dtype) if name in merged else dtype
-        return _choice(merged)
-    if isinstance(left, StructType) and isinstance(right, StructType):
-        fields = []
-        right_by_name = {f.name: f for f in right.fields}
-        for f in left.fields:
-            if f.name in right_by_name:
-                fields.append(StructField(f.name, merge_types(f.dataType, right_by_name[f.name].dataType)))
-            else:
-                fields.append(f)
-        left_names = {f.name for f in left.fields}
-        fields.extend(f for f in right.fields if f.name not in left_names)
-        return StructType(fields)
-    if isinstance(left, ArrayType) and isinstance(right, ArrayType):
-        return ArrayType(merge_types(left.elementType, right.elementType))
-    if isinstance(left, MapType) and isinstance(right, MapType):
-        return MapType(left.keyType, merge_types(left.valueType, right.valueType))
-    from pyspark.sql.types import DecimalType
-    if isinstance(left, DecimalType) and isinstance(right, DecimalType):
-        scale = max(left.scale, right.scale)
-        digits = max(left.precision - left.scale, right.precision - right.scale)
-        return DecimalType(min(38, digits + scale), scale)
-    return left

@@ -15,12 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions import json_values as J
-from driftwood.operators.relational import bounded_broadcast
 from driftwood.session import read_table, spread_small_input
 
-# A source registry larger than this is joined with a shuffle instead of a broadcast.
-SOURCE_BROADCAST_ROWS = 100_000
-
 
 def lines(spark: SparkSession, tables: str, spread: bool = False) -> DataFrame:
     """The feed.  With ``spread``, an input arriving in fewer splits than
@@ -36,8 +32,7 @@ def sources(spark: SparkSession, tables: str) -> DataFrame:
 def lines_of_format(spark: SparkSession, tables: str, fmt: str, spread: bool = False) -> DataFrame:
     """Feed rows of sources with the given format, repeats kept."""
     ids = sources(spark, tables).where(F.col("format") == fmt).select("source_id")
-    return lines(spark, tables, spread).join(bounded_broadcast(ids, SOURCE_BROADCAST_ROWS),
-                                             "source_id", "left_semi")
+    return lines(spark, tables, spread).join(ids, "source_id", "left_semi")
 
 
 def once_per_line(df: DataFrame) -> DataFrame:

@@ -37,16 +37,6 @@ FROM parsed_all
 """
 
 
-def json_errors(spark: SparkSession, tables: str) -> DataFrame:
-    """Error records of JSON-source rows whose body is not one object, with the text."""
-    parsed = C.with_record(C.lines_of_format(spark, tables, "json"))
-    return parsed.where(F.col("rec").isNull()).select(
-        F.lit("parse").alias("step"), F.lit("").alias("info"),
-        F.when(F.col("body").isNull() | (F.col("body") == ""), "empty line")
-        .otherwise("not one JSON object").alias("message"), F.col("body").alias("record"),
-        "line_id")
-
-
 def count_valid_records(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, error rows and valid rows of the JSON feed, repeats counted."""
     parsed = C.with_record(C.lines_of_format(spark, tables, "json", spread=True))
@@ -108,9 +98,15 @@ def _records(spark: SparkSession, tables: str) -> DataFrame:
     return C.json_records(spark, tables)
 
 
+def _record_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Text of every line that is one JSON object, each line once."""
+    lines = C.once_per_line(C.lines_of_format(spark, tables, "json").select("line_id", "body"))
+    return lines.where(J.parse_object(F.col("body")).isNotNull())
+
+
 def infer_feed_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Every (path, JSON type) seen in the feed's records, with how many records hold it."""
-    return schema.infer_paths(_records(spark, tables), "line_id", "rec")
+    return schema.infer_paths(_record_texts(spark, tables), "body")
 
 
 def drop_null_fields(spark: SparkSession, tables: str) -> DataFrame:
@@ -199,11 +195,10 @@ FROM recs
 def resolve_all_choices(spark: SparkSession, tables: str, action: str = "cast:string") -> DataFrame:
     """Every top-level field seen with more than one non-null type, resolved by one action.
 
-    The multi-type fields are found by schema discovery; the default action
-    keeps the text of string members (other kinds become null).
+    The default action turns every value into its text.
     """
     recs = _records(spark, tables)
-    found = schema.top_level_kinds(recs.select("line_id", "rec"), "line_id", "rec")
+    found = schema.top_level_kinds(recs, [], "rec")
     multi = (found.where(F.col("type") != "null").groupBy("path")
              .agg(F.count_distinct("type").alias("kinds"))
              .where(F.col("kinds") > 1).orderBy("path"))
@@ -257,7 +252,7 @@ def unbox_csv_field(spark: SparkSession, tables: str) -> DataFrame:
 UNBOX_CSV_FIELD_SQL = f"""
 {_RECS},
 t AS (SELECT line_id, {C.sql_string(C.sql_field('j', 'loc'))} AS loc FROM recs),
-s AS (SELECT line_id, list_transform(regexp_extract_all(loc || ';', '("(?:[^"]|"")*"|[^;"]*);', 1),
+s AS (SELECT line_id, list_transform(regexp_extract_all(loc || ';', '("(?:[^"]|"")*"|[^;]*);', 1),
         lambda p: CASE WHEN length(p) >= 2 AND starts_with(p, '"') AND ends_with(p, '"')
                        THEN replace(p[2:length(p) - 1], '""', '"') ELSE p END) AS f
       FROM t WHERE loc IS NOT NULL)
@@ -270,23 +265,32 @@ FROM s
 
 
 def infer_and_unnest(spark: SparkSession, tables: str) -> DataFrame:
-    """Feed records read with a typed schema, every nested struct field lifted to
-    a top-level column named by its dotted path (``device.id``, ``attrs.site``)."""
-    recs = _records(spark, tables)
-    typed_schema = StructType([
-        StructField("event_id", StringType()), StructField("ts", TimestampType()),
-        StructField("schema_version", LongType()),
-        StructField("device", StructType([StructField("id", LongType()),
-                                          StructField("model", StringType()),
-                                          StructField("fw", StringType())])),
-        StructField("reading", DoubleType()), StructField("unit", StringType()),
-        StructField("attrs", StructType([StructField("site", StringType()),
-                                         StructField("floor", StringType()),
-                                         StructField("rack", StringType())])),
-        StructField("loc", StringType()), StructField("note", StringType()),
-    ])
-    typed = choice.resolve_match_catalog(recs, "rec", typed_schema, keep=["line_id", "source_id"])
-    return C.once_per_line(nested.unnest(typed))
+    """Feed records with every nested struct field lifted to a top-level column named
+    by its dotted path (``device.id``, ``attrs.site``).
+
+    The columns and their types come from schema discovery.  A field of one type is
+    read as that type, one of whole and other numbers as double, and one of several
+    types, like an array, as text.  A name that equals an earlier one but for case
+    gets a number behind it.
+    """
+    kinds: dict[tuple[str, ...], set[str]] = {}
+    for row in schema.discover(_record_texts(spark, tables), "body").where("NOT array_contains(steps, '[]')").collect():
+        kinds.setdefault(tuple(row["steps"]), set()).add(row["type"])
+    readers = {"boolean": J.as_boolean, "long": J.as_long, "double": J.as_number, "string": J.as_string}
+    columns, taken = [], {"line_id": 1, "source_id": 1}
+    for steps in sorted(kinds):
+        found = kinds[steps] - {"null"}
+        if found == {"struct"}:
+            continue
+        number = "double" if found == {"long", "double"} else None
+        read = readers.get(number or (min(found) if len(found) == 1 else ""), J.as_text)
+        value = J.field(F.col("rec"), *steps)
+        if "struct" in found:                       # its fields have columns of their own
+            value = F.when(J.kind(value) != "struct", value)
+        name = ".".join(steps)
+        taken[name.lower()] = taken.get(name.lower(), 0) + 1
+        columns.append(read(value).alias(name if taken[name.lower()] == 1 else f"{name}_{taken[name.lower()]}"))
+    return C.once_per_line(_records(spark, tables).select("line_id", "source_id", *columns))
 
 
 def relationalize_feed(spark: SparkSession, tables: str) -> DataFrame:

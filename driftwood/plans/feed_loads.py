@@ -363,7 +363,6 @@ def feed_stream_load(spark: SparkSession, tables: str, retries: int = micro_batc
     root = work_path(spark, "feed-stream")
     target, quarantine = f"{root}/table", f"{root}/quarantine"
     json_ids = C.sources(spark, tables).where(F.col("format") == "json").select("source_id")
-    json_ids = relational.bounded_broadcast(json_ids, C.SOURCE_BROADCAST_ROWS)
     stream = _feed_stream(spark, tables).join(json_ids, "source_id", "left_semi") \
         .dropDuplicates(["line_id"])
 

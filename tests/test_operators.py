@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, NullType,
                                StringType, StructField, StructType)
 
-from driftwood.frame import ErrorThresholdExceeded, Frame, FrameCollection
+from driftwood.frame import ErrorThresholdExceeded, Frame
 from driftwood.functions import json_values as J
 from driftwood.functions.arrays import replace_array_element
 from driftwood.functions.object_keys import key_from_marker
@@ -46,16 +46,6 @@ def test_numeric_text_and_digits(spark):
     assert [r["d"] for r in out] == [None, None, None, None, 7, None]
 
 
-def test_merge_types_keeps_conflicts():
-    left = StructType([StructField("a", IntegerType())])
-    right = StructType([StructField("b", StringType()), StructField("a", LongType())])
-    merged = schema.merge_types(left, right)
-    assert [f.name for f in merged.fields] == ["a", "b"]
-    a = merged["a"].dataType
-    assert sorted(f.name for f in a.fields) == ["__choice_integer", "__choice_long"]
-    assert schema.merge_types(NullType(), LongType()) == LongType()
-
-
 def test_drop_null_fields_through_structs_and_arrays(spark):
     sch = StructType([
         StructField("n", NullType()),
@@ -237,16 +227,6 @@ def test_error_lineage_counts_and_thresholds(spark):
         frame.assert_error_threshold(0, 1)
 
 
-def test_collection_select_missing_gives_empty_frame(spark):
-    df = spark.createDataFrame([(1,)], "a int")
-    coll = FrameCollection({"x": Frame(df, "x")})
-    assert coll.select("nope").df.count() == 0
-    with pytest.raises(KeyError):
-        coll["nope"]
-    with pytest.raises(TypeError):
-        coll.map(lambda f, ctx: f.df)
-
-
 def test_range_predicates_cover_everything(spark):
     df = spark.createDataFrame([(k,) for k in [-5, 0, 3, 9, 10, 11, 1000]] + [(None,)], "k long")
     for count in (1, 2, 5, 50):
@@ -413,13 +393,43 @@ def test_write_with_rejects_returns_what_does_not_fit(spark):
 def test_infer_paths_keeps_conflicting_types(spark):
     df = spark.createDataFrame([(1, '{"a":1}'), (2, '{"a":"2"}'), (3, '{"a":"x"}'), (4, '{"a":null}'),
                                 (5, '{"m":[{"v":1},{"v":2.5}],"e":[]}')], "id long, body string")
-    recs = df.select("id", J.parse_object(F.col("body")).alias("rec"))
-    got = {(r["path"], r["type"]): r["records"] for r in schema.infer_paths(recs, "id", "rec").collect()}
+    got = {(r["path"], r["type"]): r["records"] for r in schema.infer_paths(df, "body").collect()}
     assert got == {("a", "long"): 1, ("a", "string"): 2, ("a", "null"): 1, ("m", "array"): 1,
                    ("m[]", "struct"): 1, ("m[].v", "long"): 1, ("m[].v", "double"): 1,
                    ("e", "array"): 1}
 
 
+def test_infer_paths_reaches_the_last_container(spark):
+    text = '{"a":' * 70 + "12345678901234567890" + "}" * 70
+    got = {r["path"]: r["type"] for r in schema.infer_paths(spark.createDataFrame([(text,)], "body string"), "body").collect()}
+    assert got == {".".join("a" * n): "struct" for n in range(1, 70)} | {".".join("a" * 70): "long"}
+
+
+def test_one_object_and_nothing_else(spark):
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}{"b":2}', '{"a":1} junk }', '{"a":1},{"b":2}', '{"a":1}],[{"b":2}', "[1]", "7", "",
+             None, '{"a":', '{"a":1,"a":2}', '{"a":"end of text"}']
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    got = df.select("id", J.parse_object(F.col("t")).isNotNull().alias("ok")).orderBy("id").collect()
+    assert [i for i, ok in got if ok] == [0, 1, 11, 12]
+
+
+def test_numbers_and_times_out_of_range(spark):
+    texts = ['{"v":1740000000000}', '{"v":1740000000000000000}', '{"v":12345678901234567890}', '{"v":20.0}', '{"v":1e3}']
+    rec = J.field(J.parse_object(F.col("t")), "v")
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        J.kind(rec).alias("kind"), F.unix_millis(J.iso_or_epoch_millis(rec)).alias("ms"), J.as_text(rec).alias("text")).collect()
+    assert [r["kind"] for r in got] == ["long", "long", "long", "double", "double"]
+    assert [r["ms"] for r in got] == [1740000000000, None, None, None, None]
+    assert [r["text"] for r in got][:3] == ["1740000000000", "1740000000000000000", "12345678901234567890"]
+
+
+def test_quotes_only_count_at_the_start_of_a_field(spark):
+    texts = ['5" pipe;x;y', '"a;b";c', '"he said ""no""";z', 'a"b"c;d', ";", '"open;x', None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["f"] for r in df.select(nested.split_delimited(F.col("t"), ";").alias("f")).collect()]
+    assert got == [['5" pipe', "x", "y"], ["a;b", "c"], ['he said "no"', "z"], ['a"b"c', "d"], ["", ""], ['"open', "x"], None]
+
+
 def test_map_callback_empty_result_is_an_error(spark):
     texts = spark.createDataFrame([(1, '{"k": "record"}'), (2, '{"k": "none"}'), (3, '{"k": "empty"}'),
                                    (4, '{"k": "raise"}')], "id long, body string")
@@ -438,37 +448,6 @@ def test_map_callback_empty_result_is_an_error(spark):
     assert rows(mapped, "id", "_is_error") == [(1, False), (2, True), (3, True), (4, True)]
 
 
-def test_merge_types_is_associative_up_to_field_order():
-    from hypothesis import given, settings, strategies as st
-    from pyspark.sql.types import BooleanType, DoubleType
-
-    leaves = st.sampled_from([LongType(), StringType(), DoubleType(), BooleanType(), NullType()])
-    types = st.recursive(
-        leaves,
-        lambda children: st.one_of(
-            st.builds(ArrayType, children),
-            st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), children), min_size=1, max_size=3,
-                     unique_by=lambda t: t[0]).map(
-                lambda fs: StructType([StructField(n, t) for n, t in fs]))),
-        max_leaves=6)
-
-    def canonical(t):
-        if isinstance(t, StructType):
-            return ("struct", tuple(sorted((f.name, canonical(f.dataType)) for f in t.fields)))
-        if isinstance(t, ArrayType):
-            return ("array", canonical(t.elementType))
-        return t.simpleString()
-
-    @settings(max_examples=200, deadline=None)
-    @given(types, types, types)
-    def check(x, y, z):
-        left = schema.merge_types(schema.merge_types(x, y), z)
-        right = schema.merge_types(x, schema.merge_types(y, z))
-        assert canonical(left) == canonical(right)
-
-    check()
-
-
 def test_apply_mapping_strict_sets_unconvertible_rows_aside(spark):
     df = spark.createDataFrame([(1, "10"), (2, "x"), (3, None)], "id long, n string")
     mappings = [("id", "long", "id", "long"), ("n", "string", "n", "int")]

@@ -71,35 +71,79 @@ def test_resolve_all_choices_matches_python(spark, odd, json_records):
     for line_id, rec in json_records.items():
         for name, col in zip(multi, expected_cols[1:]):
             value = rec.get(name)
-            assert rows[line_id][col] == (value if isinstance(value, str) else None)
-
-
-def test_unnest_feed_matches_python(spark, odd, json_records):
+            got_text = rows[line_id][col]
+            if isinstance(value, (bool, dict, list)) or value is None:
+                assert (got_text is None) == (value is None)
+            else:
+                assert got_text == value if isinstance(value, str) else float(got_text) == value
+
+
+def test_unnest_feed_keeps_every_field(spark, odd, json_records):
+    """Every nested field has a column, and every value of a record is found there."""
+    def leaves(value, steps=()):
+        for key, child in value.items():
+            if isinstance(child, dict):
+                yield from leaves(child, (*steps, key))
+            else:
+                yield (*steps, key), child
+
+    fields = sorted({steps for rec in json_records.values() for steps, _ in leaves(rec)})
+    taken, names = {}, {}
+    for steps in fields:
+        name = ".".join(steps)
+        taken[name.lower()] = taken.get(name.lower(), 0) + 1
+        names[steps] = name if taken[name.lower()] == 1 else f"{name}_{taken[name.lower()]}"
     got = feed_json.infer_and_unnest(spark, odd)
-    assert {"device.id", "device.model", "device.fw", "attrs.site", "attrs.floor", "attrs.rack"} <= set(got.columns)
-    rows = {r["line_id"]: r for r in got.collect()}
+    assert got.columns == ["line_id", "source_id", *names.values()]
+    rows = {r["line_id"]: r.asDict() for r in got.collect()}
     assert rows.keys() == json_records.keys()
-
-    def as_long(v):
-        if isinstance(v, int) and not isinstance(v, bool):
-            return v
-        if isinstance(v, str) and v.isdigit() and v.isascii():
-            return int(v)
-        return None
-
     for line_id, rec in json_records.items():
-        device = rec.get("device") if isinstance(rec.get("device"), dict) else {}
-        attrs = rec.get("attrs") if isinstance(rec.get("attrs"), dict) else {}
-        row = rows[line_id]
-        assert row["device.id"] == as_long(device.get("id"))
-        model = device.get("model")
-        assert row["device.model"] == (model if isinstance(model, str) else None)
-        floor = attrs.get("floor")
-        assert row["attrs.floor"] == (floor if isinstance(floor, str) else None)
-
-
-def test_crawl_matches_python(spark, odd):
-    lines = spark.read.parquet(f"{odd}/feed_lines.parquet").select("line_id", "file_path", "body").collect()
+        values = dict(leaves(rec))
+        for steps, name in names.items():
+            value, found = values.get(steps), rows[line_id][name]
+            if value is None:
+                assert found is None
+            elif isinstance(value, list):
+                assert json.loads(found) == value
+            elif isinstance(found, str) and not isinstance(value, str):
+                assert json.loads(found) == value
+            else:
+                assert found == value
+
+
+def crawl_actions(spark, lines, catalog, partitions, **policy):
+    """Run a crawl over made-up landing files and catalog tables."""
+    lines = spark.createDataFrame(lines, "source_id long, file_path string, body string")
+    sources = spark.createDataFrame([(1, None, None), (2, "id;t", ";")], "source_id long, csv_columns string, csv_separator string")
+    versions = spark.createDataFrame(
+        [(i, (f"{name}_src_1", 5, location, columns)) for i, (name, location, columns) in enumerate(catalog)],
+        "version_id long, table struct<name string, updateTime long, location string, "
+        "columns array<struct<name string, type string>>>")
+    known = spark.createDataFrame(partitions, "tableName string, values array<string>")
+    rows = crawler.crawl(lines, sources, versions, known, **policy).collect()
+    return {r["table_name"].removesuffix("_src_1"): (r["action"], r["partitions"], r["new_partitions"]) for r in rows}, rows
+
+
+def test_crawl_policies(spark):
+    path = "landing/{0}/src-1/dt=2025-03-0{1}/part-0.{2}".format
+    lines = [(1, path("a", 1, "json"), '{"x":1}'), (1, path("b", 1, "json"), '{"x":1,"y":"t"}'),
+             (1, path("c", 1, "json"), '{"x":1}'), (1, path("c", 2, "json"), '{"x":2}'), (2, path("d", 1, "csv"), "1;2025"),
+             (1, path("e", 1, "json"), '{"x":1}'), (1, path("e", 1, "json"), '{"x":"1"}')]
+    x = [("x", "bigint")]
+    catalog = [("a", "landing/a/src-1", x), ("b", "landing/b/src-1", x), ("c", "landing/c/src-1", x),
+               ("gone", "landing/gone", x), ("kept", "warehouse/kept", x)]
+    partitions = [(f"{name}_src_1", ["2025-03-01"]) for name in "abc"]
+    got, rows = crawl_actions(spark, lines, catalog, partitions)
+    assert got == {"a": ("unchanged", 1, 0), "b": ("update", 1, 0), "c": ("update", 2, 1), "d": ("create", 1, 1),
+                   "e": ("create", 1, 1), "gone": ("deprecate", 0, 0)}
+    columns = {r["table_name"].removesuffix("_src_1"): [tuple(c) for c in r["columns"]] for r in rows}
+    assert columns["d"] == [("id", "string"), ("t", "string")] and columns["e"] == [("x", "choice<bigint,string>")]
+    assert crawl_actions(spark, lines, catalog, partitions, delete_behavior="DELETE_FROM_DATABASE")[0]["gone"][0] == "delete"
+    assert crawl_actions(spark, lines, catalog, partitions, update_behavior="LOG")[0]["b"][0] == "log_change"
+
+
+def test_crawl_finds_every_folder_and_key(spark, odd):
+    lines = spark.read.parquet(f"{odd}/feed_lines.parquet").select("file_path", "body").collect()
     parts = collections.defaultdict(set)
     keys = collections.defaultdict(set)
     for r in lines:
@@ -114,11 +158,10 @@ def test_crawl_matches_python(spark, odd):
     got = {r["location"]: r for r in crawler.crawl_feed_catalog(spark, odd).collect()}
     assert set(got) == set(parts)
     for folder, dts in parts.items():
-        row = got[folder]
-        assert row["action"] == "create"
-        assert row["partitions"] == len(dts)
+        assert got[folder]["partitions"] == len(dts)
+        assert got[folder]["columns"]
         if keys[folder]:
-            assert {c["column"] for c in row["columns"]} == keys[folder]
+            assert {c["column"] for c in got[folder]["columns"]} == keys[folder]
 
 
 def test_stream_batch_retry_counts_every_line(spark, odd):
