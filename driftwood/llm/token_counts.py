@@ -55,7 +55,7 @@ class PrefixCounter:
 
     def segment_counts(self, segments: list[str]) -> Iterator[int]:
         """Tokens of each segment; those not seen before are encoded together."""
-        new = list(set(segments) - self.known.keys())
+        new = list(set(segments).difference(self.known))
         if new and len(self.known) > KNOWN_SEGMENTS:
             self.known = {}
             new = list(set(segments))

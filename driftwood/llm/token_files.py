@@ -13,7 +13,8 @@ Spark can reach, and a task that is lost and repeated leaves no half file.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwood.llm.words import text_blocks
+from driftwood.llm.worker_state import kept
 from driftwood.session import cut_lineage, read_table, ship_code_with_tasks, work_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_TOKENS = 1 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 700_000
+PUNCTUATION = ".,;:!?*#$%&"
 BLOCK = ("part int, part_start long, doc_ids array<long>, lengths array<long>, ids_by_rank binary, "
          "control binary, data binary")
 BYTES = np.arange(4)
@@ -61,11 +64,12 @@ def unpack_ids(ids_by_rank: bytes, control: bytes, data: bytes, n: int) -> np.nd
     return np.frombuffer(ids_by_rank, "<u4")[ranks]
 
 
-def word_encoder(tokenizer_file: str):
-    """A function from a text to its token ids as little-endian 32-bit integers.
+def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their token ids as little-endian 32-bit integers.
 
-    For tokenizers that drop white space: words are then coded one by one, and the
-    ids of a word that was seen before need no second look.
+    For lower-casing tokenizers that drop white space: words are coded one by one, and
+    a word that was seen before needs no second look.  New words are coded in one call,
+    closing punctuation apart from the letters before it, as the tokenizer parts them.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -73,18 +77,36 @@ def word_encoder(tokenizer_file: str):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merges = Tokenizer(tokenizer.model)       # all that plain lower-case letters need
     known: dict[bytes, bytes] = {}
-
-    def encode(text: str) -> bytes:
-        words = text.encode().split()
-        new = list(set(words) - known.keys())
-        if new:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            known.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(new, found))
-        return b"".join(map(known.__getitem__, words))
+    parts: dict[str, bytes] = {"": b""}
+
+    def split(word: bytes) -> tuple[str, str]:
+        text = word.decode()
+        letters = text.rstrip(PUNCTUATION)
+        if not letters or not letters[-1].isalpha():
+            return text, ""
+        return letters.lower() if letters.isascii() and letters.isalpha() else letters, text[len(letters):]
+
+    def learn(words: set[bytes]) -> None:
+        pairs = {word: split(word) for word in words}
+        new = {part for pair in pairs.values() for part in pair}.difference(parts)
+        plain = [part for part in new if part.isascii() and part.isalpha() and part.islower()]
+        other = list(new.difference(plain))
+        for coder, texts in ((merges, plain), (tokenizer, other)):
+            found = coder.encode_batch_fast(texts, add_special_tokens=False)
+            parts.update((text, array("I", code.ids).tobytes()) for text, code in zip(texts, found))
+        known.update((word, parts[letters] + parts[rest]) for word, (letters, rest) in pairs.items())
+
+    def encode(texts: list[str]) -> list[bytes]:
+        words = [text.encode().split() for text in texts]
+        used = set().union(*words)
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+            parts.clear()
+            parts[""] = b""
+        learn(used.difference(known))
+        return [b"".join(map(known.__getitem__, found)) for found in words]
 
     return encode
 
@@ -100,7 +122,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, part, start = word_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        to_ids = kept(f"word encoder {tokenizer_file}", lambda: word_encoder(tokenizer_file))
+        part, start = TaskContext.get().partitionId(), 0
         doc_ids, coded, size = [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -110,9 +133,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, columns))], schema)
 
         for batch in text_blocks(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), to_ids(texts)):
                 doc_ids.append(doc_id)
-                coded.append(to_ids(text or "") + end)
+                coded.append(ids + end)
                 size += len(coded[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield block()

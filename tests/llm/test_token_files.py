@@ -32,7 +32,7 @@ def test_documents_come_back(spark, documents, monkeypatch, block):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", block)
     monkeypatch.setattr(token_files, "KNOWN_WORDS", 20)
     dice = random.Random(4)
-    parts = ["The", "naïve", " ", "\n", "\xa0", "\x1c", "é", "é", "ΣΑΣ", "it's", "12", "<|endoftext|>", "東京", "!", "́"]
+    parts = ["The", "naïve", " ", ",", ".", "ing!", "²", "Ⅷ", "K", "\n", "\xa0", "\x1c", "é", "é", "ΣΑΣ", "it's", "12", "<|endoftext|>", "東京", "!", "́"]
     texts = {i * 3 - 50: "".join(dice.choice(parts) for _ in range(dice.randint(0, 50))) for i in range(120)}
     texts |= {1000: None, 1001: "", 1002: "long word " * 30_000}
     rows = list(texts.items())
