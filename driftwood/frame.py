@@ -76,15 +76,6 @@ class Frame:
         """Attach a step computed elsewhere (e.g. by a Python callback)."""
         return Frame(df, self.name, self.steps + ((step, errors),), self.key)
 
-    def distinct_errors(self) -> "Frame":
-        """The same frame with repeated error records removed from every step.
-
-        For inputs holding exact copies of a record (redeliveries), whose
-        error records are copies too.
-        """
-        steps = tuple((s, e.distinct() if e is not None else None) for s, e in self.steps)
-        return Frame(self.df, self.name, steps, self.key)
-
     @property
     def step_names(self) -> list[str]:
         return [s for s, _ in self.steps]

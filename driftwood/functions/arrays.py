@@ -1,4 +1,4 @@
-"""Column functions over arrays and structs."""
+"""Column functions over arrays."""
 
 from __future__ import annotations
 
@@ -15,13 +15,6 @@ def replace_array_element(array: Column, replacement: Column, index: int | Colum
     return F.transform(array, lambda x, i: F.when(i == idx, replacement).otherwise(x))
 
 
-def named_struct(*cols) -> Column:
-    """A struct of the given columns; also accepts one list or set of columns."""
-    if len(cols) == 1 and isinstance(cols[0], (list, tuple, set)):
-        cols = tuple(cols[0])
-    return F.struct(*cols)
-
-
 def explode_with_index(array: Column) -> list[Column]:
     """Generator columns ``index`` (0-based int) and ``val``: one row per element.
 

@@ -12,12 +12,14 @@ costs the tasks it ran.
 from __future__ import annotations
 
 import datetime as dt
+import sys
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from driftwood.frame import Frame
+from driftwood.frame import ErrorThresholdExceeded
 from driftwood.functions import json_values as J
 from driftwood.functions import times as T
 from driftwood.operators import fields, records, relational
@@ -35,28 +37,59 @@ INCREMENTAL_CUTOFF = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
 READING_COLUMNS = ["line_id", "source_id", "event_id", "event_time", "device_id", "reading", "unit"]
 
 
-def feed_frame(spark: SparkSession, tables: str) -> Frame:
-    """JSON-source lines, each line_id once, through the 'parse' and 'event_time' steps.
+STEPS = ("parse", "event_time")
 
-    A line fails 'parse' when its body is not one JSON object and
-    'event_time' when its ts is neither ISO-8601 text nor a JSON integer.
+
+def tagged_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """JSON lines mapped onto the readings table's columns, each with its first failing step.
+
+    ``step`` is ``parse`` when the body is not one JSON object, ``event_time`` when its
+    ts is neither ISO-8601 text nor epoch milliseconds, else null; ``record`` is the
+    text of a failing line.  Keys match without case.  Each line is read and parsed
+    once; rows, errors and counts all come from here.  Copies are still present.
     """
     lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json", spread=True))
-    frame = Frame(lines, "feed", key="line_id")
-    frame = frame.check("parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")),
-                        record=F.col("body"))
-    event_time = J.iso_or_epoch_millis(J.field(F.col("rec"), "ts"))
-    frame = frame.check("event_time", F.when(event_time.isNull(),
-                                             F.lit("ts is neither ISO-8601 text nor epoch milliseconds")),
-                        record=F.col("body"))
-    # Redelivered copies fail alike; their error records are removed as copies.
-    return frame.distinct_errors()
+    values = C.event_columns(F.col("rec"), case_insensitive=True)
+    step = F.when(F.col("rec").isNull(), STEPS[0]).when(F.col("event_time").isNull(), STEPS[1])
+    return (lines.select("line_id", "source_id", "body", "rec", *[values[c].alias(c) for c in READING_COLUMNS[2:]])
+            .withColumn("step", step)
+            .select(*READING_COLUMNS, "step", F.when(F.col("step").isNotNull(), F.col("body")).alias("record")))
+
+
+def accepted(tagged: DataFrame) -> DataFrame:
+    """Lines that passed every step, each once."""
+    return C.once_per_line(tagged.where(F.col("step").isNull()).select(*READING_COLUMNS))
+
+
+def rejected(tagged: DataFrame) -> DataFrame:
+    """Failing lines with their step and text, each once."""
+    return C.once_per_line(tagged.where(F.col("step").isNotNull()).select("line_id", "step", "record"))
+
+
+def step_counts(errors: DataFrame, stage_threshold: int = STAGE_THRESHOLD,
+                total_threshold: int = TOTAL_THRESHOLD) -> DataFrame:
+    """Errors per step and the running total, with flags for passed limits; a row per step."""
+    steps = errors.sparkSession.createDataFrame(list(enumerate(STEPS)), "position int, step string")
+    counts = errors.groupBy("step").agg(F.count("*").alias("n"))
+    so_far = Window.orderBy("position")                      # over one row per step
+    return (steps.join(counts, "step", "left").withColumn("errors", F.coalesce("n", F.lit(0)))
+            .withColumn("total", F.sum("errors").over(so_far))
+            .select("step", "errors", "total", (F.col("errors") > stage_threshold).alias("stage_exceeded"),
+                    (F.col("total") > total_threshold).alias("total_exceeded")))
+
+
+def require_few_errors(errors: DataFrame, stage_threshold: int, total_threshold: int) -> None:
+    """Raise when a step's errors or their running total pass a limit; 0 sets no limit."""
+    if stage_threshold or total_threshold:
+        counts = step_counts(errors, stage_threshold or sys.maxsize, total_threshold or sys.maxsize)
+        passed = counts.where("stage_exceeded OR total_exceeded").first()
+        if passed:
+            raise ErrorThresholdExceeded(f"step {passed['step']!r}: {passed['errors']} errors, {passed['total']} in total")
 
 
 def collect_error_records(spark: SparkSession, tables: str) -> DataFrame:
     """Every failing line with the step where it failed first."""
-    errors = feed_frame(spark, tables).errors()
-    return errors.select(F.col("key").cast("bigint").alias("line_id"), "step")
+    return rejected(tagged_readings(spark, tables)).select("line_id", "step")
 
 
 _STEPS_SQL = f"""
@@ -71,7 +104,7 @@ COLLECT_ERROR_RECORDS_SQL = f"{_STEPS_SQL}\nSELECT line_id, step FROM failing"
 
 def error_counts_by_step(spark: SparkSession, tables: str) -> DataFrame:
     """Errors per step and the running total over the steps."""
-    return feed_frame(spark, tables).error_counts()
+    return step_counts(collect_error_records(spark, tables)).select("step", "errors", "total")
 
 
 ERROR_COUNTS_BY_STEP_SQL = f"""{_STEPS_SQL},
@@ -85,7 +118,7 @@ SELECT step, errors, CAST(sum(errors) OVER (ORDER BY position) AS BIGINT) AS tot
 def error_threshold_check(spark: SparkSession, tables: str, stage_threshold: int = STAGE_THRESHOLD,
                           total_threshold: int = TOTAL_THRESHOLD) -> DataFrame:
     """Error counts per step with flags for passed per-step and running limits."""
-    return feed_frame(spark, tables).threshold_report(stage_threshold, total_threshold)
+    return step_counts(collect_error_records(spark, tables), stage_threshold, total_threshold)
 
 
 ERROR_THRESHOLD_CHECK_SQL = f"""
@@ -95,38 +128,24 @@ SELECT step, errors, total, errors > {STAGE_THRESHOLD} AS stage_exceeded,
 """
 
 
-def mapped_readings(spark: SparkSession, tables: str) -> Frame:
-    """JSON lines mapped onto the readings table's columns (keys matched without case).
-
-    Lines that do not parse or have no event time are rejected.
-    """
-    lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json", spread=True))
-    frame = Frame(lines, "readings", key="line_id").check(
-        "parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")), record=F.col("body"))
-    cols = C.event_columns(F.col("rec"), case_insensitive=True)
-    mapped = frame.df.select("line_id", "source_id", "body",
-                             *[cols[c].alias(c) for c in READING_COLUMNS[2:]])
-    frame = frame.with_df(mapped, "map")
-    frame = frame.check("event_time", F.when(F.col("event_time").isNull(), F.lit("no event time")),
-                        record=F.col("body"))
-    # Copies are removed from the narrow mapped rows, not from whole line bodies.
-    return frame.with_df(C.once_per_line(frame.df.select(*READING_COLUMNS))).distinct_errors()
-
-
 def feed_mapped_table_load(spark: SparkSession, tables: str, table: str | None = None,
                            stage_threshold: int = 0, total_threshold: int = 0) -> DataFrame:
-    """Load the mapped feed into a catalog table; return the rows written.
+    """Load the mapped feed into the catalog table ``table``; return the rows written.
 
-    Rejected lines go to a quarantine folder with their reason; the load
-    fails before writing when an error threshold is passed.
+    The table's types decide what values become; without a name, an empty readings
+    table is made first.  Rejected lines go to a quarantine folder with their reason;
+    the load fails before writing when an error threshold is passed.
     """
-    frame = mapped_readings(spark, tables)
-    frame.assert_error_threshold(stage_threshold, total_threshold)
-    name = table or catalog.unique_name("readings")
-    location = work_path(spark, name)
-    catalog.write_and_register(spark, frame.df, name, location)
-    frame.errors().write.mode("append").parquet(f"{location}_quarantine")
-    return spark.read.table(name)
+    tagged = cut_lineage(tagged_readings(spark, tables), spark, "feed-mapped")
+    require_few_errors(rejected(tagged), stage_threshold, total_threshold)
+    location = work_path(spark, "readings")
+    if table is None:
+        table = catalog.unique_name("readings")
+        catalog.write_and_register(spark, tagged.limit(0).select(*READING_COLUMNS), table, location)
+    rows = cut_lineage(accepted(tagged), spark, "feed-accepted")
+    catalog.write_and_register(spark, rows, table, location)
+    rejected(tagged).write.parquet(f"{location}_quarantine")
+    return rows
 
 
 FEED_MAPPED_TABLE_LOAD_SQL = f"""
@@ -139,7 +158,7 @@ WHERE event_time IS NOT NULL
 
 def hourly_readings_per_source(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly count, mean, minimum and maximum of readings per source by event time."""
-    rows = mapped_readings(spark, tables).df.where(F.col("reading").isNotNull())
+    rows = accepted(tagged_readings(spark, tables)).where(F.col("reading").isNotNull())
     return rows.groupBy("source_id", T.utc_trunc("hour", F.col("event_time")).alias("event_hour")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("avg_reading"),
         F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading"))
@@ -156,7 +175,7 @@ FROM m WHERE reading IS NOT NULL GROUP BY ALL
 
 def device_latest_reading(spark: SparkSession, tables: str) -> DataFrame:
     """Each device's latest reading by event time (ties to the highest line_id)."""
-    rows = mapped_readings(spark, tables).df.where(
+    rows = accepted(tagged_readings(spark, tables)).where(
         F.col("device_id").isNotNull() & F.col("reading").isNotNull())
     latest = relational.latest_per_key(rows.select("device_id", "event_time", "reading", "line_id"),
                                        ["device_id"], ["event_time", "line_id"])
@@ -182,19 +201,16 @@ def feed_relationalize_load(spark: SparkSession, tables: str, stage_threshold: i
     """
     lines = C.with_parsed_record(C.lines_of_format(spark, tables, "json", spread=True))
     staged = cut_lineage(lines.select(
-        "line_id", "source_id", "rec",
-        F.when(F.col("rec").isNull(), F.col("body")).alias("bad_body")), spark, "feed-parsed")
-    frame = Frame(staged, "feed", key="line_id").check(
-        "parse", F.when(F.col("rec").isNull(), F.lit("not one JSON object")),
-        record=F.col("bad_body")).distinct_errors()
-    frame.assert_error_threshold(stage_threshold, total_threshold)
+        "line_id", "source_id", "rec", F.when(F.col("rec").isNull(), F.col("body")).alias("record")),
+        spark, "feed-parsed")
+    errors = C.once_per_line(staged.where(F.col("rec").isNull()).select("line_id", F.lit(STEPS[0]).alias("step"), "record"))
+    require_few_errors(errors, stage_threshold, total_threshold)
     out = work_path(spark, "feed-tables")
-    for name, table in relationalized_tables(frame.df).items():
-        # Copies of a line give identical rows in every table.
-        C.once_per_line(table).write.parquet(f"{out}/{name}")
-    frame.errors().select(F.col("key").cast("bigint").alias("line_id"),
-                          F.col("message").alias("reason"), "record") \
-        .write.parquet(f"{out}/quarantine")
+    tables_by_name = relationalized_tables(staged.where(F.col("rec").isNotNull()))
+    # Copies of a line give identical rows in every table.
+    files.write_collection({name: C.once_per_line(table.withColumnRenamed("id", "line_id"))
+                            for name, table in tables_by_name.items()}, out)
+    errors.select("line_id", F.lit("not one JSON object").alias("reason"), "record").write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/root")
 
 
@@ -274,21 +290,28 @@ def _file_batches(lines: DataFrame) -> DataFrame:
 
 def incremental_file_load(spark: SparkSession, files_df: DataFrame, state: incremental.ProcessedFiles,
                           target: str, run: int) -> int:
-    """Load the files the state has not seen, append them to ``target``, then commit.
+    """Load the files the state has not seen into a folder of ``target``, then commit.
 
-    Returns the number of files loaded.  State is committed only after the
-    append succeeded, so a failed run loads the same files again.
+    The commit names the folder, and only named folders are read, so a run that stops
+    before it loads nothing and is simply repeated.  Returns the number of files.
     """
-    new = state.new_files(files_df)
-    staged = cut_lineage(new.select("file_path", "lines", F.lit(run).alias("run")), spark,
-                         "incremental-batch")
-    n = staged.count()
+    folder = f"load-{uuid.uuid4().hex[:12]}"
+    new = state.new_files(files_df).select("file_path", "lines", F.lit(run).alias("run"))
+    new.write.parquet(f"{target}/{folder}")
+    written = spark.read.parquet(f"{target}/{folder}")
+    n = written.count()
     if n:
-        staged.write.mode("append").parquet(target)
-        state.commit(staged)
+        state.commit(written, run_id=folder)
     return n
 
 
+def loaded_files(spark: SparkSession, state: incremental.ProcessedFiles, target: str) -> DataFrame:
+    """Rows of all committed loads under ``target``."""
+    folders = sorted(row["run_id"] for row in state.committed().select("run_id").distinct().collect())
+    return spark.read.schema("file_path string, lines bigint, run int").parquet(*[f"{target}/{f}" for f in folders]) \
+        if folders else spark.createDataFrame([], "file_path string, lines bigint, run int")
+
+
 def feed_incremental_load(spark: SparkSession, tables: str,
                           cutoff: dt.datetime = INCREMENTAL_CUTOFF) -> DataFrame:
     """Two runs over the landing files: the first sees files complete before the
@@ -299,7 +322,7 @@ def feed_incremental_load(spark: SparkSession, tables: str,
     target = f"{root}/loaded"
     incremental_file_load(spark, batches.where(F.col("_last") < F.lit(cutoff)), state, target, 1)
     incremental_file_load(spark, batches, state, target, 2)
-    return spark.read.parquet(target).select("file_path", "lines", F.col("run").cast("int"))
+    return loaded_files(spark, state, target)
 
 
 FEED_INCREMENTAL_LOAD_SQL = """

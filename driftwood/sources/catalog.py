@@ -81,15 +81,6 @@ def write_and_register(spark: SparkSession, df: DataFrame, name: str, location:
     aligned.write.insertInto(quote_name(name))
 
 
-def match_table_types(df: DataFrame, table_schema) -> DataFrame:
-    """Cast the frame's columns to the table's types by name; missing ones are null."""
-    present = {c.lower(): c for c in df.columns}
-    return df.select(*[
-        (F.col(f"`{present[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in present
-         else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in table_schema.fields])
-
-
 def _partition_spec(values: dict) -> str:
     inner = ", ".join(f"`{k}` = '{str(v).replace(chr(39), chr(39) * 2)}'" for k, v in values.items())
     return f"PARTITION ({inner})"

@@ -150,13 +150,6 @@ def write_with_rejects(df: DataFrame, path: str, target_schema: StructType,
     return rejects.alias(f"{name}_errors")
 
 
-def from_records(spark: SparkSession, records, schema: StructType | str | None = None,
-                 sample_ratio: float | None = None) -> DataFrame:
-    """A frame from records (dicts, rows or tuples) held by the driver; the
-    schema is inferred from a sample when not given."""
-    return spark.createDataFrame(records, schema=schema, samplingRatio=sample_ratio)
-
-
 def read_json_frame(spark: SparkSession, paths: list[str] | str, name: str = "json",
                     predicate: str | None = None):
     """JSON lines as a :class:`~driftwood.frame.Frame`: records parsed into

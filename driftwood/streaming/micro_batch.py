@@ -22,12 +22,17 @@ log = logging.getLogger(__name__)
 RETRY_WAITS = (1, 2, 5)
 DEFAULT_RETRIES = 3
 MAX_RETRIES = 100
+BATCH_BYTES = 8 << 30
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, path: str, fmt: str, schema, options: dict | None = None) -> DataFrame:
-    """A streaming frame over files of one format under ``path``."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    """A streaming frame over files of one format under ``path``.
+
+    A backlog is worked off in batches of about ``BATCH_BYTES``; ``options`` may set
+    another ``maxBytesPerTrigger``.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).option("maxBytesPerTrigger", str(BATCH_BYTES))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)
@@ -60,12 +65,11 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     ``fn`` fails.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if persist:
+        if persist:                               # before the first use, or the input is computed twice
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fn(batch, batch_id)
+            if not batch.isEmpty():
+                fn(batch, batch_id)
         finally:
             if persist:
                 batch.unpersist()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwood.operators import objects
-from driftwood.plans import sync
+from driftwood.plans import feed_loads, sync
 from driftwood.session import work_path
 from driftwood.sources import catalog, files, incremental
 from driftwood.streaming import micro_batch
@@ -237,3 +237,40 @@ def test_read_json_frame_sets_bad_lines_aside(spark):
     errors = frame.errors().collect()
     assert len(errors) == 3 and {e["step"] for e in errors} == {"parse"}
     assert sorted(e["record"] for e in errors) == ["", "[1, 2]", '{"a": ']
+
+
+def test_stream_of_a_catalog_table(spark):
+    location = work_path(spark, "streamed")
+    name = catalog.unique_name("streamed")
+    catalog.write_and_register(spark, spark.range(5), name, location)
+    out = work_path(spark, "stream-out")
+    query = (micro_batch.read_stream_table(spark, name).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", work_path(spark, "stream-state")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_stopped_incremental_load_adds_nothing_twice(spark, monkeypatch):
+    files_df = spark.createDataFrame([("a", 2), ("b", 3)], "file_path string, lines bigint")
+    state = incremental.ProcessedFiles(spark, work_path(spark, "state"), "job", "files")
+    target = work_path(spark, "loads")
+    with monkeypatch.context() as patch:
+        patch.setattr(state, "commit", lambda *_, **__: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            feed_loads.incremental_file_load(spark, files_df, state, target, 1)
+    assert feed_loads.loaded_files(spark, state, target).count() == 0
+    assert feed_loads.incremental_file_load(spark, files_df, state, target, 2) == 2
+    assert feed_loads.incremental_file_load(spark, files_df, state, target, 3) == 0
+    assert sorted(map(tuple, feed_loads.loaded_files(spark, state, target).collect())) == [("a", 2, 2), ("b", 3, 2)]
+
+
+def test_copies_are_dealt_to_many_tasks_and_compared_by_content(spark, tmp_path):
+    src, dst = tmp_path / "src", tmp_path / "dst"
+    for folder, text in ((src, "new!"), (dst, "old!")):
+        folder.mkdir()
+        (folder / "f").write_text(text)
+    manifest = spark.createDataFrame([(1, "f", "f")], "id bigint, src_key string, dest_key string")
+    copied = objects.copy_objects(manifest, str(src), str(dst), tasks=7)
+    assert copied.rdd.getNumPartitions() == 7
+    assert [r["status"] for r in copied.collect()] == ["copied"]
+    assert (dst / "f").read_text() == "new!"

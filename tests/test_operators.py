@@ -498,3 +498,9 @@ def test_utc_parts_do_not_depend_on_session_zone(spark):
         ("2024-12-31", "23", "2024-12-31")]
     expected = [int(t.replace(minute=0, second=0).timestamp()) * 1_000_000 for t in instants]
     assert [r["hour_micros"] for r in got] == expected
+
+
+def test_vectorized_skips_nulls(spark):
+    from driftwood.functions.python import vectorized
+    df = spark.createDataFrame([("a",), (None,), ("bcd",)], "t string")
+    assert [r["n"] for r in df.select(vectorized(len, "long")(F.col("t")).alias("n")).collect()] == [1, None, 3]
