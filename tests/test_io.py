@@ -274,3 +274,17 @@ def test_copies_are_dealt_to_many_tasks_and_compared_by_content(spark, tmp_path)
     assert copied.rdd.getNumPartitions() == 7
     assert [r["status"] for r in copied.collect()] == ["copied"]
     assert (dst / "f").read_text() == "new!"
+
+
+def test_compacted_partition_holds_the_same_rows_in_fewer_files(spark):
+    from driftwood.plans import storage
+    location = work_path(spark, "fragmented")
+    name = catalog.unique_name("fragmented")
+    rows = spark.range(40).selectExpr("id", "concat('2025-03-0', id % 2 + 1) AS dt").repartition(8)
+    catalog.write_and_register(spark, rows, name, location, partition_by=["dt"])
+    before = sorted(map(tuple, spark.read.table(name).select("id", "dt").collect()))
+    target = storage.compact_partition(spark, name, {"dt": "2025-03-01"}, f"{location}/dt=2025-03-01")
+    table = spark.read.table(name)
+    assert sorted(map(tuple, table.select("id", "dt").collect())) == before
+    files_read = table.where("dt = '2025-03-01'").select(F.input_file_name().alias("f")).distinct().collect()
+    assert len(files_read) == 1 and target.rsplit("/", 1)[1] in files_read[0]["f"].replace("%3D", "=")
