@@ -6,12 +6,15 @@ shingles is partitioned into more parts than that, so two linked sets agree on s
 part as a whole; each part a set uses gives one signature, and no link is missed.
 
 1. Every text becomes its set and its signatures; equal sets meet as one class.
+   Parts that hold nothing but widespread shingles, such as a licence line, would
+   bring unlike texts together.  They are left out where enough other parts remain.
 2. Classes that share a signature form a candidate group.  Each group is first
    compared with one member, the one that shares most signatures with others.
    That settles families of near copies without pairing their members.
-3. Groups that hold more than one component after that, mostly texts that share
-   a boilerplate line, are partitioned again under a second seed.  What still meets
-   is compared member by member, skipping those already connected.
+3. Groups that hold more than one component after that are compared with a second
+   member, then with two more, four more and so on, until no group is open.  Left out
+   are members connected already and those whose sketches differ in more places than
+   a link allows, which costs no look at the sets.
 
 All comparisons use whole sets, so the links are exact.
 """
@@ -33,6 +36,11 @@ from driftwood.session import cut_lineage, read_table, ship_code_with_tasks
 SHINGLE = 5
 SHARDS_PER_PARTITION = 4
 SPARSE = np.uint64(0xA5A5A5A5A5A5A5A5)
+# Shingles that several of these documents share count as widespread.  The sample only
+# decides how many comparisons are made, never which links are found.
+SAMPLE_DOCUMENTS, WIDESPREAD = 4_000, 4
+# Bits of a set's sketch.  A shingle flips one bit, so sets differ at least as much as sketches.
+SKETCH_BITS = 1024
 
 
 def band_ends() -> np.ndarray:
@@ -67,17 +75,20 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.searchsorted(owners[new], np.arange(len(lengths) + 1))
 
 
-def set_signatures(shingles: np.ndarray, first: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def set_signatures(shingles: np.ndarray, first: np.ndarray, widespread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set and the set they belong to.
 
     A set takes part in its own size band and in the one below, as the larger side of
-    a link.  Where linked sets differ by ``k`` shingles at most, a set that uses more
-    than ``k`` parts has one that the other holds unchanged.  A set that uses fewer
-    gives one more signature, which it then shares with any such partner.
+    a link.  Where linked sets differ by ``k`` shingles at most, more than ``k`` parts
+    with a shingle that isn't ``widespread`` (sorted hashes) include one that the other
+    set holds unchanged; those parts suffice then.  A set with fewer gives all its parts
+    and one more signature, which it shares with any partner in the same position.
     """
     ends, sizes = band_ends(), np.diff(first)
     own = np.searchsorted(ends, sizes)
-    seeded = mix(shingles ^ np.uint64(seed * 0x9E3779B97F4A7C15 % (1 << 64)))
+    seeded = mix(shingles)
+    place = np.minimum(np.searchsorted(widespread, shingles), max(0, len(widespread) - 1))
+    telling = widespread[place] != shingles if len(widespread) else np.ones(len(shingles), bool)
     signatures, owners = [], []
     for band in (own, own - 1):
         used = (sizes > 0) & (band > 0)
@@ -91,8 +102,10 @@ def set_signatures(shingles: np.ndarray, first: np.ndarray, seed: int) -> tuple[
         slot += np.repeat(starts, sizes)[inside]
         sums = np.zeros(int(parts.sum()), np.uint64)
         np.add.at(sums, slot, mix(values))
-        filled = np.flatnonzero(np.bincount(slot, minlength=len(sums)))
         of_slot = np.repeat(np.arange(len(sizes)), parts)
+        told = np.bincount(slot[telling[inside]], minlength=len(sums)) > 0
+        scarce = used & (np.bincount(of_slot[told], minlength=len(sizes)) <= differences)
+        filled = np.flatnonzero(told | scarce[of_slot] & (np.bincount(slot, minlength=len(sums)) > 0))
         label = (np.repeat(band, parts) << 40) + np.arange(len(sums)) - np.repeat(starts, parts)
         signatures.append(mix(sums[filled] ^ mix(label[filled].astype(np.uint64) + np.uint64(1))))
         owners.append(of_slot[filled])
@@ -102,7 +115,10 @@ def set_signatures(shingles: np.ndarray, first: np.ndarray, seed: int) -> tuple[
     return np.concatenate(signatures), np.concatenate(owners)
 
 
-def _signatures(shards: int):
+SETS = "node long, shingles array<long>, sketch array<long>"
+
+
+def _signatures(shards: int, widespread: np.ndarray):
     """Per document a fingerprint of its set (with the set's size) and, with size -1, its
     signatures.  Copies within a block leave the signatures to their first document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +131,7 @@ def _signatures(shards: int):
             order = np.lexsort((docs, prints))
             copies = np.zeros(len(docs), bool)
             copies[order[1:]] = prints[order][1:] == prints[order][:-1]
-            found, owners = set_signatures(shingles, first, seed=1)
+            found, owners = set_signatures(shingles, first, widespread)
             kept = ~copies[owners]
             keys = np.concatenate([prints, found[kept]])
             ids = np.concatenate([docs, docs[owners[kept]]])
@@ -142,24 +158,32 @@ def _meet(found: pa.Table) -> pa.Table:
     return pa.table({"signature": keys[kept], "doc_id": docs[kept], "size": sizes[kept]})
 
 
+def sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One row of 64-bit words per set: for each bit, whether an odd number of shingles fall on it."""
+    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    places = rows * SKETCH_BITS + (shingles % np.uint64(SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(places, minlength=(len(first) - 1) * SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, SKETCH_BITS // 64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each text."""
+    """The shingle set of each text and its sketch."""
     for batch in text_blocks(batches):
         shingles, first = shingle_sets(find_words(batch.column("text"), lower=True))
         sets = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["node", "shingles"])
+        words = SKETCH_BITS // 64
+        sketch = pa.ListArray.from_arrays(pa.array(np.arange(len(first)) * words, pa.int32()),
+                                          pa.array(sketches(shingles, first).ravel()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets, sketch], ["node", "shingles", "sketch"])
 
 
-def _second_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures of sets under another seed."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            rows = batch.slice(start, 500)
-            sets = rows.column("shingles")
-            first = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy(zero_copy_only=False))])
-            found, owners = set_signatures(sets.flatten().to_numpy().view(np.uint64), first, seed=2)
-            yield pa.RecordBatch.from_arrays([rows.column("node").take(pa.array(owners)), pa.array(found.view(np.int64))],
-                                             ["node", "second"])
+def widespread_shingles(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of shingles that several documents of a fixed-size sample hold."""
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").mapInArrow(_sets, SETS)
+    found = (sample.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+             .where(F.col("count") >= WIDESPREAD).select("shingle").toArrow())
+    return np.sort(found.column("shingle").to_numpy().view(np.uint64))
 
 
 def shared_groups(members: DataFrame) -> DataFrame:
@@ -176,44 +200,56 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * common >= 80 * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
-def labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each member's current component; keep only groups that span several."""
-    parts = connected_components(links)
-    members = (members.join(parts, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
+def open_groups(members: DataFrame) -> DataFrame:
+    """Members of the groups that hold more than one component."""
     split = (members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("signature"))
     return members.join(split, "signature")
 
 
+def components_after(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Members with the component that ``links`` put them in; only groups that are still open."""
+    parts = connected_components(links)
+    joined = members.drop("component").join(parts, "node", "left")
+    return open_groups(joined.withColumn("component", F.coalesce("component", "node")))
+
+
 def set_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that connect all linked members of the candidate groups in ``members``."""
     spark = members.sparkSession
     weight = members.groupBy("node").agg(F.sum("members").alias("weight"))
-    best = F.max(F.struct("weight", -F.col("node")))
-    lead = members.join(weight, "node").groupBy("signature").agg(best.alias("best"))
-    pairs = (members.join(lead, "signature")
-             .select(F.least("node", -F.col("best.col2")).alias("a"), F.greatest("node", -F.col("best.col2")).alias("b"))
-             .where("a < b").distinct())
+    weighted = members.join(weight, "node").select("signature", "node", "weight")
+    best = F.max(F.struct("weight", (-F.col("node")).alias("lead"))).alias("best")
+    leads = weighted.groupBy("signature").agg(best).select("signature", (-F.col("best.lead")).alias("lead"))
+    pairs = (weighted.join(leads, "signature").where("node <> lead")
+             .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
     links = cut_lineage(linked(pairs, sets), spark, "links")
-    open_groups = cut_lineage(labelled(members.select("signature", "node"), links), spark, "open")
-    again = (sets.join(open_groups.select("node").distinct(), "node", "left_semi")
-             .mapInArrow(_second_signatures, "node long, second long"))
-    groups = (open_groups.join(again, "node")
-              .select(F.xxhash64("signature", "second").alias("signature"), "node", "component").distinct())
-    order = Window.partitionBy("signature").orderBy("node")
-    groups = cut_lineage(shared_groups(groups).withColumn("nth", F.row_number().over(order)), spark, "groups")
+
+    rest = components_after(links, weighted.join(leads, "signature").where("node <> lead")
+                            .select("signature", "node", "weight"))
+    order = Window.partitionBy("signature").orderBy(F.desc("weight"), "node")
+    sketch = sets.select("node", "sketch", F.size("shingles").alias("size"))
+    groups = cut_lineage(rest.withColumn("nth", F.row_number().over(order)).drop("weight").join(sketch, "node"),
+                         spark, "groups")
     start = 1
-    while groups.where((F.col("nth") > start)).limit(1).count():
-        leads = (groups.where(F.col("nth").between(start, 2 * start - 1))
-                 .select("signature", F.col("node").alias("a"), F.col("nth").alias("lead"),
-                         F.col("component").alias("other")))
-        pairs = (groups.join(leads, "signature").where("nth > lead AND component <> other")
-                 .select("a", F.col("node").alias("b")).distinct())
+    differ = F.aggregate(F.zip_with("sketch", "lead_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+    while groups.where(F.col("nth") > start).limit(1).count():
+        leads = groups.where(F.col("nth").between(start, 2 * start - 1)).select(
+            "signature", *[F.col(name).alias(f"lead_{name}") for name in ("node", "nth", "component", "sketch", "size")])
+        near = (F.col("nth") > F.col("lead_nth")) & (F.col("component") != F.col("lead_component")) \
+            & (9 * differ <= F.col("size") + F.col("lead_size"))
+        pairs = (groups.join(leads, (groups["signature"] == leads["signature"]) & near)
+                 .select(F.least("node", "lead_node").alias("a"), F.greatest("node", "lead_node").alias("b")).distinct())
         found = cut_lineage(linked(pairs, sets), spark, "links")
-        links, start = links.union(found), 2 * start
-        left = groups.where(F.col("nth") >= start).select("signature", "node", "nth")
-        groups = cut_lineage(labelled(left, links), spark, "groups")
+        start *= 2
+        rest = groups.where(F.col("nth") >= start)
+        if found.limit(1).count():
+            links = links.union(found)
+            rest = components_after(links, rest)
+        else:
+            rest = open_groups(rest)
+        groups = cut_lineage(rest, spark, "groups")
     return links
 
 
@@ -230,7 +266,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions")) * SHARDS_PER_PARTITION
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = (docs.mapInArrow(_signatures(shards), "shard int, signatures binary, docs binary, sizes binary")
+    found = (docs.mapInArrow(_signatures(shards, widespread_shingles(docs)), "shard int, signatures binary, docs binary, sizes binary")
              .groupBy("shard").applyInArrow(_meet, "signature long, doc_id long, size long"))
     found = cut_lineage(found, spark, "signatures")
     whole = found.where("size >= 0")
@@ -241,8 +277,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                .select("signature", "node").distinct())
     members = cut_lineage(shared_groups(members), spark, "members")
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = cut_lineage(docs.join(nodes, "doc_id", "left_semi").mapInArrow(_sets, "node long, shingles array<long>")
-                       .groupBy("node").agg(F.max("shingles").alias("shingles")), spark, "sets")
+    sets = cut_lineage(docs.join(nodes, "doc_id", "left_semi").mapInArrow(_sets, SETS)
+                       .groupBy("node").agg(F.max(F.struct("shingles", "sketch")).alias("set"))
+                       .select("node", "set.*"), spark, "sets")
     parts = connected_components(set_links(members, sets))
     return (classes.join(parts, "node", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")))

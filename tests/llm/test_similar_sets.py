@@ -75,8 +75,9 @@ def test_every_link_shares_a_signature():
                 continue
             pool = dice.integers(0, 1 << 63, size + other - common).astype(np.uint64)
             sets = np.concatenate([pool[:size], pool[size - common:]])
-            found, owners = similar_sets.set_signatures(sets, np.array([0, size, size + other]), 1)
-            assert set(found[owners == 0]) & set(found[owners == 1]), (size, other)
+            for widespread in (pool[:0], np.sort(pool[size - common:size]), np.sort(pool[::2]), np.sort(pool[::7])):
+                found, owners = similar_sets.set_signatures(sets, np.array([0, size, size + other]), widespread)
+                assert set(found[owners == 0]) & set(found[owners == 1]), (size, other)
 
 
 def test_one_of_each_group_stays(documents, texts):
@@ -96,3 +97,11 @@ def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (105, 101), (7, 7), (300, 200), (200, 300)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100, 105: 100, 200: 200, 300: 200}
+
+
+def test_sketches_never_differ_more_than_sets():
+    dice = np.random.default_rng(8)
+    for _ in range(100):
+        a, b = (np.unique(dice.integers(0, 3000, dice.integers(0, 900)).astype(np.uint64)) for _ in range(2))
+        rows = similar_sets.sketches(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+        assert np.bitwise_count((rows[0] ^ rows[1]).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
