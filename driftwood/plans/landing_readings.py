@@ -96,3 +96,76 @@ both_formats AS (
   SELECT DISTINCT line_id, source_id, event_id, event_time, device_id, reading, unit FROM csv_rows WHERE NOT is_error)
 SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS event_day FROM both_formats WHERE event_time IS NOT NULL
 """
+
+
+class DailySummary:
+    """Readings per device and day under ``root``; a refresh rewrites only days with new lines.
+
+    Every refresh writes the days it touched to a folder of its own and then records
+    which days these are.  A day is read from the last refresh that touched it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _days(self) -> DataFrame:
+        path = f"{self.root}/days"
+        if path_exists(self.spark, path):
+            return self.spark.read.parquet(path)
+        return self.spark.createDataFrame([], "event_day date, refresh int, folder string")
+
+    def refresh(self, readings: DataFrame) -> int:
+        """Bring the summary up to date with ``readings``; returns the number of days written."""
+        last, folders = self._days().agg(F.max("refresh"), F.collect_set("folder")).first()
+        new = readings
+        if folders:
+            taken = self.spark.read.parquet(*[f"{folder}/lines" for folder in sorted(folders)])
+            new = readings.join(taken, "line_id", "left_anti")
+        new = cut_lineage(new.select("line_id", "event_day"), self.spark, "new-readings")
+        days = cut_lineage(new.select("event_day").distinct(), self.spark, "new-days")
+        count = days.count()
+        if count:
+            folder = work_path(self.spark, "daily-summary")
+            (readings.join(days, "event_day", "left_semi").groupBy("device_id", "event_day")
+             .agg(F.count("*").alias("readings"), F.avg("reading").alias("avg_reading"),
+                  F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading"))
+             .write.parquet(f"{folder}/summary"))
+            new.select("line_id").write.parquet(f"{folder}/lines")
+            (days.select("event_day", F.lit((last or 0) + 1).alias("refresh"), F.lit(folder).alias("folder"))
+             .coalesce(1).write.mode("append").parquet(f"{self.root}/days"))
+        return count
+
+    def table(self) -> DataFrame:
+        """The summary with ``written_by``, the refresh that last wrote the row's day."""
+        days = self._days()
+        current = days.groupBy("event_day").agg(F.max("refresh").alias("written_by"))
+        schema = ("device_id long, event_day date, readings long, avg_reading double, min_reading double, "
+                  "max_reading double, written_by int")
+        result = self.spark.createDataFrame([], schema)
+        for row in days.select("refresh", "folder").distinct().collect():
+            part = self.spark.read.parquet(f"{row['folder']}/summary").withColumn("written_by", F.lit(row["refresh"]))
+            result = result.unionByName(part)
+        return result.join(current, ["event_day", "written_by"], "left_semi").select(*[c.split()[0] for c in schema.split(", ")])
+
+
+def refresh_daily_readings(spark: SparkSession, tables: str, cutoff: dt.datetime = SUMMARY_CUTOFF) -> DataFrame:
+    """Daily readings per device, written for lines received before ``cutoff`` and refreshed with all."""
+    readings = cut_lineage(load_landing_readings(spark, tables).where("device_id IS NOT NULL AND reading IS NOT NULL"),
+                           spark, "device-readings")
+    early = C.lines(spark, tables).where(F.col("received_at") < F.lit(cutoff)).select("line_id")
+    summary = DailySummary(spark, work_path(spark, "summary-days"))
+    summary.refresh(readings.join(early, "line_id", "left_semi"))
+    summary.refresh(readings)
+    return summary.table()
+
+
+REFRESH_DAILY_READINGS_SQL = f"""
+WITH loaded AS ({LOAD_LANDING_READINGS_SQL}),
+arrived AS (SELECT line_id, min(received_at) AS received_at FROM feed_lines GROUP BY line_id),
+used AS (SELECT * FROM loaded JOIN arrived USING (line_id) WHERE device_id IS NOT NULL AND reading IS NOT NULL),
+late AS (SELECT DISTINCT event_day FROM used WHERE received_at >= TIMESTAMPTZ '2025-03-16 00:00:00+00')
+SELECT device_id, event_day, count(*) AS readings, avg(reading) AS avg_reading, min(reading) AS min_reading,
+       max(reading) AS max_reading,
+       CAST(CASE WHEN event_day IN (SELECT event_day FROM late) THEN 2 ELSE 1 END AS INTEGER) AS written_by
+FROM used GROUP BY device_id, event_day
+"""

@@ -18,3 +18,16 @@ def test_every_line_is_accepted_rejected_or_a_header(spark, data_root):
     lines = feed_common.lines(spark, tables).join(feed_common.sources(spark, tables), "source_id", "left")
     headers = {r["line_id"] for r in lines.where("format = 'csv' AND body = csv_columns").select("line_id").collect()}
     assert set(good) | set(bad) | headers == {r["line_id"] for r in lines.select("line_id").collect()}
+
+
+def test_refresh_without_new_lines_writes_nothing(spark):
+    readings = spark.createDataFrame([(1, 7, 2.0, "2025-03-01"), (2, 7, 4.0, "2025-03-01"), (3, 8, 1.0, "2025-03-02")],
+                                     "line_id long, device_id long, reading double, day string")
+    readings = readings.selectExpr("line_id", "device_id", "reading", "CAST(day AS date) AS event_day")
+    summary = landing_readings.DailySummary(spark, work_path(spark, "summary-test"))
+    assert summary.refresh(readings.where("line_id <> 2")) == 2
+    assert summary.refresh(readings) == 1
+    assert summary.refresh(readings) == 0
+    got = {(r["device_id"], str(r["event_day"])): (r["readings"], r["avg_reading"], r["written_by"])
+           for r in summary.table().collect()}
+    assert got == {(7, "2025-03-01"): (2, 3.0, 2), (8, "2025-03-02"): (1, 1.0, 1)}
