@@ -194,7 +194,10 @@ def shared_groups(members: DataFrame) -> DataFrame:
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets have at least 80 % of their union in common."""
-    side = lambda node: sets.select(F.col("node").alias(node), F.col("shingles").alias(f"of_{node}"))
+    pairs = cut_lineage(pairs, pairs.sparkSession, "pairs")
+    # Only the sets of the pairs are moved, not all of them in every turn.
+    side = lambda node: (sets.select(F.col("node").alias(node), F.col("shingles").alias(f"of_{node}"))
+                         .join(pairs.select(node).distinct(), node, "left_semi"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(100 * common >= 80 * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
