@@ -13,6 +13,7 @@ Spark can reach, and a task that is lost and repeated leaves no half file.
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -70,6 +71,8 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     For lower-casing tokenizers that drop white space: words are coded one by one, and
     a word that was seen before needs no second look.  New words are coded in one call,
     closing punctuation apart from the letters before it, as the tokenizer parts them.
+    It does not where NFC or lower-casing turns the last letter into a letter and a mark,
+    as the mark joins the punctuation; such words are coded whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -86,6 +89,8 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
         letters = text.rstrip(PUNCTUATION)
         if not letters or not letters[-1].isalpha():
             return text, ""
+        if not letters[-1].isascii() and not unicodedata.normalize("NFC", letters).lower()[-1].isalpha():
+            return text, ""
         return letters.lower() if letters.isascii() and letters.isalpha() else letters, text[len(letters):]
 
     def learn(words: set[bytes]) -> None:

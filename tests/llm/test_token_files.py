@@ -48,6 +48,14 @@ def test_documents_come_back(spark, documents, monkeypatch, block):
     assert got == want
 
 
+@pytest.mark.parametrize("word", ["\u09b9\u09df", "\u0917\u095c", "KADI\u0130", "\u05d0\ufb2a", "na\u00efv\u00e9", "\u1112\u1161"])
+def test_punctuation_behind_letters_that_the_tokenizer_changes(word):
+    library, encode = Tokenizer.from_file(FILE), token_files.word_encoder(FILE)
+    texts = [word + end for end in ("", ",", ".", "?!", "...")]
+    want = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == want
+
+
 def test_empty_table_and_repeated_ids(documents):
     assert token_files.token_digests(documents([]), FILE).count() == 0
     rows = token_files.token_digests(documents([(2, "a b"), (2, "a b"), (1, "c"), (None, "d")]), FILE).collect()
