@@ -29,8 +29,9 @@ WORD_BUCKETS = 1 << 18
 SEED_BITS = 1 << 24
 # Words of context kept on both sides of the seeds of a passage.
 CONTEXT = 200
-# Share of an item that an alignment must reach to count as a leak.
-SIMILAR = 0.5
+# Share of an item that an alignment must reach to count as a leak: copies with three
+# words in ten replaced reach 0.36, passages that share a seed by chance 0.33.
+SIMILAR = 0.35
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
@@ -153,7 +154,7 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``similarity`` for each benchmark item that a document holds.
 
-    ``similarity`` is the share of the item that its best passage reaches, 0.5 at least.
+    ``similarity`` is the share of the item that its best passage reaches, 0.35 at least.
     Case and punctuation don't matter.  Null and empty texts match nothing, nor do items
     below three words.  Repeated rows count as one.  Empty tables give an empty result.
     """

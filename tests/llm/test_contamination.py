@@ -50,6 +50,23 @@ def test_copies_are_found_and_clean_documents_are_not(documents, benchmark, item
     assert {r["doc_id"] for r in kept.collect()} == {i for i, _ in rows} - {i for i, _ in leaked}
 
 
+def test_copies_with_many_replaced_words_are_found(documents, benchmark, items):
+    dice, rows, leaked = random.Random(8), [], set()
+    for i in range(240):
+        words = some_words(dice.randint(30, 300))
+        if i % 4 == 0:
+            item = dice.choice([0, 1, 3])
+            copy = list(items[item])
+            for at in dice.sample(range(len(copy)), int(len(copy) * dice.choice([0.25, 0.3]))):
+                copy[at] = dice.choice(WORDS)
+            at = dice.randint(0, len(words))
+            words[at:at] = copy
+            leaked.add((i, item))
+        rows.append((i, " ".join(words)))
+    found = contamination.find_leaks(documents(rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == leaked
+
+
 def test_alignment_against_a_plain_table():
     dice = np.random.default_rng(3)
     for _ in range(60):
