@@ -120,8 +120,10 @@ def apply_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
     Returns the columns of ``docs``.  Whole repetitions are rows of their own with
     the same ``doc_id``; the one document of a source that is taken in part is cut
     after its last taken word, and its ``n_chars`` follows.  Documents that the mix
-    does not take are left out.  Rows that repeat a ``doc_id`` are taken alike.
+    does not take are left out.  Rows that repeat a ``doc_id`` are taken alike.  Rows
+    without a ``doc_id`` are passed on once as they are, and count towards no target.
     """
+    unnamed, docs = docs.where("doc_id IS NULL"), docs.where("doc_id IS NOT NULL")
     plan = (plan_mix(document_sizes(docs), weights, max_epochs, seed)
             .groupBy(F.col("doc_id").alias("mix_id"))
             .agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
@@ -141,7 +143,7 @@ def apply_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
     if "n_chars" in docs.columns:
         chars = F.when(F.col("part"), F.length("doc.text")).otherwise(F.col("doc.n_chars"))
         mixed = mixed.select(F.col("doc").withField("n_chars", chars.cast(docs.schema["n_chars"].dataType)).alias("doc"))
-    return mixed.select("doc.*")
+    return mixed.select("doc.*").union(unnamed)
 
 
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -294,6 +294,15 @@ def group_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of each group of near duplicates, and all others' columns as they were."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with the smallest ``doc_id`` of each group of near duplicates, and all others' columns as they were.
+
+    Rows without a ``doc_id`` belong to no group and stay.  Of rows that are equal in all
+    columns one stays, with or without a ``doc_id``.
+    """
+    ids = cut_lineage(similar_documents(docs).groupBy("doc_id")
+                      .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("n"))
+                      .where("stays"), docs.sparkSession, "kept")
+    repeated = cut_lineage(ids.where("n > 1").select("doc_id"), docs.sparkSession, "repeated")
+    once = docs.join(ids.where("n = 1"), "doc_id", "left_semi").select(*docs.columns)
+    others = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    return once.union(others.dropDuplicates())

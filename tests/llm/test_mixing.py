@@ -59,6 +59,14 @@ def test_mixed_corpus_holds_the_taken_words(documents, rows):
     assert words == {k: v for k, v in plan.items() if v}
 
 
+def test_rows_without_id_are_passed_on(documents, rows):
+    unnamed = [(None, "one  two", "en", "a"), (None, None, "en", "b")]
+    mixed = [tuple(r) for r in mixing.apply_mix(documents(rows + unnamed)).collect()]
+    assert sorted(str(r[1]) for r in mixed if r[0] is None) == ["None", "one  two"]
+    assert sorted(r for r in mixed if r[0] is not None and r[3] is not None) == \
+        sorted(tuple(r) for r in mixing.apply_mix(documents(rows)).where("source IS NOT NULL").collect())
+
+
 def test_small_buckets_give_the_same_totals(documents, rows, monkeypatch):
     monkeypatch.setattr(mixing, "DOCS_PER_BUCKET", 7)
     got = mixing.plan_mix(mixing.document_sizes(documents(rows))).groupBy("source", "target").sum("taken").collect()

@@ -87,6 +87,13 @@ def test_one_of_each_group_stays(documents, texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({group for _, _, group in plain_groups(texts)})
 
 
+def test_rows_without_id_stay_and_equal_rows_stay_once(documents):
+    rows = [(1, "a b"), (1, "a b"), (2, "A b"), (3, "c"), (3, "d"), (None, "a b"), (None, "a b"), (None, None)]
+    kept = similar_sets.keep_one_of_each_group(documents(rows)).collect()
+    assert sorted((str(r["doc_id"]), str(r["text"])) for r in kept) == \
+        [("1", "a b"), ("3", "c"), ("3", "d"), ("None", "None"), ("None", "a b")]
+
+
 def test_repeated_ids_and_empty_table(documents):
     got = similar_sets.similar_documents(documents([(1, "a b"), (1, "a b"), (1, "c"), (0, "A b")])).collect()
     assert len(got) == 4
