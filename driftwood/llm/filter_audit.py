@@ -18,7 +18,7 @@ from itertools import permutations
 from math import factorial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwood.session import read_table, ship_code_with_tasks, spread_small_input
@@ -62,15 +62,14 @@ def failures(docs: DataFrame, labels: DataFrame, filters: Mapping[str, Column],
     outcomes = [F.coalesce(name, F.lit(0)).alias(name) for name in OUTCOMES]
     rows = (judged.join(marks, "doc_id", "left").groupBy("doc_id", "part", "digest", "fails", *outcomes)
             .agg(F.count("*").alias("n")))
-    # Copies share their filters, so a text needs its number of rows and its first document only.
+    # Copies share their filters, so the rows of a text are few: one for each part and label.
     kinds = (rows.groupBy("digest", F.col("doc_id").isNull().alias("unnumbered"), "part", "fails", *OUTCOMES)
              .agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "n")).alias("first")))
-    first = (kinds.where(~F.col("unnumbered")).groupBy(F.col("digest").alias("of"))
-             .agg(F.min("first.doc_id").alias("first_id")))
+    first_id = F.min("first.doc_id").over(Window.partitionBy("digest"))
     copy_bit = F.lit(1 << len(filters))
     unique = F.when(F.col("unnumbered"), F.col("n")).when(F.col("first.doc_id") == F.col("first_id"),
                                                           F.col("first.n")).otherwise(0)
-    return (kinds.join(first, F.col("digest") == F.col("of"), "left")
+    return (kinds.withColumn("first_id", first_id)
             .select("part", *OUTCOMES, F.explode(F.array(
                 F.struct(F.col("fails"), unique.alias("n")),
                 F.struct((F.col("fails") + copy_bit).alias("fails"), (F.col("n") - unique).alias("n")))).alias("of"))
