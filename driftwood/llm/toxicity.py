@@ -8,11 +8,12 @@ every task.  Scoring reads each whole text once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,25 @@ class Model(NamedTuple):
     bias: float
 
 
+class Sample(Sequence[Example]):
+    """Documents to learn from: their feature numbers lie in one array, one after the other."""
+
+    def __init__(self, rows: list[pa.Table]) -> None:
+        packed = pa.chunked_array([chunk for table in rows for chunk in table.column("features").chunks], pa.binary())
+        self.labels = np.concatenate([table.column("label").to_numpy() for table in rows]).astype(float)
+        self.ends = np.cumsum(pc.binary_length(packed).to_numpy()) // 4
+        self.features = np.empty(self.ends[-1] if len(packed) else 0, np.int32)
+        for i, features in enumerate(packed):
+            self.features[self.ends[i - 1] if i else 0:self.ends[i]] = np.frombuffer(features.as_buffer(), "<i4")
+
+    def __len__(self) -> int:
+        return len(self.labels)
+
+    def __getitem__(self, i: int) -> Example:
+        at = np.append(self.features[self.ends[i - 1] if i else 0:self.ends[i]], FEATURES)      # the bias comes last
+        return Example(at, np.ones(len(at)), self.labels[i:i + 1])
+
+
 def text_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed features of a block of texts: (text, feature) pairs by kind of n-gram."""
     words = find_words(texts, lower=True, separators=SEPARATORS)
@@ -70,21 +90,20 @@ def fit(labelled: DataFrame) -> Model:
                 ["label", "features"])
 
     totals = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
-    examples, ones, none = [], totals.get(1, 0), np.empty(0)
+    rows, ones, none = [], totals.get(1, 0), np.empty(0)
     if not ones or not totals.get(0):
         share = (ones + 0.5) / (sum(totals.values()) + 1)
         return Model(none.astype(np.int64), none, float(np.log(share / (1 - share))))
     for label in (0, 1):
         chosen = (labelled.where(F.col("label") == label).select("doc_id")
                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS).distinct())
-        rows = (labelled.where(F.col("label") == label).join(chosen, "doc_id", "left_semi")
-                .select("text", "label").mapInArrow(features, "label int, features binary").collect())
-        for row in rows:
-            at = np.append(np.frombuffer(row["features"], "<i4"), FEATURES)      # the bias comes last
-            examples.append(Example(at, np.ones(len(at)), np.array([float(row["label"])])))
-    weights = train(examples, FEATURES + 1, sigmoid, EPOCHS, ALPHA, L1, L2)[:, 0]
-    sampled = sum(example.target[0] for example in examples)
-    shift = np.log(ones / totals[0]) - np.log(sampled / (len(examples) - sampled))
+        rows.append(labelled.where(F.col("label") == label).join(chosen, "doc_id", "left_semi")
+                    .select("text", "label").mapInArrow(features, "label int, features binary").toArrow())
+    sample = Sample(rows)
+    del rows
+    weights = train(sample, FEATURES + 1, sigmoid, EPOCHS, ALPHA, L1, L2)[:, 0]
+    sampled = sample.labels.sum()
+    shift = np.log(ones / totals[0]) - np.log(sampled / (len(sample) - sampled))
     kept = np.flatnonzero(weights[:-1])
     return Model(kept, weights[kept], float(weights[-1] + shift))
 
