@@ -7,8 +7,8 @@ run day or the day before, derives each source and destination key, copies
 the objects, writes the new URL back and reports totals.
 
 Object existence is decided by a join with the store's listing instead of a
-request per object.  The copy itself runs in tasks when store roots are
-given; without them the job plans from the listing alone (a dry run).
+request per object.  Copied bytes are a table too, written by one Spark job, so
+a run is recorded as a whole and a repeated one copies nothing again.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from driftwood.functions import times as T
 from driftwood.functions.object_keys import (destination_key, download_url,
                                              epoch_seconds, key_from_marker)
 from driftwood.operators import objects
-from driftwood.session import cut_lineage, read_table
+from driftwood.session import cut_lineage, read_table, work_path
+from driftwood.sources.load_log import LoadLog
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,8 @@ RUN_DAY = dt.date(2025, 3, 30)
 MARKER = "data-collection"
 DEST_PREFIX = "intake/"
 URL_BASE = "https://media.example.net"
+FILES = "path string, content binary"
+STATUS = "id long, src_key string, dest_key string, status string, bytes long, dest_url string"
 
 
 def _assets(spark, tables):
@@ -117,18 +121,57 @@ def plan_copy(window: DataFrame, listing: DataFrame) -> DataFrame:
         F.when(status == "copied", F.col("new_url")).alias("dest_url"))
 
 
+class SecondStore:
+    """Copied files with their bytes, and one status row per asset and run, under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.log = spark, LoadLog(spark, root)
+
+    def files(self) -> DataFrame:
+        """``path`` and ``content`` of every copied file."""
+        return self.log.read("files", FILES)
+
+    def statuses(self) -> DataFrame:
+        return self.log.read("status", STATUS)
+
+    def copy(self, pending: DataFrame, listing: DataFrame, source: DataFrame) -> DataFrame:
+        """Copy the files of ``pending`` assets that no earlier run copied; one status row each.
+
+        ``source`` holds ``path`` and ``content`` of the first store.  A listed file that it
+        lacks gives the status ``failed`` and stops nothing.  Statuses come from the files
+        as written, and both count once the run is recorded: a stopped run is repeated.
+        """
+        done = self.statuses().where("status = 'copied'").select("id")
+        planned = cut_lineage(plan_copy(pending.join(done, "id", "left_anti"), listing), self.spark, "planned-copies")
+        keys = planned.where("status = 'copied'").select("src_key", "dest_key").distinct()
+        folder = f"copy-{uuid.uuid4().hex[:12]}"
+        (source.join(keys, F.col("path") == F.col("src_key")).select(F.col("dest_key").alias("path"), "content")
+         .write.parquet(f"{self.log.root}/{folder}/files"))
+        written = self.spark.read.schema(FILES).parquet(f"{self.log.root}/{folder}/files").select(
+            F.col("path").alias("dest_key"), F.lit(True).alias("written")).distinct()
+        lost = (F.col("status") == "copied") & F.col("written").isNull()
+        (planned.join(written, "dest_key", "left").select(
+            "id", "src_key", "dest_key", F.when(lost, "failed").otherwise(F.col("status")).alias("status"),
+            F.when(~lost, F.col("bytes")).alias("bytes"), F.when(~lost, F.col("dest_url")).alias("dest_url"))
+         .write.parquet(f"{self.log.root}/{folder}/status"))
+        self.log.record(folder, folder)
+        return self.spark.read.schema(STATUS).parquet(f"{self.log.root}/{folder}/status")
+
+
 def copy_status(spark: SparkSession, tables: str, run_day: dt.date = RUN_DAY,
                 source_root: str | None = None, dest_root: str | None = None) -> DataFrame:
-    """One status row per pending asset of the window.
+    """Copy the pending assets of the window; one status row each.
 
-    With ``source_root`` and ``dest_root`` the objects are copied in tasks and
-    the copy results decide the status ('failed' marks a transfer error); the
-    result is written once so retried tasks or later uses never copy again.
+    The bytes come from the table ``source_files`` and go to a store of this run's own.
+    With ``source_root`` and ``dest_root`` files are copied between those folders instead
+    ('failed' marks a transfer error).  Statuses are written once, so later uses never
+    copy again.
     """
     window = pending_window(_assets(spark, tables), run_day)
-    planned = plan_copy(window, _listing(spark, tables))
     if source_root is None or dest_root is None:
-        return planned
+        store = SecondStore(spark, work_path(spark, "second-store"))
+        return store.copy(window, _listing(spark, tables), read_table(spark, tables, "source_files"))
+    planned = plan_copy(window, _listing(spark, tables))
     to_copy = planned.where(F.col("src_key").isNotNull())
     copied = objects.copy_objects(to_copy, source_root, dest_root)
     result = planned.drop("status", "bytes").join(copied.drop("error"), "id", "left").select(

@@ -357,7 +357,8 @@ def stream_ingest_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
     micro_batch.run_with_retries(lambda: micro_batch.for_each_batch(
         _feed_stream(spark, tables), per_batch, f"{root}/checkpoint", available_now=True))
     keys = ["source_id", "ingest_year", "ingest_month", "ingest_day", "ingest_hour"]
-    per_line = spark.read.parquet(out).groupBy(*keys, "line_id").agg(F.sum("n").alias("n"))
+    columns = ", ".join(f"{key} {'long' if key == 'source_id' else 'string'}" for key in keys)
+    per_line = micro_batch.read_batches(spark, out, f"{columns}, line_id long, n long").groupBy(*keys, "line_id").agg(F.sum("n").alias("n"))
     return per_line.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("lines"),
                                        F.count(F.lit(1)).alias("distinct_lines"))
 
@@ -371,7 +372,7 @@ SELECT source_id, strftime(timezone('UTC', received_at), '%Y') AS ingest_year,
 FROM feed_lines GROUP BY ALL
 """
 
-STREAM_COLUMNS = ["line_id", "source_id", "received_at", "event_id", "event_time"]
+STREAM_TABLE = "line_id long, source_id long, received_at timestamp, event_id string, event_time timestamp"
 
 
 def feed_stream_load(spark: SparkSession, tables: str, retries: int = micro_batch.DEFAULT_RETRIES) -> DataFrame:
@@ -403,11 +404,7 @@ def feed_stream_load(spark: SparkSession, tables: str, retries: int = micro_batc
     micro_batch.run_with_retries(lambda: micro_batch.for_each_batch(
         stream, per_batch, f"{root}/checkpoint", available_now=True,
         state_partitions=state_partitions), retries=retries)
-    table = files.read_if_exists(spark, target)
-    if table is None:
-        return spark.createDataFrame([], "line_id bigint, source_id bigint, received_at timestamp, "
-                                         "event_id string, event_time timestamp")
-    return table.select(*STREAM_COLUMNS)
+    return micro_batch.read_batches(spark, target, STREAM_TABLE)
 
 
 FEED_STREAM_LOAD_SQL = f"""
@@ -436,7 +433,7 @@ def stream_batch_retry(spark: SparkSession, tables: str, failures: int = 1) -> D
     attempts = micro_batch.run_with_retries(lambda: micro_batch.for_each_batch(
         _feed_stream(spark, tables), per_batch, f"{root}/checkpoint", available_now=True),
         retries=max(micro_batch.DEFAULT_RETRIES, failures))
-    counts = spark.read.parquet(out).groupBy("source_id").agg(F.sum("lines").cast("bigint").alias("lines"))
+    counts = micro_batch.read_batches(spark, out, "source_id long, lines long").groupBy("source_id").agg(F.sum("lines").cast("bigint").alias("lines"))
     return counts.withColumn("attempts", F.lit(attempts))
 
 

@@ -13,19 +13,24 @@ Every job takes ``(spark, tables)`` plus keyword parameters.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators import fields, relational
-from driftwood.session import read_table, work_path
+from driftwood.session import cut_lineage, read_table, work_path
 from driftwood.sources import catalog, incremental, ranges
 
 KEY = "record_id"
 RECORD_COLUMNS = ["record_id", "created_at", "updated_at", "title", "status", "owner_id",
                   "score", "notes"]
 COMPARED_COLUMNS = ["created_at", "updated_at", "title", "status", "owner_id", "score", "notes"]
-# The committed mark used by the registered incremental extract.
+log = logging.getLogger(__name__)
+
+EXTRACT = "record_id long, change_time timestamp, new_mark timestamp"
+# The committed mark that the incremental extract starts from.
 CHANGED_SINCE_MARK = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
 RANGE_LOWER, RANGE_UPPER, RANGE_COUNT = 0, 10, 5
 
@@ -57,8 +62,11 @@ def insert_missing(source: DataFrame, target: DataFrame, keys: list[str]) -> Dat
 
 
 def sync_insert_missing(spark: SparkSession, tables: str) -> DataFrame:
-    """record_target after inserting the record_source rows whose key it lacks."""
-    return insert_missing(_source(spark, tables), _target(spark, tables), [KEY])
+    """record_target with the record_source rows whose key it lacks, which are written beside it."""
+    source, target = _source(spark, tables), _target(spark, tables)
+    added = cut_lineage(missing_rows(source, target, [KEY]), spark, "inserted-records")
+    log.info("records scanned: %d, inserted: %d", source.count(), added.count())
+    return target.unionByName(added)
 
 
 SYNC_INSERT_MISSING_SQL = """
@@ -148,10 +156,10 @@ def upsert(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def sync_upsert_records(spark: SparkSession, tables: str) -> DataFrame:
-    """record_target after upserting record_source into it (fails on duplicate source keys)."""
+    """A new snapshot of record_target with record_source upserted (fails on duplicate source keys)."""
     source = _source(spark, tables)
     assert_unique_keys(source, [KEY])
-    return upsert(source, _target(spark, tables), [KEY])
+    return cut_lineage(upsert(source, _target(spark, tables), [KEY]), spark, "record-snapshot")
 
 
 SYNC_UPSERT_RECORDS_SQL = """
@@ -286,8 +294,12 @@ def changed_since(df: DataFrame, mark: dt.datetime | None) -> DataFrame:
 
 def records_changed_since(spark: SparkSession, tables: str,
                           mark: dt.datetime = CHANGED_SINCE_MARK) -> DataFrame:
-    """Incremental extract of record_source after a committed high-water mark."""
-    return changed_since(_source(spark, tables), mark)
+    """Extract of record_source after a committed high-water mark, as written, with the new mark."""
+    root = work_path(spark, "changed-records")
+    state = incremental.HighWaterMark(spark, f"{root}/state", "records_changed_since", "extract")
+    state.commit(mark)
+    extract_changed(spark, _source(spark, tables), state, f"{root}/extract")
+    return extracted(spark, state)
 
 
 RECORDS_CHANGED_SINCE_SQL = """
@@ -301,18 +313,22 @@ def extract_changed(spark: SparkSession, df: DataFrame, state: incremental.HighW
                     output: str) -> int:
     """Write rows changed since the committed mark, then commit the new mark.
 
-    The mark only moves after the extract is written, so a failed run is
-    simply repeated.  Returns the rows written.
+    Each run writes a folder of its own under ``output``, and the commit names it.  A run
+    that stops before its commit is simply repeated: :func:`extracted` never reads what it
+    wrote.  Returns the rows written.
     """
-    extract = changed_since(df, state.read()).drop("new_mark")
-    staged = work_path(spark, "changed-extract")
-    extract.write.parquet(staged)
-    written = spark.read.parquet(staged)
-    n = written.count()
-    if n:
-        written.write.mode("append").parquet(output)
-        state.commit(written.agg(F.max("change_time")).first()[0])
-    return n
+    folder = f"{output.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    changed_since(df, state.read()).write.parquet(folder)
+    written, mark = spark.read.schema(EXTRACT).parquet(folder).agg(F.count("*"), F.max("change_time")).first()
+    if written:
+        state.commit(mark, folder)
+    return written
+
+
+def extracted(spark: SparkSession, state: incremental.HighWaterMark) -> DataFrame:
+    """All rows of committed extracts."""
+    folders = state.folders()
+    return spark.read.schema(EXTRACT).parquet(*folders) if folders else spark.createDataFrame([], EXTRACT)
 
 
 def union_records_by_name(spark: SparkSession, tables: str) -> DataFrame:

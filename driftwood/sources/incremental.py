@@ -17,7 +17,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.sources.files import path_exists
+
 MODES = ("enable", "pause", "disable")
+MARKS = "mark timestamp, folder string"
 
 
 class ProcessedFiles:
@@ -56,7 +59,11 @@ class ProcessedFiles:
 
 
 class HighWaterMark:
-    """The largest change time committed by an earlier run of (job, step)."""
+    """The largest change time committed by an earlier run of (job, step), and where runs wrote.
+
+    A commit names the folder of its run.  Only named folders are read, so what a run
+    wrote before it stopped does not count and is written again by the next one.
+    """
 
     def __init__(self, spark: SparkSession, state_root: str, job: str, step: str,
                  mode: str = "enable"):
@@ -70,14 +77,21 @@ class HighWaterMark:
         if self.mode == "disable":
             return None
         try:
-            row = self.spark.read.parquet(self.path).agg(F.max("mark")).first()
+            row = self.spark.read.schema(MARKS).parquet(self.path).agg(F.max("mark")).first()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
         return row[0] if row else None
 
-    def commit(self, mark: dt.datetime | None) -> None:
+    def folders(self) -> list[str]:
+        """Folders that committed runs wrote."""
+        if not path_exists(self.spark, self.path):
+            return []
+        rows = self.spark.read.schema(MARKS).parquet(self.path).where("folder IS NOT NULL").collect()
+        return sorted(row["folder"] for row in rows)
+
+    def commit(self, mark: dt.datetime | None, folder: str | None = None) -> None:
         if self.mode != "enable" or mark is None:
             return
-        self.spark.createDataFrame([(mark,)], "mark timestamp").write.mode("append").parquet(self.path)
+        self.spark.createDataFrame([(mark, folder)], MARKS).coalesce(1).write.mode("append").parquet(self.path)

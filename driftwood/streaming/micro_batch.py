@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from driftwood.sources.load_log import LoadLog
+
 log = logging.getLogger(__name__)
 
 # Waits between restarts: 1 s, 2 s, then 5 s for every later attempt.
@@ -130,17 +132,16 @@ def run_with_retries(start: Callable[[], object], retries: int = DEFAULT_RETRIES
             sleep(wait)
 
 
-def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one batch's rows under ``path/batch_id=<id>`` exactly once.
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Add one batch's rows to the table under ``path`` exactly once.
 
-    A batch whose folder was already committed (``_SUCCESS`` present) by an
-    earlier attempt is skipped, so a re-run batch is not written twice; an
-    attempt that failed before committing left only hidden temporary files,
-    which readers ignore.
+    Every attempt writes a folder of its own, and a batch counts only once its folder is
+    recorded, so neither a stop halfway nor a batch that runs again leaves a double row,
+    also on stores that lay no marker beside finished files.
     """
-    from driftwood.sources.files import path_exists
+    LoadLog(batch.sparkSession, path).write(f"batch-{batch_id}", {"rows": batch})
+
 
-    target = f"{path.rstrip('/')}/batch_id={batch_id}"
-    if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-        return
-    batch.write.mode("append").format(fmt).save(target)
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of the batches that :func:`write_batch` finished under ``path``."""
+    return LoadLog(spark, path).read("rows", schema)

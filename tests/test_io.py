@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftwood.operators import objects
 from driftwood.plans import feed_loads, sync
 from driftwood.session import work_path
-from driftwood.sources import catalog, files, incremental
+from driftwood.sources import catalog, files, incremental, load_log
 from driftwood.streaming import micro_batch
 
 
@@ -126,6 +126,23 @@ def test_high_water_mark_and_extract(spark):
     assert sync.extract_changed(spark, df, mark, out) == 0
 
 
+def test_extract_stopped_before_its_commit_is_repeated_without_double_rows(spark, monkeypatch):
+    df = spark.range(5).selectExpr("id AS record_id", "timestamp'2025-01-01' AS created_at", "CAST(NULL AS timestamp) AS updated_at")
+    mark = incremental.HighWaterMark(spark, work_path(spark, "state"), "job", "stopped")
+    out = work_path(spark, "extract")
+
+    def stop(*args):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(mark, "commit", stop)
+        with pytest.raises(RuntimeError):
+            sync.extract_changed(spark, df, mark, out)
+    assert sync.extracted(spark, mark).count() == 0
+    assert sync.extract_changed(spark, df, mark, out) == 5
+    assert sorted(r["record_id"] for r in sync.extracted(spark, mark).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_stream_retries_with_back_off():
     waits = []
 
@@ -160,7 +177,25 @@ def test_stream_restart_does_not_duplicate(spark):
         lambda: micro_batch.for_each_batch(stream, per_batch, checkpoint, available_now=True),
         sleep=lambda s: None)
     assert attempts == 2
-    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == [1, 2]
+    assert sorted(r["id"] for r in micro_batch.read_batches(spark, out, "id long, v string").collect()) == [1, 2]
+
+
+def test_batch_stopped_after_its_files_were_written(spark, monkeypatch):
+    """Files in place without the record of their batch do not count, and the retry writes all rows."""
+    batch, out = spark.range(3), work_path(spark, "stopped-batch")
+
+    def stop(*args):
+        raise RuntimeError("stopped before the record")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(load_log.LoadLog, "record", stop)
+        with pytest.raises(RuntimeError):
+            micro_batch.write_batch(batch, out, 0)
+    assert micro_batch.read_batches(spark, out, "id long").count() == 0
+    for _ in range(2):
+        micro_batch.write_batch(batch, out, 0)
+    micro_batch.write_batch(spark.range(3, 4), out, 1)
+    assert sorted(r["id"] for r in micro_batch.read_batches(spark, out, "id long").collect()) == [0, 1, 2, 3]
 
 
 def test_spigot_passes_frame_through(spark):
