@@ -16,9 +16,11 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,14 +67,14 @@ def unpack_ids(ids_by_rank: bytes, control: bytes, data: bytes, n: int) -> np.nd
     return np.frombuffer(ids_by_rank, "<u4")[ranks]
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
+def word_encoder(tokenizer_file: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their token ids as little-endian 32-bit integers.
 
-    For lower-casing tokenizers that drop white space: words are coded one by one, and
-    a word that was seen before needs no second look.  New words are coded in one call,
-    closing punctuation apart from the letters before it, as the tokenizer parts them.
-    It does not where NFC or lower-casing turns the last letter into a letter and a mark,
-    as the mark joins the punctuation; such words are coded whole.
+    For lower-casing tokenizers that drop white space: a block's distinct words are coded
+    one by one, and a word that was seen before needs no second look.  New words are coded
+    in one call, closing punctuation apart from the letters before it, as the tokenizer
+    parts them.  It does not where NFC or lower-casing turns the last letter into a letter
+    and a mark, as the mark joins the punctuation; such words are coded whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -81,37 +83,45 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     merges = Tokenizer(tokenizer.model)       # all that plain lower-case letters need
-    known: dict[bytes, bytes] = {}
+    known: dict[str, bytes] = {}
     parts: dict[str, bytes] = {"": b""}
 
-    def split(word: bytes) -> tuple[str, str]:
-        text = word.decode()
-        letters = text.rstrip(PUNCTUATION)
-        if not letters or not letters[-1].isalpha():
-            return text, ""
-        if not letters[-1].isascii() and not unicodedata.normalize("NFC", letters).lower()[-1].isalpha():
-            return text, ""
-        return letters.lower() if letters.isascii() and letters.isalpha() else letters, text[len(letters):]
-
-    def learn(words: set[bytes]) -> None:
-        pairs = {word: split(word) for word in words}
-        new = {part for pair in pairs.values() for part in pair}.difference(parts)
+    def split(word: str) -> tuple[str, str]:
+        letters = word.rstrip(PUNCTUATION)
+        if letters.isascii():
+            if letters.isalpha():
+                return letters.lower(), word[len(letters):]
+            return (letters, word[len(letters):]) if letters and letters[-1].isalpha() else (word, "")
+        if letters[-1].isalpha() and (letters[-1].isascii() or unicodedata.normalize("NFC", letters).lower()[-1].isalpha()):
+            return letters, word[len(letters):]
+        return word, ""
+
+    def learn(words: list[str]) -> list[bytes]:
+        letters, rests = zip(*map(split, words)) if words else ((), ())
+        new = {part for part in chain(letters, set(rests)) if part not in parts}
         plain = [part for part in new if part.isascii() and part.isalpha() and part.islower()]
         other = list(new.difference(plain))
         for coder, texts in ((merges, plain), (tokenizer, other)):
             found = coder.encode_batch_fast(texts, add_special_tokens=False)
-            parts.update((text, array("I", code.ids).tobytes()) for text, code in zip(texts, found))
-        known.update((word, parts[letters] + parts[rest]) for word, (letters, rest) in pairs.items())
-
-    def encode(texts: list[str]) -> list[bytes]:
-        words = [text.encode().split() for text in texts]
-        used = set().union(*words)
+            parts.update(zip(texts, [array("I", code.ids).tobytes() for code in found]))
+        coded = [parts[word] + parts[rest] if rest else parts[word] for word, rest in zip(letters, rests)]
+        known.update(zip(words, coded))
+        return coded
+
+    def encode(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        block = words.flatten().dictionary_encode()
+        distinct = block.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(known) > KNOWN_WORDS:
             known.clear()
             parts.clear()
             parts[""] = b""
-        learn(used.difference(known))
-        return [b"".join(map(known.__getitem__, found)) for found in words]
+        coded = [known.get(word) for word in distinct]
+        unknown = [i for i, ids in enumerate(coded) if ids is None]
+        for i, ids in zip(unknown, learn([distinct[i] for i in unknown])):
+            coded[i] = ids
+        offsets = pc.subtract(words.offsets, words.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(coded, pa.binary()).take(block.indices)), b"")
 
     return encode
 
@@ -138,8 +148,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             return pa.RecordBatch.from_pylist([dict(zip(schema.names, columns))], schema)
 
         for batch in text_blocks(batches):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), to_ids(texts)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), to_ids(batch.column("text")).to_pylist()):
                 doc_ids.append(doc_id)
                 coded.append(ids + end)
                 size += len(coded[-1]) // 4

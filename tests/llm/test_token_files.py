@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -53,7 +54,7 @@ def test_punctuation_behind_letters_that_the_tokenizer_changes(word):
     library, encode = Tokenizer.from_file(FILE), token_files.word_encoder(FILE)
     texts = [word + end for end in ("", ",", ".", "?!", "...")]
     want = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == want
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(pa.array(texts)).to_pylist()] == want
 
 
 def test_empty_table_and_repeated_ids(documents):
