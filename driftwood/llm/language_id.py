@@ -25,6 +25,7 @@ from driftwood.session import read_table, ship_code_with_tasks
 BUCKETS = 1 << 14
 # Most documents the model is fitted on, shared evenly by the languages.
 SAMPLE = 6_000
+SLICES = 64
 EPOCHS, ALPHA, L1, L2 = 4, 1.0, 0.5, 0.1
 UNKNOWN = "und"
 
@@ -83,9 +84,13 @@ def sample_documents(docs: DataFrame) -> list:
     Every language gives the same number at most, so rare ones are learned too.
     """
     languages = docs.select("lang").distinct().count()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.select("doc_id", "lang").withColumn("nth", F.row_number().over(order))
-              .where(F.col("nth") <= max(1, SAMPLE // max(1, languages))).select("doc_id", "nth"))
+    chosen = docs.select("doc_id", "lang")
+    # First within slices, so that no task sorts all documents of a common language.
+    for keys in (["lang", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(SLICES))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = (chosen.select("doc_id", "lang").withColumn("nth", F.row_number().over(order))
+                  .where(F.col("nth") <= max(1, SAMPLE // max(1, languages))))
+    chosen = chosen.select("doc_id", "nth")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
@@ -137,7 +142,7 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     text if no language was learned.  Repeated rows are predicted each.
     """
     ship_code_with_tasks()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))     # workers need not know the class
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, idf, weights, temperature = shared.value
