@@ -32,6 +32,10 @@ CONTEXT = 200
 # Share of an item that an alignment must reach to count as a leak: copies with three
 # words in ten replaced reach 0.36, passages that share a seed by chance 0.33.
 SIMILAR = 0.35
+# In short items a few equal words reach that share by chance.  An alignment must also
+# score this many words (all but one, if the item has fewer), or this share of a short
+# item's words must stand in the passage at their distances from each other.
+SCORED, IN_PLACE, SHORT = 5, 0.65, 14
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
@@ -130,6 +134,13 @@ def find_passages(docs: DataFrame, table: np.ndarray) -> DataFrame:
             .mapInArrow(find, "doc_id long, start long, seeds array<long>, passage string"))
 
 
+def in_place(item: np.ndarray, passage: np.ndarray) -> float:
+    """The largest share of the item's words that the passage holds at the same distances."""
+    margin = np.zeros(len(item) - 1, passage.dtype)
+    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([margin, passage, margin]), len(item))
+    return float((windows == item).sum(axis=1).max() / len(item))
+
+
 def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     """Best local alignment of two word sequences: 1 for each equal word, -1 for each
     changed, added or missing one; as a share of the item's words."""
@@ -143,9 +154,18 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return best / max(1, len(item))
 
 
+def similarity(item: np.ndarray, passage: np.ndarray) -> float:
+    """How much of an item a passage holds, as a share of its words; 0 for chance matches."""
+    aligned = alignment(item, passage)
+    if round(aligned * len(item)) >= min(len(item) - 1, SCORED):
+        return aligned
+    placed = in_place(item, passage) if 0 < len(item) <= SHORT else 0.0
+    return placed if placed >= IN_PLACE else 0.0
+
+
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = [alignment(plain_words(pa.array([item]))[1], plain_words(pa.array([passage]))[1])
+        scores = [similarity(plain_words(pa.array([item]))[1], plain_words(pa.array([passage]))[1])
                   for item, passage in zip(batch.column("item").to_pylist(), batch.column("passage").to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), batch.column("start"),
                                           pa.array(scores, pa.float64())], ["doc_id", "item_id", "start", "similarity"])
@@ -156,7 +176,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``similarity`` is the share of the item that its best passage reaches, 0.35 at least.
     Case and punctuation don't matter.  Null and empty texts match nothing, nor do items
-    below three words.  Repeated rows count as one.  Empty tables give an empty result.
+    below three words.  Of items up to 14 words, copies with three words in ten replaced
+    are found, and passages that only share three words in a row are not.  Repeated rows count as one.  Empty tables give an empty result.
     """
     ship_code_with_tasks()
     spark = docs.sparkSession

@@ -81,3 +81,30 @@ def test_alignment_against_a_plain_table():
 def test_empty_tables(documents, benchmark):
     assert contamination.find_leaks(documents([]), benchmark).count() == 0
     assert contamination.find_leaks(documents([(1, "some text of words")]), benchmark.limit(0)).count() == 0
+
+
+def test_short_items(spark, documents):
+    """Copies of short items are found with three words in ten replaced, three shared words are not enough."""
+    dice, rows, leaked, items = random.Random(12), [], set(), {}
+    for item in range(110):
+        n = 5 + item % 11
+        items[item] = dice.sample(WORDS[100:], n)
+        before, after = some_words(dice.randint(0, 60)), some_words(dice.randint(0, 60))
+        if item % 2:
+            copy = list(items[item])
+            for at in dice.sample(range(n), int(0.3 * n)):
+                copy[at] = f"other{at}"
+            if any(not word.startswith("other") for word in copy) and longest_run(copy) >= 3:
+                leaked.add((item, item))
+        else:
+            at = dice.randint(0, n - 3)
+            copy = items[item][at:at + 3]
+        rows.append((item, " ".join(before + copy + after)))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contamination.find_leaks(documents(rows), benchmark).collect()}
+    assert len(leaked) > 30 and found == leaked
+
+
+def longest_run(words):
+    """Most words in a row that were not replaced; a seed takes three."""
+    return max(len(run.split()) for run in " ".join("|" if word.startswith("other") else word for word in words).split("|"))
