@@ -85,6 +85,15 @@ def cut_lineage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so when the driver's JVM collects garbage, which a driver with memory to spare
+    puts off while a loop of large joins fills the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def ship_code_with_tasks() -> None:
     """Send this library's functions to Python workers by value.
 
