@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from driftwood.llm.components import connected_components
 from driftwood.llm.packed_rows import pack_by_key, unpack
 from driftwood.llm.words import Words, find_words, mix, ngram_hashes, text_blocks, word_hashes
-from driftwood.session import cut_lineage, read_table, ship_code_with_tasks
+from driftwood.session import cut_lineage, free_shuffles, read_table, ship_code_with_tasks
 
 SHINGLE = 5
 SHARDS_PER_PARTITION = 4
@@ -253,6 +253,7 @@ def set_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         else:
             rest = open_groups(rest)
         groups = cut_lineage(rest, spark, "groups")
+        free_shuffles(spark)
     return links
 
 
@@ -283,6 +284,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = cut_lineage(docs.join(nodes, "doc_id", "left_semi").mapInArrow(_sets, SETS)
                        .groupBy("node").agg(F.max(F.struct("shingles", "sketch")).alias("set"))
                        .select("node", "set.*"), spark, "sets")
+    free_shuffles(spark)
     parts = connected_components(set_links(members, sets))
     return (classes.join(parts, "node", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")))
