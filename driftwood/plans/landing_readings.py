@@ -114,8 +114,12 @@ class DailySummary:
             return self.spark.read.parquet(path)
         return self.spark.createDataFrame([], "event_day date, refresh int, folder string")
 
-    def refresh(self, readings: DataFrame) -> int:
-        """Bring the summary up to date with ``readings``; returns the number of days written."""
+    def refresh(self, readings: DataFrame, run: int | None = None) -> int:
+        """Bring the summary up to date with ``readings``; returns the number of days written.
+
+        ``run`` numbers this refresh, greater than all before; by default one more than the
+        last that wrote a day.
+        """
         last, folders = self._days().agg(F.max("refresh"), F.collect_set("folder")).first()
         new = readings
         if folders:
@@ -131,7 +135,7 @@ class DailySummary:
                   F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading"))
              .write.parquet(f"{folder}/summary"))
             new.select("line_id").write.parquet(f"{folder}/lines")
-            (days.select("event_day", F.lit((last or 0) + 1).alias("refresh"), F.lit(folder).alias("folder"))
+            (days.select("event_day", F.lit(run or (last or 0) + 1).alias("refresh"), F.lit(folder).alias("folder"))
              .coalesce(1).write.mode("append").parquet(f"{self.root}/days"))
         return count
 
@@ -154,8 +158,8 @@ def refresh_daily_readings(spark: SparkSession, tables: str, cutoff: dt.datetime
                            spark, "device-readings")
     early = C.lines(spark, tables).where(F.col("received_at") < F.lit(cutoff)).select("line_id")
     summary = DailySummary(spark, work_path(spark, "summary-days"))
-    summary.refresh(readings.join(early, "line_id", "left_semi"))
-    summary.refresh(readings)
+    summary.refresh(readings.join(early, "line_id", "left_semi"), run=1)
+    summary.refresh(readings, run=2)
     return summary.table()
 
 

@@ -1,5 +1,6 @@
 """The readings table of the whole feed: nothing is lost, and reruns add nothing."""
 
+import datetime as dt
 import os
 
 from driftwood.plans import feed_common, landing_readings
@@ -31,3 +32,10 @@ def test_refresh_without_new_lines_writes_nothing(spark):
     got = {(r["device_id"], str(r["event_day"])): (r["readings"], r["avg_reading"], r["written_by"])
            for r in summary.table().collect()}
     assert got == {(7, "2025-03-01"): (2, 3.0, 2), (8, "2025-03-02"): (1, 1.0, 1)}
+
+
+def test_no_line_before_the_cut(spark, data_root):
+    """All days are written by the second run, though the first wrote nothing."""
+    cut = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    rows = landing_readings.refresh_daily_readings(spark, os.path.join(data_root, "sf0.001"), cut).collect()
+    assert rows and {r["written_by"] for r in rows} == {2}
