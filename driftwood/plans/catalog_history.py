@@ -19,6 +19,7 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField,
                                StructType)
 
 from driftwood.operators import fields, nested, relational
+from driftwood.operators.neighbours import with_neighbour
 from driftwood.session import read_table, work_path
 
 # Default parameters of the registered jobs.
@@ -373,18 +374,17 @@ def schema_drift(versions: DataFrame) -> DataFrame:
     """Columns added, dropped or retyped between consecutive versions of each table.
 
     Versions are ordered by update time, then version_id.  The previous
-    version's columns travel with each version (a window over the table
-    name), then both column lists are exploded and compared with a full
-    outer join on (version, column name).
+    version's columns travel with each version (tables with very many versions
+    are spread over several tasks), then both column lists are exploded and
+    compared with a full outer join on (version, column name).
     """
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("name").orderBy("update_time", "version_id")
-    paired = versions.select(
+    flat = versions.select(
         "version_id", F.col("table.name").alias("name"),
         F.col("table.updateTime").alias("update_time"),
         F.coalesce(F.col("table.columns"), F.array()).alias("cols"),
-    ).withColumn("prev_cols", F.lag("cols").over(order)).where(F.col("prev_cols").isNotNull())
+    )
+    paired = with_neighbour(flat, "name", ["update_time", "version_id"], {"prev_cols": "cols"}, previous=True) \
+        .where(F.col("prev_cols").isNotNull())
     keys = ["name", "version_id", "update_time"]
     new = paired.select(*keys, F.explode("cols").alias("c")).select(
         *keys, F.col("c.name").alias("column_name"), F.col("c.type").alias("new_type"))

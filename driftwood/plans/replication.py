@@ -8,10 +8,11 @@ it can simply be repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators import relational
+from driftwood.operators.neighbours import ROWS_PER_RANGE, with_neighbour
 from driftwood.plans.sync import KEY, compact_changes
 from driftwood.session import read_table, work_path
 
@@ -111,17 +112,19 @@ FROM counted r
 """
 
 
-def history(full_load: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every version of every record with the changes that started and ended it."""
+def history(full_load: DataFrame, changes: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Every version of every record with the changes that started and ended it.
+
+    Records with more than ``rows_per_range`` changes are spread over several tasks.
+    """
     first = full_load.select(KEY, F.lit(None).cast("bigint").alias("from_seq"), F.lit(None).cast("timestamp").alias("valid_from"),
                              F.lit("I").alias("op"), *IMAGE)
     logged = changes.select(KEY, F.col("change_seq").alias("from_seq"), F.col("changed_at").alias("valid_from"), "op",
                             *IMAGE).distinct()
-    following = Window.partitionBy(KEY).orderBy(F.col("from_seq").asc_nulls_first())
-    return (first.unionByName(logged)
-            .withColumn("to_seq", F.lead("from_seq").over(following))
-            .withColumn("valid_to", F.lead("valid_from").over(following))
-            .where("op <> 'D'")
+    versions = with_neighbour(first.unionByName(logged), KEY, ["from_seq"], {"to_seq": "from_seq", "valid_to": "valid_from"},
+                              rows_per_range=rows_per_range,
+                              counted=changes.select(KEY, F.col("change_seq").alias("from_seq")))
+    return (versions.where("op <> 'D'")
             .select(KEY, "from_seq", "to_seq", "valid_from", "valid_to", F.col("to_seq").isNull().alias("is_current"),
                     *IMAGE))
 
