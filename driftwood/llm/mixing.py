@@ -117,32 +117,22 @@ def apply_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
               seed: int = SEED) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it.
 
-    Returns the columns of ``docs``.  Whole repetitions are rows of their own with
-    the same ``doc_id``; the one document of a source that is taken in part is cut
-    after its last taken word, and its ``n_chars`` follows.  Documents that the mix
-    does not take are left out.  Rows that repeat a ``doc_id`` are taken alike.  Rows
-    without a ``doc_id`` are passed on once as they are, and count towards no target.
+    Returns the columns of ``docs``.  Repetitions are rows of their own with the same
+    ``doc_id``, and no text is cut: the one document of a source that the mix takes in
+    part is taken once more if at least half of it is wanted, else not.  A source thus
+    comes within half of that document of its target.  Documents that the mix does not
+    take are left out.  Rows that repeat a ``doc_id`` are taken alike.  Rows without a
+    ``doc_id`` are passed on once as they are, and count towards no target.
     """
     unnamed, docs = docs.where("doc_id IS NULL"), docs.where("doc_id IS NOT NULL")
     plan = (plan_mix(document_sizes(docs), weights, max_epochs, seed)
             .groupBy(F.col("doc_id").alias("mix_id"))
             .agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
             .where("taken > 0"))
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
     mixed = (docs.select(F.struct("*").alias("doc"))
-             .join(plan, F.col("doc.doc_id") == F.col("mix_id"))
-             .select("doc", "taken", "size", copies.alias("copy")))
-    words_left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    part = words_left < F.col("size")
-    first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), words_left.cast("string"),
-                           F.lit("}+"))
-    cut = F.call_function("regexp_extract", F.col("doc.text"), first_words, F.lit(0))
-    doc = F.col("doc").withField("text", F.when(part, cut)
-                                 .otherwise(F.col("doc.text")))
-    mixed = mixed.select(doc.alias("doc"), part.alias("part"))
-    if "n_chars" in docs.columns:
-        chars = F.when(F.col("part"), F.length("doc.text")).otherwise(F.col("doc.n_chars"))
-        mixed = mixed.select(F.col("doc").withField("n_chars", chars.cast(docs.schema["n_chars"].dataType)).alias("doc"))
+             .join(plan.select("mix_id", times.alias("times")).where("times > 0"), F.col("doc.doc_id") == F.col("mix_id"))
+             .select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))))
     return mixed.select("doc.*").union(unnamed)
 
 

@@ -47,16 +47,22 @@ def test_targets_and_taken_words(documents, rows):
         assert abs(words - want[source]) <= 1
 
 
-def test_mixed_corpus_holds_the_taken_words(documents, rows):
-    docs = documents(rows).selectExpr("*", "'x' AS taken", "1 AS copy")   # extra columns named like the plan's
-    plan = {r["doc_id"]: r["taken"] for r in mixing.plan_mix(mixing.document_sizes(docs)).collect()}
+def test_mixed_corpus_holds_whole_documents(documents, rows):
+    docs = documents(rows).selectExpr("*", "'x' AS taken", "1 AS times")   # extra columns named like the plan's
+    plan = {r["doc_id"]: r for r in mixing.plan_mix(mixing.document_sizes(docs)).collect()}
     mixed = mixing.apply_mix(docs)
     assert mixed.columns == docs.columns
-    words = {}
+    given = {r["doc_id"]: tuple(r) for r in docs.collect()}
+    times = dict.fromkeys(given, 0)
     for r in mixed.collect():
-        assert r["n_chars"] == len(r["text"])
-        words[r["doc_id"]] = words.get(r["doc_id"], 0) + len(r["text"].split())
-    assert words == {k: v for k, v in plan.items() if v}
+        assert tuple(r) == given[r["doc_id"]]
+        times[r["doc_id"]] += 1
+    in_part = [r["source"] for r in plan.values() if r["size"] and r["taken"] % r["size"]]
+    assert in_part and len(in_part) == len(set(in_part))                    # one document of a source at most
+    for doc_id, r in plan.items():
+        assert abs(times[doc_id] * r["size"] - r["taken"]) <= r["size"] / 2
+        if r["size"] and r["taken"] % r["size"] == 0:
+            assert times[doc_id] == r["taken"] // r["size"]
 
 
 def test_rows_without_id_are_passed_on(documents, rows):
