@@ -11,10 +11,10 @@ part as a whole; each part a set uses gives one signature, and no link is missed
 2. Classes that share a signature form a candidate group.  Each group is first
    compared with one member, the one that shares most signatures with others.
    That settles families of near copies without pairing their members.
-3. Groups that hold more than one component after that are compared with a second
-   member, then with two more, four more and so on, until no group is open.  Left out
-   are members connected already and those whose sketches differ in more places than
-   a link allows, which costs no look at the sets.
+3. Groups that hold more than one component after that are compared with three more
+   members, then with the next 60, the next 16,320 and so on, until no group is open.
+   Left out are members connected already and those whose sketches differ in more places
+   than a link allows, which costs no look at the sets.
 
 All comparisons use whole sets, so the links are exact.
 """
@@ -22,13 +22,14 @@ All comparisons use whole sets, so the links are exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwood.llm.components import connected_components
+from driftwood.llm.components import component_stars
 from driftwood.llm.packed_rows import pack_by_key, unpack
 from driftwood.llm.words import Words, find_words, mix, ngram_hashes, text_blocks, word_hashes
 from driftwood.session import cut_lineage, free_shuffles, read_table, ship_code_with_tasks
@@ -41,6 +42,8 @@ SPARSE = np.uint64(0xA5A5A5A5A5A5A5A5)
 SAMPLE_DOCUMENTS, WIDESPREAD = 4_000, 4
 # Bits of a set's sketch.  A shingle flips one bit, so sets differ at least as much as sketches.
 SKETCH_BITS = 1024
+# Components are renewed between comparisons after so many new links; fewer save less than that costs.
+MANY_LINKS = 1_000
 
 
 def band_ends() -> np.ndarray:
@@ -186,10 +189,19 @@ def widespread_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(found.column("shingle").to_numpy().view(np.uint64))
 
 
-def shared_groups(members: DataFrame) -> DataFrame:
-    """Members (``signature``, ``node``) of groups that more than one node belongs to."""
-    several = members.groupBy("signature").count().where("count > 1").withColumnRenamed("count", "members")
-    return members.join(several, "signature")
+def led_groups(members: DataFrame) -> DataFrame:
+    """Members (``signature``, ``node``) of groups that more than one node belongs to.
+
+    ``nth`` numbers a group's members, those first that share most signatures with others;
+    ``lead`` is the first.
+    """
+    group = Window.partitionBy("signature")
+    shared = (members.repartition("signature").distinct()
+              .withColumn("members", F.count("*").over(group)).where("members > 1"))
+    weighted = shared.select("signature", "node", F.sum("members").over(Window.partitionBy("node")).alias("weight"))
+    order = group.orderBy(F.desc("weight"), "node")
+    return weighted.select("signature", "node", F.row_number().over(order).alias("nth"),
+                           F.first("node").over(order).alias("lead"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -205,56 +217,49 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def open_groups(members: DataFrame) -> DataFrame:
     """Members of the groups that hold more than one component."""
-    split = (members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("signature"))
-    return members.join(split, "signature")
+    group = Window.partitionBy("signature")
+    return (members.select("*", F.min("component").over(group).alias("low"), F.max("component").over(group).alias("high"))
+            .where("low < high").drop("low", "high"))
 
 
-def components_after(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Members with the component that ``links`` put them in; only groups that are still open."""
-    parts = connected_components(links)
+def in_components(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members with their component in ``parts``; only groups that are still open."""
     joined = members.drop("component").join(parts, "node", "left")
     return open_groups(joined.withColumn("component", F.coalesce("component", "node")))
 
 
-def set_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links that connect all linked members of the candidate groups in ``members``."""
+def linked_components(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the nodes that links within the groups of ``members`` join to a smaller one."""
     spark = members.sparkSession
-    weight = members.groupBy("node").agg(F.sum("members").alias("weight"))
-    weighted = members.join(weight, "node").select("signature", "node", "weight")
-    best = F.max(F.struct("weight", (-F.col("node")).alias("lead"))).alias("best")
-    leads = weighted.groupBy("signature").agg(best).select("signature", (-F.col("best.lead")).alias("lead"))
-    pairs = (weighted.join(leads, "signature").where("node <> lead")
-             .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
-    links = cut_lineage(linked(pairs, sets), spark, "links")
-
-    rest = components_after(links, weighted.join(leads, "signature").where("node <> lead")
-                            .select("signature", "node", "weight"))
-    order = Window.partitionBy("signature").orderBy(F.desc("weight"), "node")
+    others = members.where("nth > 1")
+    pairs = others.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
+    parts = component_stars(linked(pairs, sets))
+
+    rest = in_components(others.select("signature", "node", (F.col("nth") - 1).alias("nth")), parts)
     sketch = sets.select("node", "sketch", F.size("shingles").alias("size"))
-    groups = cut_lineage(rest.withColumn("nth", F.row_number().over(order)).drop("weight").join(sketch, "node"),
-                         spark, "groups")
-    start = 1
+    groups = cut_lineage(rest.join(sketch, "node"), spark, "groups")
+    start, links = 1, []
     differ = F.aggregate(F.zip_with("sketch", "lead_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, n: total + n)
     while groups.where(F.col("nth") > start).limit(1).count():
-        leads = groups.where(F.col("nth").between(start, 2 * start - 1)).select(
+        end = 4 * start * start
+        leads = groups.where(F.col("nth").between(start, end - 1)).select(
             "signature", *[F.col(name).alias(f"lead_{name}") for name in ("node", "nth", "component", "sketch", "size")])
         near = (F.col("nth") > F.col("lead_nth")) & (F.col("component") != F.col("lead_component")) \
             & (9 * differ <= F.col("size") + F.col("lead_size"))
         pairs = (groups.join(leads, (groups["signature"] == leads["signature"]) & near)
                  .select(F.least("node", "lead_node").alias("a"), F.greatest("node", "lead_node").alias("b")).distinct())
         found = cut_lineage(linked(pairs, sets), spark, "links")
-        start *= 2
-        rest = groups.where(F.col("nth") >= start)
-        if found.limit(1).count():
-            links = links.union(found)
-            rest = components_after(links, rest)
-        else:
-            rest = open_groups(rest)
-        groups = cut_lineage(rest, spark, "groups")
+        start = end
+        groups = groups.where(F.col("nth") >= start)
+        n_found = found.count()
+        if n_found:
+            links.append(found)
+        if n_found >= MANY_LINKS:
+            parts, links = component_stars(reduce(DataFrame.union, links, parts.toDF("a", "b"))), []
+            groups = cut_lineage(in_components(groups, parts), spark, "groups")
         free_shuffles(spark)
-    return links
+    return component_stars(reduce(DataFrame.union, links, parts.toDF("a", "b"))) if links else parts
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -278,14 +283,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = cut_lineage(whole.join(equal, ["signature", "size"], "left")
                           .select("doc_id", "size", F.coalesce("node", "doc_id").alias("node")), spark, "classes")
     members = (found.where("size < 0").select("signature", "doc_id").join(classes, "doc_id")
-               .select("signature", "node").distinct())
-    members = cut_lineage(shared_groups(members), spark, "members")
+               .select("signature", "node"))
+    members = cut_lineage(led_groups(members), spark, "members")
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     sets = cut_lineage(docs.join(nodes, "doc_id", "left_semi").mapInArrow(_sets, SETS)
                        .groupBy("node").agg(F.max(F.struct("shingles", "sketch")).alias("set"))
                        .select("node", "set.*"), spark, "sets")
     free_shuffles(spark)
-    parts = connected_components(set_links(members, sets))
+    parts = linked_components(members, sets)
     return (classes.join(parts, "node", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "node").alias("component_id")))
 

@@ -65,6 +65,23 @@ def test_against_all_pairs(documents, texts):
     assert got == plain_groups(texts)
 
 
+def test_components_renewed_between_comparisons(documents, texts, monkeypatch):
+    monkeypatch.setattr(similar_sets, "MANY_LINKS", 1)
+    got = sorted(map(tuple, similar_sets.similar_documents(documents(list(texts.items()))).collect()))
+    assert got == plain_groups(texts)
+
+
+def test_few_steps_for_a_large_group_of_unlike_texts(documents, monkeypatch):
+    """Texts that share a long passage but are not alike stay one open group to the end."""
+    passage = " ".join("p%d" % i for i in range(60))
+    texts = {i: passage + " " + " ".join("t%d-%d" % (i, j) for j in range(30)) for i in range(150)}
+    steps, plain = [], similar_sets.linked
+    monkeypatch.setattr(similar_sets, "linked", lambda *args: steps.append(1) or plain(*args))
+    got = sorted(map(tuple, similar_sets.similar_documents(documents(list(texts.items()))).collect()))
+    assert got == [(i, 86, i) for i in texts]
+    assert len(steps) <= 4
+
+
 def test_every_link_shares_a_signature():
     """Sets as different as a link allows, for all small sizes and some large ones."""
     dice = np.random.default_rng(4)
