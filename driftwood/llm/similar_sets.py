@@ -44,6 +44,8 @@ SAMPLE_DOCUMENTS, WIDESPREAD = 4_000, 4
 SKETCH_BITS = 1024
 # Components are renewed between comparisons after so many new links; fewer save less than that costs.
 MANY_LINKS = 1_000
+# Text that a task turns into sets at once; its hashes and signatures take many times as much memory.
+SET_BYTES = 500_000
 
 
 def band_ends() -> np.ndarray:
@@ -125,7 +127,7 @@ def _signatures(shards: int, widespread: np.ndarray):
     """Per document a fingerprint of its set (with the set's size) and, with size -1, its
     signatures.  Copies within a block leave the signatures to their first document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, limit=SET_BYTES):
             docs = batch.column("doc_id").to_numpy()
             shingles, first = shingle_sets(find_words(batch.column("text"), lower=True))
             sizes = np.diff(first)
@@ -171,7 +173,7 @@ def sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingle set of each text and its sketch."""
-    for batch in text_blocks(batches):
+    for batch in text_blocks(batches, limit=SET_BYTES):
         shingles, first = shingle_sets(find_words(batch.column("text"), lower=True))
         sets = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))
         words = SKETCH_BITS // 64

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from driftwood.llm import similar_sets
@@ -129,3 +131,15 @@ def test_sketches_never_differ_more_than_sets():
         a, b = (np.unique(dice.integers(0, 3000, dice.integers(0, 900)).astype(np.uint64)) for _ in range(2))
         rows = similar_sets.sketches(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
         assert np.bitwise_count((rows[0] ^ rows[1]).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+
+
+def test_memory_does_not_grow_with_the_batch():
+    """Sets and signatures of 6 MB of text take a bounded amount of memory."""
+    text = " ".join("w%d" % i for i in range(3000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(350), "text": [f"{i} {text}" for i in range(350)]})
+    for step in (similar_sets._signatures(8, np.empty(0, np.uint64)), similar_sets._sets):
+        tracemalloc.start()
+        rows = sum(part.num_rows for part in step(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows and peak < 50_000_000
